@@ -29,10 +29,14 @@ def version_struct(order: list[str] = ORDER) -> Column:
     return F.struct(*order, *REST)
 
 
-def current_versions(report: DataFrame) -> DataFrame:
-    """One row per (kw_id, report_date, device): its current version, all columns."""
-    latest = report.groupBy(*KEY).agg(F.max(version_struct()).alias("v"))
-    return latest.select(*[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
+def current_versions(report: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (kw_id, report_date, device): its current version, all columns.
+
+    ``extra_keys`` splits the pick further, for example by arrival batch.
+    """
+    keys = [*extra_keys, *KEY]
+    latest = report.groupBy(*keys).agg(F.max(version_struct()).alias("v"))
+    return latest.select(*extra_keys, *[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
 
 
 def late_rows(report: DataFrame, days: int = 4) -> DataFrame:

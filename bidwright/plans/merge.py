@@ -77,10 +77,7 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
         return 0
     attempt = publish.new_version(table, "arrivals")
     (
-        staged.where(F.col("arrival_day").isin(pending))
-        .groupBy("arrival_day", "kw_id", "report_date", "device")
-        .agg(F.max(F.struct(*[c for c in COLUMNS if c not in ("kw_id", "report_date", "device")])).alias("v"))
-        .select("arrival_day", "kw_id", "report_date", "device", "v.*")
+        current_versions(staged.where(F.col("arrival_day").isin(pending)), extra_keys=("arrival_day",))
         .repartition("arrival_day")
         .write.partitionBy("arrival_day")
         .parquet(attempt)
