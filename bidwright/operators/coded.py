@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidwright.functions.columns import cvr, make_of, model_of, nulls_last, year_of
 from bidwright.operators import lookups, rollups
 from bidwright.operators.dimensions import with_keyword_key
 from bidwright.operators.policy import DEFAULT_POLICY, BidPolicy
@@ -35,26 +36,72 @@ def tier_expr(threshold: int | Column) -> Column:
     )
 
 
+def text_facts(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per keyword text, in one aggregation: representative row, estimates, own conversions."""
+    per_id = rollups.performance_by_id(performance)
+    texts = with_keyword_key(keywords).join(per_id, "kw_id", "left")
+    agg = texts.groupBy("keyword_key").agg(
+        F.min(nulls_last("kw_id", "ad_group", "match_type")).alias("r"),
+        F.avg("qs").alias("qs"),
+        F.sum("est_first_pos_bid").alias("first_sum"),
+        F.sum("est_top_page_bid").alias("top_sum"),
+        F.sum("conversions").alias("kw_conv_sum"),
+        F.sum("clicks").alias("kw_clicks"),
+    )
+    return agg.select(
+        "keyword_key",
+        F.col("r.v0").alias("kw_id"),
+        make_of("r.v1").alias("make"),
+        model_of("r.v1").alias("model"),
+        year_of("r.v1").alias("year"),
+        F.col("r.v2").alias("match_type"),
+        "qs",
+        "first_sum",
+        "top_sum",
+        F.coalesce("kw_conv_sum", F.lit(0)).cast("long").alias("kw_conv"),
+        cvr("kw_conv_sum", "kw_clicks").alias("kw_cvr"),
+    )
+
+
 def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row per keyword text with every value the coded rules read."""
+    """One row per keyword text with every value the coded rules read.
+
+    The facts, the ad-group sums and the per-text aggregates are each built
+    once; the vehicle-level lookups are small dimension tables joined by key.
+    """
     kw, perf = inputs.keywords, inputs.performance
-    looked_up = lookups.with_vehicle_keys(lookups.rollup_lookup(kw, perf))
-    est = rollups.keyword_estimates(kw)
-    mkt = rollups.keyword_market_cvr(kw, rollups.market_cvr(kw, perf))
+    levels = rollups.level_rollups(kw, perf)
+    per_text = lookups.with_vehicle_keys(text_facts(kw, perf))
+    ag = rollups.keyword_ad_group_totals(kw, levels["ad_group"])
+    mkt = rollups.keyword_market_cvr(kw, levels["market"])
+    veh = lookups.case_folded(levels["vehicle"], ["make", "model", "year"]).select(
+        "make_key", "model_key", "year", F.col("conversions").alias("veh_conv"), F.col("cvr").alias("veh_cvr")
+    )
+    mod = lookups.case_folded(levels["model"], ["make", "model"]).select(
+        "make_key", "model_key", F.col("conversions").alias("mod_conv"), F.col("cvr").alias("mod_cvr")
+    )
     cur = rollups.current_inventory(inputs.inventory_current)
     hist = rollups.historical_inventory(inputs.inventory_history)
     revenue = lookups.revenue_by_key(inputs.revenue)
     site, mean_top = lookups.table_wide_values(kw, perf)
     vehicle = ["make_key", "model_key", "year"]
     return (
-        looked_up.join(est, "keyword_key", "left")
+        per_text.join(ag, "keyword_key", "left")
         .join(mkt, "keyword_key", "left")
+        .join(veh, vehicle, "left")
+        .join(mod, ["make_key", "model_key"], "left")
         .join(cur, vehicle, "left")
         .join(hist, vehicle, "left")
         .withColumn("revenue_key", lookups.revenue_key())
         .join(revenue, "revenue_key", "left")
-        .withColumn("site_cvr", site)
-        .withColumn("mean_top", mean_top)
+        .withColumns(
+            {
+                "veh_conv": F.coalesce("veh_conv", F.lit(0)).cast("long"),
+                "mod_conv": F.coalesce("mod_conv", F.lit(0)).cast("long"),
+                "site_cvr": site,
+                "mean_top": mean_top,
+            }
+        )
         .drop("make_key", "model_key", "revenue_key")
     )
 
@@ -170,11 +217,18 @@ def broad_match_cap(df: DataFrame, keywords: DataFrame, bid_col: str = "b4", out
     return df.join(sibling_min, "keyword_key", "left").withColumn(out, capped)
 
 
-def price_texts(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Every coded step for every keyword text: tier, base_bid, b1, b2, cap, b3, b4, bid."""
+def price_texts(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None) -> DataFrame:
+    """Every coded step for every keyword text: tier, base_bid, b1, b2, cap, b3, b4, bid.
+
+    The broad cap reads the capped bids twice (as the texts and as their
+    siblings).  ``cut``, for example ``lambda df: df.checkpoint()``, stores
+    them once so the pricing plan before it runs only once.
+    """
     df = pricing_facts(inputs, policy)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
+    if cut is not None:
+        df = cut(df)
     return broad_match_cap(df, inputs.keywords)
 
 

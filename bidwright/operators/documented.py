@@ -49,16 +49,17 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
     own = rollups.performance_by_id(perf).select(
         "kw_id", F.col("conversions").alias("own_conv_raw"), F.col("clicks").alias("own_clicks")
     )
-    ag = rollups.ad_group_cvr(kw, perf).where(F.col("ad_group").isNotNull()).select(
+    levels = rollups.level_rollups(kw, perf)
+    ag = levels["ad_group"].where(F.col("ad_group").isNotNull()).select(
         "ad_group", F.col("conversions").alias("ag_conv"), F.col("cvr").alias("ag_cvr")
     )
-    veh = rollups.vehicle_cvr(kw, perf).where(
+    veh = levels["vehicle"].where(
         F.col("make").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull()
     ).select("make", "model", "year", F.col("conversions").alias("veh_conv"), F.col("cvr").alias("veh_cvr"))
-    mod = rollups.model_cvr(kw, perf).where(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
+    mod = levels["model"].where(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
         "make", "model", F.col("conversions").alias("mod_conv"), F.col("cvr").alias("mod_cvr")
     )
-    mkt = rollups.market_cvr(kw, perf).where(F.col("market").isNotNull()).select(
+    mkt = levels["market"].where(F.col("market").isNotNull()).select(
         "market", F.col("cvr").alias("mkt_cvr")
     )
     cur = rollups.current_inventory(inputs.inventory_current)
@@ -184,11 +185,13 @@ def broad_match_cap(df: DataFrame) -> DataFrame:
     return df.join(group_min, "ad_group", "left").withColumn("bid", capped)
 
 
-def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Every documented step for every keyword id."""
+def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None) -> DataFrame:
+    """Every documented step for every keyword id; ``cut`` as in ``coded.price_texts``."""
     df = pricing_facts(inputs, policy)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
+    if cut is not None:
+        df = cut(df)
     return broad_match_cap(df)
 
 

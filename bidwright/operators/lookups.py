@@ -44,7 +44,7 @@ def revenue_lookup(keywords: DataFrame, revenue: DataFrame) -> DataFrame:
     return pairs.join(revenue_by_key(revenue), "revenue_key", "left").select("make", "model", "ars")
 
 
-def _case_folded(levels: DataFrame, keys: list[str]) -> DataFrame:
+def case_folded(levels: DataFrame, keys: list[str]) -> DataFrame:
     """A rollup keyed by lower-cased make and model (and year): lowest stored spelling wins."""
     rows = levels.where(F.col("make").isNotNull() & F.col("model").isNotNull())
     lookup_keys = [F.lower("make").alias("make_key"), F.lower("model").alias("model_key")]
@@ -80,10 +80,10 @@ def rollup_lookup(keywords: DataFrame, performance: DataFrame) -> DataFrame:
         "keyword_key", F.col("conversions").alias("kw_conv"), F.col("cvr").alias("kw_cvr")
     )
     ag = rollups.keyword_ad_group_totals(keywords, rollups.ad_group_cvr(keywords, performance))
-    veh = _case_folded(rollups.vehicle_cvr(keywords, performance), ["make", "model", "year"]).select(
+    veh = case_folded(rollups.vehicle_cvr(keywords, performance), ["make", "model", "year"]).select(
         "make_key", "model_key", "year", F.col("conversions").alias("veh_conv"), F.col("cvr").alias("veh_cvr")
     )
-    mod = _case_folded(rollups.model_cvr(keywords, performance), ["make", "model"]).select(
+    mod = case_folded(rollups.model_cvr(keywords, performance), ["make", "model"]).select(
         "make_key", "model_key", F.col("conversions").alias("mod_conv"), F.col("cvr").alias("mod_cvr")
     )
     joined = (

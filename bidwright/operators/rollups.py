@@ -80,6 +80,22 @@ def market_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
     return _level(keywords, performance, ["market"])
 
 
+def level_rollups(keywords: DataFrame, performance: DataFrame) -> dict[str, DataFrame]:
+    """The four rollups (ad group, vehicle, model, market) from one shared ad-group sum.
+
+    All four read the same DataFrame, so Spark computes the facts and the
+    ad-group sums once and reuses that exchange for every level.
+    """
+    sums = ad_group_sums(keywords, performance)
+    parsed = sums.select("conversions", "clicks", *ad_group_fields("ad_group"))
+    return {
+        "ad_group": sums.select("ad_group", "conversions", cvr("conversions", "clicks").alias("cvr")),
+        "vehicle": parsed.groupBy("make", "model", "year").agg(*_cvr_agg()),
+        "model": parsed.groupBy("make", "model").agg(*_cvr_agg()),
+        "market": parsed.groupBy("market").agg(*_cvr_agg()),
+    }
+
+
 def stacked_rollups(keywords: DataFrame, performance: DataFrame) -> DataFrame:
     """The four stored rollups in one table, one row per level and group."""
     sums = ad_group_sums(keywords, performance).select(

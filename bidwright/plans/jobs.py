@@ -183,8 +183,22 @@ def exact_siblings(spark: SparkSession, folder: str) -> DataFrame:
 
 # Coded rules ----------------------------------------------------------------
 
+def _cut(spark: SparkSession):
+    """Stores an intermediate result in the session's checkpoint folder."""
+    workspace.shared_folder(spark)
+    return lambda df: df.checkpoint()
+
+
+def _priced_texts(spark: SparkSession, inputs) -> DataFrame:
+    return coded.price_texts(inputs, cut=_cut(spark))
+
+
+def _priced_ids(spark: SparkSession, inputs) -> DataFrame:
+    return documented.price_ids(inputs, cut=_cut(spark))
+
+
 def _coded(spark: SparkSession, folder: str) -> DataFrame:
-    return coded.price_texts(read_inputs(spark, folder))
+    return _priced_texts(spark, read_inputs(spark, folder))
 
 
 def base_bid(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +257,7 @@ def bid_issues(spark: SparkSession, folder: str) -> DataFrame:
 def broad_cap_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     workspace.shared_folder(spark)
     inputs = read_inputs(spark, folder)
-    return reports.broad_cap_fixpoint(coded.price_texts(inputs), inputs.keywords)
+    return reports.broad_cap_fixpoint(_priced_texts(spark, inputs), inputs.keywords)
 
 
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,17 +270,17 @@ def bid_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def coded_bid_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
-    return reports.coded_bid_anomalies(inputs.keywords, coded.price_texts(inputs))
+    return reports.coded_bid_anomalies(inputs.keywords, _priced_texts(spark, inputs))
 
 
 def broad_exact_violations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
-    return reports.broad_exact_violations(inputs.keywords, coded.price_texts(inputs))
+    return reports.broad_exact_violations(inputs.keywords, _priced_texts(spark, inputs))
 
 
 def ad_group_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
-    return reports.ad_group_bid_summary(inputs.keywords, coded.price_texts(inputs))
+    return reports.ad_group_bid_summary(inputs.keywords, _priced_texts(spark, inputs))
 
 
 # Documented rules -----------------------------------------------------------
@@ -302,7 +316,7 @@ def bid_ceiling_documented(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broad_match_cap_documented(spark: SparkSession, folder: str) -> DataFrame:
-    return documented.price_ids(read_inputs(spark, folder)).select("kw_id", "bid")
+    return _priced_ids(spark, read_inputs(spark, folder)).select("kw_id", "bid")
 
 
 def keyword_bids_documented(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,19 +327,19 @@ def keyword_bids_documented(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.market_bid_summary(documented.price_ids(read_inputs(spark, folder)))
+    return reports.market_bid_summary(_priced_ids(spark, read_inputs(spark, folder)))
 
 
 # Both rule sets -------------------------------------------------------------
 
 def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
-    return reports.tier_counts(coded.price_texts(inputs), documented.price_ids(inputs))
+    return reports.tier_counts(_priced_texts(spark, inputs), _priced_ids(spark, inputs))
 
 
 def bid_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
-    return reports.bid_rule_comparison(coded.price_texts(inputs), documented.price_ids(inputs))
+    return reports.bid_rule_comparison(_priced_texts(spark, inputs), _priced_ids(spark, inputs))
 
 
 def vehicle_stock_status(spark: SparkSession, folder: str) -> DataFrame:
