@@ -59,7 +59,10 @@ def rolling_performance(report: DataFrame, last_day: dt.date | str = "2026-11-28
     window = report.where(
         (F.col("report_date") >= F.date_sub(end, days - 1)) & (F.col("report_date") <= end)
     )
-    current = current_versions(window)
+    # Only the measures are summed, and they are all part of the version
+    # order, so the pick needs no other column and the scan reads none.
+    latest = window.groupBy(*KEY).agg(F.max(F.struct(*ORDER)).alias("v"))
+    current = latest.select("kw_id", *[F.col(f"v.{c}").alias(c) for c in ORDER])
     sums = current.groupBy("kw_id").agg(
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
