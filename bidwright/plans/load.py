@@ -54,7 +54,7 @@ def load_inputs(spark: SparkSession, source_folder: str, target: str) -> str:
     version = publish.new_version(target, "load")
     tables = {}
     for name, path in files.items():
-        df = read_input_csv(spark, path, schemas.PRICING_INPUTS[name])
+        df = read_input_csv(spark, path, schemas.PRICING_INPUTS[name], validate=False)
         tables[name] = f"{version}/{name}"
         df.write.parquet(tables[name])
     loaded = Inputs.from_tables({n: spark.read.parquet(p) for n, p in tables.items()})

@@ -19,16 +19,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_input_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_input_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False,
+                   validate: bool = True) -> DataFrame:
     """Read one delivered file with ``schema``; any value that does not fit fails the read.
 
-    The reader parses lazily and only the columns a query needs, so this
-    function forces one pass that touches every column: a bad value in a
-    column no later step reads still fails the read here.
+    The reader parses lazily and only the columns a query needs, so by
+    default this forces one pass that touches every column: a bad value in a
+    column no later step reads still fails the read here.  A caller that
+    writes every column right away (a load) passes ``validate=False``; the
+    write parses every field and fails the same way.
     """
     reader = spark.read.schema(schema).options(**CSV_OPTIONS)
     if multi_line:
         reader = reader.option("multiLine", "true")
     df = reader.csv(path)
-    df.agg(*[F.count(F.col(c)) for c in df.columns]).collect()
+    if validate:
+        df.agg(*[F.count(F.col(c)) for c in df.columns]).collect()
     return df
