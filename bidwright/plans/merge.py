@@ -76,9 +76,12 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
     if not pending:
         return 0
     attempt = publish.new_version(table, "arrivals")
+    # Range partitioning on (arrival day, kw_id) gives each task a contiguous
+    # run of days, so a day is written as few files, a large day is split
+    # across tasks, and the version pick below needs no second shuffle.
+    pending_rows = staged.where(F.col("arrival_day").isin(pending)).repartitionByRange("arrival_day", "kw_id")
     (
-        current_versions(staged.where(F.col("arrival_day").isin(pending)), extra_keys=("arrival_day",))
-        .repartition("arrival_day")
+        current_versions(pending_rows, extra_keys=("arrival_day",))
         .write.partitionBy("arrival_day")
         .parquet(attempt)
     )
