@@ -127,6 +127,22 @@ def market_bid_summary(priced_ids: DataFrame) -> DataFrame:
     return priced_ids.groupBy("market", "tier").agg(*_bid_stats())
 
 
+def stock_limited_keywords(priced_ids: DataFrame) -> DataFrame:
+    """Keyword ids whose documented bid the low-stock rule lowered, and by how much."""
+    return priced_ids.where(F.col("b1") < F.col("base_bid")).select(
+        "kw_id",
+        "keyword",
+        "make",
+        "model",
+        "year",
+        "cur",
+        "hist",
+        "base_bid",
+        "b1",
+        (F.col("base_bid") - F.col("b1")).alias("reduction"),
+    )
+
+
 def vehicle_stock_status(inventory_current: DataFrame, inventory_history: DataFrame,
                          policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per vehicle: current and historical stock and each rule set's low-stock bid factor."""

@@ -326,6 +326,11 @@ def keyword_bids_documented(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.bids)
 
 
+def stock_limited_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword ids the documented stock rule lowers: what low stock costs in bids."""
+    return reports.stock_limited_keywords(_priced_ids(spark, read_inputs(spark, folder)))
+
+
 def market_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.market_bid_summary(_priced_ids(spark, read_inputs(spark, folder)))
 

@@ -344,6 +344,10 @@ QUALITY_SCORE_CAP_DOCUMENTED_SQL = _with(DOCUMENTED_CTES, "SELECT kw_id, cap, b3
 BID_CEILING_DOCUMENTED_SQL = _with(DOCUMENTED_CTES, "SELECT kw_id, b4 FROM dpriced")
 BROAD_MATCH_CAP_DOCUMENTED_SQL = _with(DOCUMENTED_CTES, "SELECT kw_id, bid FROM dpriced")
 KEYWORD_BIDS_DOCUMENTED_SQL = _with(DOCUMENTED_CTES, "SELECT kw_id AS keyword_id, bid FROM dpriced")
+STOCK_LIMITED_KEYWORDS_SQL = _with(DOCUMENTED_CTES, """
+SELECT kw_id, keyword, make, model, year, cur, hist, base_bid, b1, base_bid - b1 AS reduction
+FROM dpriced WHERE b1 < base_bid
+""")
 MARKET_BID_SUMMARY_SQL = _with(DOCUMENTED_CTES, """
 SELECT market, tier, count(*) AS ids, count(bid) AS priced, min(bid) AS min_bid, max(bid) AS max_bid,
        avg(bid) AS avg_bid
