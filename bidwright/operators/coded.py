@@ -63,14 +63,16 @@ def text_facts(keywords: DataFrame, performance: DataFrame) -> DataFrame:
     )
 
 
-def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | None = None) -> DataFrame:
     """One row per keyword text with every value the coded rules read.
 
-    The facts, the ad-group sums and the per-text aggregates are each built
-    once; the vehicle-level lookups are small dimension tables joined by key.
+    ``levels`` are the four stored rollups of a load run (``ad_group``,
+    ``vehicle``, ``model``, ``market``); without them they are built here
+    from one shared ad-group sum.  The per-text aggregates are one
+    aggregation; the vehicle-level lookups are small tables joined by key.
     """
     kw, perf = inputs.keywords, inputs.performance
-    levels = rollups.level_rollups(kw, perf)
+    levels = levels or rollups.level_rollups(kw, perf)
     per_text = lookups.with_vehicle_keys(text_facts(kw, perf))
     ag = rollups.keyword_ad_group_totals(kw, levels["ad_group"])
     mkt = rollups.keyword_market_cvr(kw, levels["market"])
@@ -217,14 +219,14 @@ def broad_match_cap(df: DataFrame, keywords: DataFrame, bid_col: str = "b4", out
     return df.join(sibling_min, "keyword_key", "left").withColumn(out, capped)
 
 
-def price_texts(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None) -> DataFrame:
+def price_texts(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None, levels: dict | None = None) -> DataFrame:
     """Every coded step for every keyword text: tier, base_bid, b1, b2, cap, b3, b4, bid.
 
     The broad cap reads the capped bids twice (as the texts and as their
     siblings).  ``cut``, for example ``lambda df: df.checkpoint()``, stores
     them once so the pricing plan before it runs only once.
     """
-    df = pricing_facts(inputs, policy)
+    df = pricing_facts(inputs, policy, levels)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
     if cut is not None:

@@ -42,14 +42,17 @@ def pricing_units(keywords: DataFrame) -> DataFrame:
     ).select("*", *ad_group_fields("ad_group"))
 
 
-def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row per keyword id with every value the documented rules read."""
+def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | None = None) -> DataFrame:
+    """One row per keyword id with every value the documented rules read.
+
+    ``levels`` are stored rollups, as in ``coded.pricing_facts``.
+    """
     kw, perf = inputs.keywords, inputs.performance
     units = pricing_units(kw)
     own = rollups.performance_by_id(perf).select(
         "kw_id", F.col("conversions").alias("own_conv_raw"), F.col("clicks").alias("own_clicks")
     )
-    levels = rollups.level_rollups(kw, perf)
+    levels = levels or rollups.level_rollups(kw, perf)
     ag = levels["ad_group"].where(F.col("ad_group").isNotNull()).select(
         "ad_group", F.col("conversions").alias("ag_conv"), F.col("cvr").alias("ag_cvr")
     )
@@ -185,9 +188,9 @@ def broad_match_cap(df: DataFrame) -> DataFrame:
     return df.join(group_min, "ad_group", "left").withColumn("bid", capped)
 
 
-def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None) -> DataFrame:
+def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None, levels: dict | None = None) -> DataFrame:
     """Every documented step for every keyword id; ``cut`` as in ``coded.price_texts``."""
-    df = pricing_facts(inputs, policy)
+    df = pricing_facts(inputs, policy, levels)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
     if cut is not None:

@@ -82,3 +82,15 @@ def load_counts(spark: SparkSession, target: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stored_levels(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The four rollups of the last complete load, keyed as pricing expects them."""
+    tables = loaded_tables(spark, target)
+    return {level: tables[f"{level}_cvr"] for level in ("ad_group", "vehicle", "model", "market")}
+
+
+def loaded_inputs(spark: SparkSession, target: str) -> Inputs:
+    """The five input tables of the last complete load."""
+    tables = loaded_tables(spark, target)
+    return Inputs.from_tables({n: tables[n] for n in schemas.PRICING_INPUTS})

@@ -40,21 +40,23 @@ def fan_out(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
 
 
 def run_pricing(spark: SparkSession, inputs: Inputs, out_folder: str, rules: str = "coded",
-                policy: BidPolicy = DEFAULT_POLICY, single_file: bool = False) -> PricingRun:
+                policy: BidPolicy = DEFAULT_POLICY, single_file: bool = False,
+                levels: dict | None = None) -> PricingRun:
     """Price every keyword, keep unpriced ones aside and publish the upload.
 
     The session needs a checkpoint folder (``spark.checkpoint.dir``) for the
-    intermediate bids.
+    intermediate bids.  ``levels`` are the rollups stored by a load run
+    (``load.stored_levels``); without them they are built from the inputs.
     """
     version = publish.new_version(out_folder, f"run-{rules}")
     if rules == "coded":
-        coded.price_texts(inputs, policy, cut=_checkpoint).write.parquet(f"{version}/priced")
+        coded.price_texts(inputs, policy, cut=_checkpoint, levels=levels).write.parquet(f"{version}/priced")
         priced = spark.read.parquet(f"{version}/priced")
         reports.bid_issues(priced).write.parquet(f"{version}/issues")
         bids = fan_out(inputs.keywords, priced)
         issues = f"{version}/issues"
     elif rules == "documented":
-        documented.price_ids(inputs, policy, cut=_checkpoint).write.parquet(f"{version}/priced")
+        documented.price_ids(inputs, policy, cut=_checkpoint, levels=levels).write.parquet(f"{version}/priced")
         priced = spark.read.parquet(f"{version}/priced")
         bids = priced.select(F.col("kw_id").alias("keyword_id"), "bid")
         issues = None

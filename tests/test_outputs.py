@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from bidwright import schemas
 from bidwright.functions.columns import plain_decimal
-from bidwright.plans import merge, upload
+from bidwright.operators import coded
+from bidwright.plans import load, merge, pricing, upload
+from bidwright.sources import publish
 from bidwright.sources.csv import read_input_csv
 
+from example import example_inputs
+
 
 def test_plain_decimal_round_trips(spark):
     values = [0.0004, -0.00035, 1e-20, 12.0, 1.5e7, 123456789.125, 1e22, -3.3e-9, 0.1 + 0.2]
@@ -106,3 +110,23 @@ def test_merge_resumes_after_the_last_batch(spark, scratch):
     merge.apply_batch(spark, table, "2026-08-02", report.where(F.col("conversions") == 0))
     assert merge.merge_daily_arrivals(spark, report, table, compact_after=False) == 2
     assert [r["conversions"] for r in merge.read_merged(spark, table).collect()] == [3]
+
+
+def test_pricing_from_a_load_matches_pricing_from_tables(spark, scratch):
+    inputs = example_inputs(spark)
+    target = f"{scratch}/loaded"
+    version = f"{target}/v1"
+    paths = {}
+    for name, df in (("kw_attributes", inputs.keywords), ("kw_performance", inputs.performance),
+                     ("inventory_current_onsite", inputs.inventory_current),
+                     ("inventory_historical", inputs.inventory_history), ("make_model_asr", inputs.revenue)):
+        paths[name] = f"{version}/{name}"
+        df.write.parquet(paths[name])
+    rollup_paths = load.write_rollups(inputs, version)
+    publish.commit(spark, target, "v1", {"path": version, "tables": paths, "rollups": rollup_paths})
+    run = pricing.run_pricing(spark, load.loaded_inputs(spark, target), f"{scratch}/out",
+                              levels=load.stored_levels(spark, target))
+    stored = sorted(tuple(r) for r in spark.read.parquet(run.bids).collect())
+    direct = sorted(tuple(r) for r in coded.keyword_bids(inputs).collect())
+    assert [k for k, _ in stored] == [k for k, _ in direct]
+    assert all(abs(a[1] - b[1]) < 1e-9 for a, b in zip(stored, direct))
