@@ -28,13 +28,19 @@ def arrival_day():
 
 
 def applied_batches(spark: SparkSession, table: str) -> set[str]:
-    return {name for name, _ in publish.commits(spark, table) if not name.endswith(BASE_SUFFIX)}
+    return {name for name in publish.commit_names(spark, table) if not name.endswith(BASE_SUFFIX)}
 
 
 def _live_paths(spark: SparkSession, table: str) -> list[str]:
-    """The base written by the last compaction, and every batch committed after it."""
+    """The base written by the last compaction, and every batch committed after it.
+
+    Only the markers from the last compaction on are read, so reads do not
+    slow down as the log of applied batches grows.
+    """
+    names = publish.commit_names(spark, table)
+    bases = [n for n in names if n.endswith(BASE_SUFFIX)]
     paths: list[str] = []
-    for name, payload in publish.commits(spark, table):
+    for name, payload in publish.commits(spark, table, after=bases[-1] if bases else None):
         if name.endswith(BASE_SUFFIX):
             paths = [payload["path"]]
         elif payload["path"]:
@@ -94,12 +100,12 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
 
 def compact(spark: SparkSession, table: str) -> str:
     """Fold the base and all committed batches into a new base with one row per key."""
-    found = publish.commits(spark, table)
-    if not found:
+    names = publish.commit_names(spark, table)
+    if not names:
         raise FileNotFoundError(f"nothing to compact under {table}")
-    last = found[-1][0]
+    last = names[-1]
     if last.endswith(BASE_SUFFIX):
-        return found[-1][1]["path"]
+        return publish.read_commit(spark, table, last)["path"]
     base = publish.new_version(table, "base")
     read_merged(spark, table).write.parquet(base)
     publish.commit(spark, table, f"{last}{BASE_SUFFIX}", {"path": base})

@@ -40,32 +40,39 @@ def commit(spark: SparkSession, base: str, name: str, payload: dict) -> None:
         out.close()
 
 
-def commits(spark: SparkSession, base: str) -> list[tuple[str, dict]]:
-    """All published commits under ``base``, in name order."""
+def commit_names(spark: SparkSession, base: str) -> list[str]:
+    """Names of the published commits under ``base``, in order; no payload is read."""
     fs, path = _fs(spark, f"{base.rstrip('/')}/{COMMITS}")
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(".") or name.startswith("_"):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = "".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-        out.append((name, json.loads(text)))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(n for n in names if not n.startswith(".") and not n.startswith("_"))
+
+
+def read_commit(spark: SparkSession, base: str, name: str) -> dict:
+    fs, path = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/{name}")
+    stream = fs.open(path)
+    try:
+        jvm = spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def commits(spark: SparkSession, base: str, after: str | None = None) -> list[tuple[str, dict]]:
+    """Published commits under ``base`` in name order, from ``after`` (inclusive) on."""
+    names = commit_names(spark, base)
+    if after is not None:
+        names = [n for n in names if n >= after]
+    return [(n, read_commit(spark, base, n)) for n in names]
 
 
 def latest(spark: SparkSession, base: str) -> dict | None:
     """The payload of the last commit under ``base``, or None before the first."""
-    found = commits(spark, base)
-    return found[-1][1] if found else None
+    names = commit_names(spark, base)
+    return read_commit(spark, base, names[-1]) if names else None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
