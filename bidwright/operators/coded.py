@@ -74,8 +74,8 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
     kw, perf = inputs.keywords, inputs.performance
     levels = levels or rollups.level_rollups(kw, perf)
     per_text = lookups.with_vehicle_keys(text_facts(kw, perf))
-    ag = rollups.keyword_ad_group_totals(kw, levels["ad_group"])
-    mkt = rollups.keyword_market_cvr(kw, levels["market"])
+    ag = rollups.ad_group_totals_by_text(kw, levels["ad_group"])
+    mkt = rollups.market_cvr_by_text(kw, levels["market"])
     veh = lookups.case_folded(levels["vehicle"], ["make", "model", "year"]).select(
         "make_key", "model_key", "year", F.col("conversions").alias("veh_conv"), F.col("cvr").alias("veh_cvr")
     )
@@ -96,6 +96,7 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
         .join(hist, vehicle, "left")
         .withColumn("revenue_key", lookups.revenue_key())
         .join(revenue, "revenue_key", "left")
+        .transform(rollups.with_default_totals)
         .withColumns(
             {
                 "veh_conv": F.coalesce("veh_conv", F.lit(0)).cast("long"),

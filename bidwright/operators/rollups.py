@@ -147,8 +147,8 @@ def keyword_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
     return sums.select("keyword_key", "conversions", cvr("conversions", "clicks").alias("cvr"))
 
 
-def keyword_ad_group_totals(keywords: DataFrame, ad_groups: DataFrame) -> DataFrame:
-    """Per keyword text: summed conversions and summed CVRs of its distinct ad groups.
+def ad_group_totals_by_text(keywords: DataFrame, ad_groups: DataFrame) -> DataFrame:
+    """Per keyword text with at least one non-null ad group: ``ag_conv`` and ``ag_cvr``.
 
     ``ad_groups`` is the ad-group rollup.  Each of the text's ad groups finds
     its rollup row ignoring letter case (the lowest stored spelling if several
@@ -167,9 +167,9 @@ def keyword_ad_group_totals(keywords: DataFrame, ad_groups: DataFrame) -> DataFr
             F.lit(True).alias("found"),
         )
     )
-    texts = with_keyword_key(keywords)
     pairs = (
-        texts.where(F.col("ad_group").isNotNull())
+        with_keyword_key(keywords)
+        .where(F.col("ad_group").isNotNull())
         .select("keyword_key", "ad_group")
         .distinct()
         .withColumn("ag_key", F.lower("ad_group"))
@@ -180,30 +180,46 @@ def keyword_ad_group_totals(keywords: DataFrame, ad_groups: DataFrame) -> DataFr
         F.coalesce(F.col("conversions"), F.lit(0)).alias("conversions"),
         (F.col("found") & F.col("cvr").isNull()).alias("null_cvr"),
     )
-    totals = found.groupBy("keyword_key").agg(
-        F.sum("conversions").alias("ag_conv"),
+    return found.groupBy("keyword_key").agg(
+        F.sum("conversions").cast("long").alias("ag_conv"),
         F.when(F.max("null_cvr"), F.lit(None)).otherwise(F.sum(F.coalesce("cvr", F.lit(0.0)))).alias("ag_cvr"),
-    )
-    keys = texts.select("keyword_key").distinct()
-    return keys.join(totals, "keyword_key", "left").select(
-        "keyword_key",
-        F.coalesce("ag_conv", F.lit(0)).cast("long").alias("ag_conv"),
-        F.when(F.col("ag_conv").isNull(), F.lit(0.0)).otherwise(F.col("ag_cvr")).alias("ag_cvr"),
+        F.lit(True).alias("has_groups"),
     )
 
 
-def keyword_market_cvr(keywords: DataFrame, markets: DataFrame) -> DataFrame:
-    """Per keyword text: the plain mean CVR of the distinct markets it is bought in."""
-    texts = with_keyword_key(keywords)
+def keyword_ad_group_totals(keywords: DataFrame, ad_groups: DataFrame) -> DataFrame:
+    """``ad_group_totals_by_text`` for every keyword text; a text without ad groups gets 0 and 0."""
+    keys = with_keyword_key(keywords).select("keyword_key").distinct()
+    return with_default_totals(keys.join(ad_group_totals_by_text(keywords, ad_groups), "keyword_key", "left"))
+
+
+def with_default_totals(df: DataFrame) -> DataFrame:
+    """Texts that had no ad-group totals (``has_groups`` null) get 0 conversions and CVR 0."""
+    missing = F.col("has_groups").isNull()
+    return df.withColumns(
+        {
+            "ag_conv": F.when(missing, F.lit(0)).otherwise(F.col("ag_conv")).cast("long"),
+            "ag_cvr": F.when(missing, F.lit(0.0)).otherwise(F.col("ag_cvr")),
+        }
+    ).drop("has_groups")
+
+
+def market_cvr_by_text(keywords: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per keyword text with a priced market: the plain mean CVR of its distinct markets."""
     pairs = (
-        texts.select("keyword_key", market_of().alias("market"))
+        with_keyword_key(keywords)
+        .select("keyword_key", market_of().alias("market"))
         .where(F.col("market").isNotNull())
         .distinct()
     )
     rates = markets.where(F.col("market").isNotNull() & F.col("cvr").isNotNull()).select("market", "cvr")
-    means = pairs.join(rates, "market").groupBy("keyword_key").agg(F.avg("cvr").alias("mkt_cvr"))
-    keys = texts.select("keyword_key").distinct()
-    return keys.join(means, "keyword_key", "left")
+    return pairs.join(rates, "market").groupBy("keyword_key").agg(F.avg("cvr").alias("mkt_cvr"))
+
+
+def keyword_market_cvr(keywords: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per keyword text: the plain mean CVR of the distinct markets it is bought in (null if none)."""
+    keys = with_keyword_key(keywords).select("keyword_key").distinct()
+    return keys.join(market_cvr_by_text(keywords, markets), "keyword_key", "left")
 
 
 def keyword_estimates(keywords: DataFrame) -> DataFrame:
