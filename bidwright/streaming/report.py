@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidwright import schemas
-from bidwright.functions.columns import cvr, is_late, market_of
+from bidwright.functions.columns import cvr, deadline_micros, is_late, market_of
 from bidwright.operators.daily import COLUMNS, KEY, current_versions, version_struct
 
 
@@ -64,11 +64,19 @@ def read_report_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_current_versions(spark: SparkSession, source: str, changelog: str, checkpoint: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int = 1, available_now: bool = True,
+                           bounded_state: bool = False) -> StreamingQuery:
     """Keep each fact's current on-time version; append changed versions to ``changelog``.
 
     Rows that arrived at or after midnight UTC of report_date + 4 days are
     dropped before the state is touched.
+
+    By default a fact's state is kept for good, which is exact for any
+    arrival pattern.  ``bounded_state`` evicts a fact once the stream has
+    seen a report day four days past the fact's own day.  That is exact when
+    files land in arrival order and no row loads before its own report day
+    starts: every later row then arrives after the fact's deadline and would
+    be dropped as late anyway.
     """
     rows = (
         spark.readStream.schema(schemas.KW_DAILY_REPORT)
@@ -76,7 +84,13 @@ def start_current_versions(spark: SparkSession, source: str, changelog: str, che
         .parquet(source)
         .where(~is_late())
     )
-    latest = rows.groupBy(*KEY).agg(F.max(version_struct()).alias("v"))
+    keys = list(KEY)
+    if bounded_state:
+        rows = rows.withColumn("deadline", F.timestamp_micros(deadline_micros())).withWatermark(
+            "deadline", "4 days"
+        )
+        keys.append("deadline")
+    latest = rows.groupBy(*keys).agg(F.max(version_struct()).alias("v"))
     changed = latest.select(*[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
 
     def append(batch: DataFrame, batch_id: int) -> None:

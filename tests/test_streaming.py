@@ -52,12 +52,12 @@ def test_ingest_fails_on_a_file_that_does_not_fit(spark, scratch):
         q.awaitTermination()
 
 
-def test_current_versions_replace_restatements_and_drop_late_rows(spark, scratch, landing):
+@pytest.mark.parametrize("bounded", [False, True])
+def test_current_versions_replace_restatements_and_drop_late_rows(spark, scratch, landing, bounded):
     changelog, ckpt = f"{scratch}/versions", f"{scratch}/ckpt"
-    q = stream.start_current_versions(spark, f"{landing}/*", changelog, ckpt)
-    q.awaitTermination()
-    q = stream.start_current_versions(spark, f"{landing}/*", changelog, ckpt)
-    q.awaitTermination()
+    for _ in range(2):
+        q = stream.start_current_versions(spark, f"{landing}/*", changelog, ckpt, bounded_state=bounded)
+        q.awaitTermination()
     current = stream.current_on_time(spark, changelog)
     totals = {r["kw_id"]: r["conversions"] for r in stream.keyword_totals(current).collect()}
     assert totals == {1: 4, 2: 3, 3: 2}
