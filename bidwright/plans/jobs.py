@@ -251,7 +251,9 @@ def bid_upload_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bid_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bid_issues(_coded(spark, folder))
+    """The coded pricing run; returns the unpriced texts it set aside while pricing the rest."""
+    run = pricing.run_pricing(spark, read_inputs(spark, folder), workspace.run_folder(spark, "pricing"))
+    return spark.read.parquet(run.issues)
 
 
 def broad_cap_fixpoint(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidwright import schemas
 from bidwright.functions.columns import cvr, deadline_micros, is_late, market_of
 from bidwright.operators.daily import COLUMNS, KEY, current_versions, version_struct
+from bidwright.sources import publish
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -134,3 +135,18 @@ def ad_group_cvr(current: DataFrame) -> DataFrame:
         F.sum("conversions").cast("long").alias("conversions"), F.sum("clicks").cast("long").alias("clicks")
     )
     return sums.select("ad_group", "conversions", "clicks", cvr("conversions", "clicks").alias("cvr"))
+
+
+def publish_ad_group_rollup(spark: SparkSession, changelog: str, table: str) -> str:
+    """Rebuild the ad-group rollup from the counted facts and publish it as the table's new version."""
+    version = publish.new_version(table, "rollup")
+    ad_group_cvr(current_on_time(spark, changelog)).write.parquet(version)
+    publish.commit(spark, table, version.rsplit("/", 1)[1], {"path": version})
+    return version
+
+
+def read_ad_group_rollup(spark: SparkSession, table: str) -> DataFrame:
+    found = publish.latest(spark, table)
+    if found is None:
+        raise FileNotFoundError(f"no published rollup under {table}")
+    return spark.read.parquet(found["path"])
