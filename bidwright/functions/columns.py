@@ -37,14 +37,17 @@ def _capture(c: str | Column, pattern: str) -> Column:
 
 
 def market_of(ad_group: str | Column = "ad_group") -> Column:
+    """The market code of an ad group name, or null if the name does not fit."""
     return _capture(ad_group, MARKET_PATTERN)
 
 
 def make_of(ad_group: str | Column = "ad_group") -> Column:
+    """The make of an ad group name, or null if the name does not fit."""
     return _capture(ad_group, MAKE_PATTERN)
 
 
 def model_of(ad_group: str | Column = "ad_group") -> Column:
+    """The model of an ad group name, or null if the name does not fit."""
     return _capture(ad_group, MODEL_PATTERN)
 
 

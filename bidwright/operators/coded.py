@@ -110,6 +110,7 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
 
 
 def base_bid(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``tier`` and ``base_bid``: CVR x revenue at the first level over the threshold, else the summed first-position estimate."""
     tier = tier_expr(policy.min_conversions)
     bid = (
         F.when(F.col("tier") == "keyword", F.col("kw_cvr") * F.col("ars"))

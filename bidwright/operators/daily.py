@@ -45,6 +45,7 @@ def late_rows(report: DataFrame, days: int = 4) -> DataFrame:
 
 
 def on_time_rows(report: DataFrame, days: int = 4) -> DataFrame:
+    """Rows that arrived before midnight UTC of report_date + ``days``."""
     return report.where(~is_late(days=days))
 
 

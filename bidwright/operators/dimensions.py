@@ -28,14 +28,17 @@ def ad_group_dimensions(keywords: DataFrame) -> DataFrame:
 
 
 def extract_make_model(keywords: DataFrame) -> DataFrame:
+    """Every keyword row with make and model parsed from its ad group."""
     return keywords.select("kw_id", "ad_group", make_of().alias("make"), model_of().alias("model"))
 
 
 def extract_year(keywords: DataFrame) -> DataFrame:
+    """Every keyword row with the model year parsed from its ad group."""
     return keywords.select("kw_id", "ad_group", year_of().alias("year"))
 
 
 def extract_market(keywords: DataFrame) -> DataFrame:
+    """Every keyword row with the market parsed from its ad group."""
     return keywords.select("kw_id", "ad_group", market_of().alias("market"))
 
 

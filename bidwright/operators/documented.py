@@ -98,6 +98,7 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
 
 
 def base_bid(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``tier`` and ``base_bid`` from the id's own row and levels."""
     t = F.lit(policy.min_conversions)
     unparsed = F.col("make").isNull() | F.col("model").isNull() | F.col("year").isNull()
     tier = (
@@ -149,6 +150,7 @@ def market_adjustment(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> Data
 
 
 def quality_score_cap(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Adds the row's quality-score ``cap`` and ``b3``, the bid held under it."""
     qs, first, top = F.col("qs"), F.col("est_first_pos_bid"), F.col("est_top_page_bid")
     cap = (
         F.when(qs > policy.qs_high, first)
@@ -163,6 +165,7 @@ def quality_score_cap(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> Data
 
 
 def bid_ceiling(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``b4``, the bid held under the ceiling."""
     b3 = F.col("b3")
     b4 = F.when(b3.isNull(), F.lit(None).cast("double")).otherwise(F.least(b3, F.lit(policy.ceiling)))
     return df.withColumn("b4", b4)
@@ -199,4 +202,5 @@ def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None, levels: dict
 
 
 def keyword_bids(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row per keyword id with its documented bid."""
     return price_ids(inputs, policy).select(F.col("kw_id").alias("keyword_id"), "bid")

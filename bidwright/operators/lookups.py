@@ -30,6 +30,7 @@ def revenue_by_key(revenue: DataFrame) -> DataFrame:
 
 
 def revenue_key(make: str = "make", model: str = "model"):
+    """The revenue lookup text for a make and model: lower-cased ``make || ' ' || model``."""
     return F.lower(F.concat(F.col(make), F.lit(" "), F.col(model)))
 
 
@@ -65,6 +66,7 @@ def case_folded(levels: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def with_vehicle_keys(df: DataFrame) -> DataFrame:
+    """Adds lower-cased ``make_key`` and ``model_key`` for case-insensitive vehicle lookups."""
     return df.withColumn("make_key", F.lower("make")).withColumn("model_key", F.lower("model"))
 
 
@@ -118,6 +120,7 @@ def inventory_by_vehicle(inventory_current: DataFrame, inventory_history: DataFr
 
 
 def inventory_lookup(keywords: DataFrame, inventory_current: DataFrame, inventory_history: DataFrame) -> DataFrame:
+    """Per keyword text, current and historical stock of its representative vehicle."""
     rep = with_vehicle_keys(keyword_representative(keywords))
     cur = rollups.current_inventory(inventory_current)
     hist = rollups.historical_inventory(inventory_history)
@@ -137,6 +140,7 @@ def table_wide_values(keywords: DataFrame, performance: DataFrame) -> tuple:
 
 
 def attach_globals(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per keyword text, the site CVR and the mean top-of-page estimate."""
     site, mean_top = table_wide_values(keywords, performance)
     keys = with_keyword_key(keywords).select("keyword_key").distinct()
     return keys.select("keyword_key", site.alias("site_cvr"), mean_top.alias("mean_top"))

@@ -55,6 +55,7 @@ def ad_group_sums(keywords: DataFrame, performance: DataFrame) -> DataFrame:
 
 
 def ad_group_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Conversions and CVR per ad group, grouped exactly as stored."""
     sums = ad_group_sums(keywords, performance)
     return sums.select("ad_group", "conversions", cvr("conversions", "clicks").alias("cvr"))
 
@@ -69,14 +70,17 @@ def _level(keywords: DataFrame, performance: DataFrame, keys: list[str]) -> Data
 
 
 def vehicle_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Conversions and CVR per parsed (make, model, year)."""
     return _level(keywords, performance, ["make", "model", "year"])
 
 
 def model_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Conversions and CVR per parsed (make, model), all years and markets."""
     return _level(keywords, performance, ["make", "model"])
 
 
 def market_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Conversions and CVR per parsed market."""
     return _level(keywords, performance, ["market"])
 
 
@@ -143,6 +147,7 @@ def keyword_sums(keywords: DataFrame, performance: DataFrame) -> DataFrame:
 
 
 def keyword_cvr(keywords: DataFrame, performance: DataFrame) -> DataFrame:
+    """Conversions and CVR per case-folded keyword text with at least one fact."""
     sums = keyword_sums(keywords, performance)
     return sums.select("keyword_key", "conversions", cvr("conversions", "clicks").alias("cvr"))
 
@@ -236,6 +241,7 @@ def keyword_estimates(keywords: DataFrame) -> DataFrame:
 
 
 def mean_top_page_bid(keywords: DataFrame) -> DataFrame:
+    """One row: the mean top-of-page estimate over every keyword row."""
     return keywords.agg(F.avg("est_top_page_bid").alias("mean_top"))
 
 

@@ -37,94 +37,116 @@ def _report(spark: SparkSession, folder: str) -> DataFrame:
 # Dimensions and filters -----------------------------------------------------
 
 def ad_group_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct ad group parsed into market, make, model and model year."""
     return dimensions.ad_group_dimensions(_kw(spark, folder))
 
 
 def extract_make_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword row with the make and model parsed from its ad group."""
     return dimensions.extract_make_model(_kw(spark, folder))
 
 
 def extract_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword row with the four-digit model year from its ad group's last two characters."""
     return dimensions.extract_year(_kw(spark, folder))
 
 
 def extract_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword row with the market code parsed from its ad group."""
     return dimensions.extract_market(_kw(spark, folder))
 
 
 def keyword_filter(spark: SparkSession, folder: str, text: str = DEFAULT_TEXT) -> DataFrame:
+    """All keyword rows of one text, ignoring letter case (default 'used cars for sale')."""
     return dimensions.keyword_filter(_kw(spark, folder), text)
 
 
 def match_type_filter(spark: SparkSession, folder: str, match_type: str = DEFAULT_MATCH_TYPE) -> DataFrame:
+    """All keyword rows of one match type, ignoring letter case (default 'broad')."""
     return dimensions.match_type_filter(_kw(spark, folder), match_type)
 
 
 def distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct keyword texts to price, as stored."""
     return dimensions.distinct_keywords(_kw(spark, folder))
 
 
 def keyword_representative(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case-folded text, the vehicle and match type of its lowest-id row."""
     return dimensions.keyword_representative(_kw(spark, folder))
 
 
 def fan_out_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (text, keyword id) pairs that a text's bid is copied to."""
     return dimensions.fan_out_ids(_kw(spark, folder))
 
 
 # Rollups and aggregates -----------------------------------------------------
 
 def performance_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows: performance joined to keyword rows on keyword id."""
     return rollups.performance_join(*_kp(spark, folder))
 
 
 def keyword_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and conversion rate per case-folded text."""
     return rollups.keyword_cvr(*_kp(spark, folder))
 
 
 def ad_group_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and conversion rate per ad group."""
     return rollups.ad_group_cvr(*_kp(spark, folder))
 
 
 def vehicle_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and conversion rate per vehicle (make, model, year)."""
     return rollups.vehicle_cvr(*_kp(spark, folder))
 
 
 def model_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and conversion rate per make and model."""
     return rollups.model_cvr(*_kp(spark, folder))
 
 
 def market_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and conversion rate per market."""
     return rollups.market_cvr(*_kp(spark, folder))
 
 
 def site_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """The site conversion rate over all performance rows."""
     return rollups.site_cvr(read_table(spark, folder, "kw_performance"))
 
 
 def keyword_ad_group_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, summed conversions and summed CVRs of its ad groups."""
     kw, perf = _kp(spark, folder)
     return rollups.keyword_ad_group_totals(kw, rollups.ad_group_cvr(kw, perf))
 
 
 def keyword_market_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, the plain mean CVR of the markets it is bought in."""
     kw, perf = _kp(spark, folder)
     return rollups.keyword_market_cvr(kw, rollups.market_cvr(kw, perf))
 
 
 def keyword_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, mean quality score and summed bid estimates."""
     return rollups.keyword_estimates(_kw(spark, folder))
 
 
 def mean_top_page_bid(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean top-of-page estimate over all keyword rows."""
     return rollups.mean_top_page_bid(_kw(spark, folder))
 
 
 def current_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Units on site per case-folded vehicle."""
     return rollups.current_inventory(read_table(spark, folder, "inventory_current_onsite"))
 
 
 def historical_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing average units per case-folded vehicle."""
     return rollups.historical_inventory(read_table(spark, folder, "inventory_historical"))
 
 
@@ -156,16 +178,19 @@ def materialize_rollups(spark: SparkSession, folder: str) -> DataFrame:
 # Lookups --------------------------------------------------------------------
 
 def revenue_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per sale for each make and model named in the ad groups."""
     return lookups.revenue_lookup(_kw(spark, folder), read_table(spark, folder, "make_model_asr"))
 
 
 def rollup_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, conversions and CVR at keyword, ad-group, vehicle and model level."""
     return lookups.rollup_lookup(*_kp(spark, folder)).select(
         "keyword_key", "kw_conv", "kw_cvr", "ag_conv", "ag_cvr", "veh_conv", "veh_cvr", "mod_conv", "mod_cvr"
     )
 
 
 def inventory_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, current and historical stock of its representative vehicle."""
     return lookups.inventory_lookup(
         _kw(spark, folder),
         read_table(spark, folder, "inventory_current_onsite"),
@@ -174,10 +199,12 @@ def inventory_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_globals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, the site CVR and the mean top-of-page estimate."""
     return lookups.attach_globals(*_kp(spark, folder))
 
 
 def exact_siblings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, the exact-match texts sharing one of its ad groups."""
     return lookups.exact_siblings(_kw(spark, folder))
 
 
@@ -202,16 +229,19 @@ def _coded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_bid(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: tier and base bid per text."""
     facts = coded.pricing_facts(read_inputs(spark, folder))
     return coded.base_bid(facts).select("keyword_key", "tier", "base_bid")
 
 
 def inventory_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: the bid after the low-stock rule, per text."""
     facts = coded.pricing_facts(read_inputs(spark, folder))
     return coded.inventory_adjustment(coded.base_bid(facts)).select("keyword_key", "b1")
 
 
 def market_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: the bid after the market rule, per text."""
     df = coded.pricing_facts(read_inputs(spark, folder))
     for step in (coded.base_bid, coded.inventory_adjustment, coded.market_adjustment):
         df = step(df)
@@ -219,6 +249,7 @@ def market_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_score_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: the quality-score cap and the capped bid, per text."""
     df = coded.pricing_facts(read_inputs(spark, folder))
     for step in (coded.base_bid, coded.inventory_adjustment, coded.market_adjustment, coded.quality_score_cap):
         df = step(df)
@@ -226,6 +257,7 @@ def quality_score_cap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bid_ceiling(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: the bid after the ceiling of 12, per text."""
     df = coded.pricing_facts(read_inputs(spark, folder))
     for step in (coded.base_bid, coded.inventory_adjustment, coded.market_adjustment, coded.quality_score_cap,
                  coded.bid_ceiling):
@@ -234,6 +266,7 @@ def bid_ceiling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broad_match_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded rules: the final bid per text, broad texts capped by their exact siblings."""
     return _coded(spark, folder).select("keyword_key", "bid")
 
 
@@ -257,30 +290,36 @@ def bid_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broad_cap_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded bids with the broad cap applied until no bid changes."""
     workspace.shared_folder(spark)
     inputs = read_inputs(spark, folder)
     return reports.broad_cap_fixpoint(_priced_texts(spark, inputs), inputs.keywords)
 
 
 def threshold_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The coded tier mix for conversion thresholds 5, 10, 20 and 50."""
     return reports.threshold_sensitivity(coded.pricing_facts(read_inputs(spark, folder)))
 
 
 def bid_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of coded bids per tier."""
     return reports.bid_quantiles(_coded(spark, folder))
 
 
 def coded_bid_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded upload bids that are negative or above their quality-score cap."""
     inputs = read_inputs(spark, folder)
     return reports.coded_bid_anomalies(inputs.keywords, _priced_texts(spark, inputs))
 
 
 def broad_exact_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Broad keywords still bidding above an exact keyword of their ad group."""
     inputs = read_inputs(spark, folder)
     return reports.broad_exact_violations(inputs.keywords, _priced_texts(spark, inputs))
 
 
 def ad_group_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad group, keyword ids, priced ids and the range and mean of coded bids."""
     inputs = read_inputs(spark, folder)
     return reports.ad_group_bid_summary(inputs.keywords, _priced_texts(spark, inputs))
 
@@ -298,26 +337,32 @@ def _documented_until(spark: SparkSession, folder: str, last):
 
 
 def base_bid_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: tier and base bid per keyword id."""
     return _documented_until(spark, folder, documented.base_bid).select("kw_id", "tier", "base_bid")
 
 
 def inventory_adjustment_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: the bid after the low-stock reduction, per id."""
     return _documented_until(spark, folder, documented.inventory_adjustment).select("kw_id", "b1")
 
 
 def market_adjustment_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: the bid after the market adjustment, per id."""
     return _documented_until(spark, folder, documented.market_adjustment).select("kw_id", "b2")
 
 
 def quality_score_cap_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: the quality-score cap and the capped bid, per id."""
     return _documented_until(spark, folder, documented.quality_score_cap).select("kw_id", "cap", "b3")
 
 
 def bid_ceiling_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: the bid after the ceiling of 12, per id."""
     return _documented_until(spark, folder, documented.bid_ceiling).select("kw_id", "b4")
 
 
 def broad_match_cap_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented rules: the final bid per id, broad ids capped in their ad group."""
     return _priced_ids(spark, read_inputs(spark, folder)).select("kw_id", "bid")
 
 
@@ -334,22 +379,26 @@ def stock_limited_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and tier, ids priced by the documented rules and their bids."""
     return reports.market_bid_summary(_priced_ids(spark, read_inputs(spark, folder)))
 
 
 # Both rule sets -------------------------------------------------------------
 
 def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and unpriced units per tier under both rule sets."""
     inputs = read_inputs(spark, folder)
     return reports.tier_counts(_priced_texts(spark, inputs), _priced_ids(spark, inputs))
 
 
 def bid_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each keyword id's coded and documented tier and bid side by side."""
     inputs = read_inputs(spark, folder)
     return reports.bid_rule_comparison(_priced_texts(spark, inputs), _priced_ids(spark, inputs))
 
 
 def vehicle_stock_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle, stock now and in history and each rule set's low-stock factor."""
     return reports.vehicle_stock_status(
         read_table(spark, folder, "inventory_current_onsite"), read_table(spark, folder, "inventory_historical")
     )
@@ -365,44 +414,54 @@ def unparsable_ad_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance rows whose keyword id is null or unknown."""
     return checks.orphan_performance(*_kp(spark, folder))
 
 
 def duplicate_keyword_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword ids on more than one keyword row."""
     return checks.duplicate_keyword_ids(_kw(spark, folder))
 
 
 def repeated_performance_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword ids with more than one performance row."""
     return checks.repeated_performance_ids(read_table(spark, folder, "kw_performance"))
 
 
 def revenue_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue keys held by several rows once letter case is ignored."""
     return checks.revenue_key_conflicts(read_table(spark, folder, "make_model_asr"))
 
 
 def vehicle_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles in ad groups that lack current stock, stock history or revenue."""
     inputs = read_inputs(spark, folder)
     return checks.vehicle_coverage(inputs.keywords, inputs.inventory_current, inputs.inventory_history,
                                    inputs.revenue)
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and null counts of every column of every input table."""
     return checks.input_profile({name: read_table(spark, folder, name) for name in schemas.ALL_TABLES})
 
 
 def multi_group_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that span several ad groups, vehicles or match types."""
     return checks.multi_group_texts(_kw(spark, folder))
 
 
 def keyword_ctr(spark: SparkSession, folder: str) -> DataFrame:
+    """Click-through rate per text from impressions exported as text."""
     return checks.keyword_ctr(*_kp(spark, folder))
 
 
 def top_keyword_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 texts with the most conversions."""
     return checks.top_keyword_texts(*_kp(spark, folder))
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate count of distinct texts per market."""
     return checks.approx_distinct_texts(_kw(spark, folder))
 
 
@@ -423,10 +482,12 @@ def rolling_performance_l120d(spark: SparkSession, folder: str, last_day: str =
 
 
 def conversion_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day, conversions as first reported against after restatements."""
     return daily.conversion_lag_report(_report(spark, folder))
 
 
 def performance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword ids where the delivered and rebuilt 120-day numbers differ."""
     rolling = daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY)
     return daily.performance_reconciliation(read_table(spark, folder, "kw_performance"), rolling)
 

@@ -28,6 +28,7 @@ def arrival_day():
 
 
 def applied_batches(spark: SparkSession, table: str) -> set[str]:
+    """Ids of the batches already committed to ``table``."""
     return {name for name in publish.commit_names(spark, table) if not name.endswith(BASE_SUFFIX)}
 
 

@@ -33,6 +33,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def fan_out(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
+    """Each keyword id of a text with that text's bid."""
     pairs = with_keyword_key(keywords).where(F.col("kw_id").isNotNull()).select("keyword_key", "kw_id").distinct()
     return pairs.join(priced_texts.select("keyword_key", "bid"), "keyword_key", "left").select(
         F.col("kw_id").alias("keyword_id"), "bid"

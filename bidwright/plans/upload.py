@@ -42,6 +42,7 @@ def write_bid_upload(spark: SparkSession, bids: DataFrame, folder: str, single_f
 
 
 def published_upload(spark: SparkSession, folder: str) -> str:
+    """The folder of the last finished upload under ``folder``."""
     found = publish.latest(spark, folder)
     if found is None:
         raise FileNotFoundError(f"no finished upload under {folder}")

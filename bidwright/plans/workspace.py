@@ -17,6 +17,7 @@ _LOCAL_FOLDERS: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
+    """The shared folder for job outputs; also set as the checkpoint folder."""
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_FOLDERS.get(sc.applicationId)
     if not folder:

@@ -50,6 +50,7 @@ def commit_names(spark: SparkSession, base: str) -> list[str]:
 
 
 def read_commit(spark: SparkSession, base: str, name: str) -> dict:
+    """The payload of one commit marker."""
     fs, path = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/{name}")
     stream = fs.open(path)
     try:
@@ -76,6 +77,7 @@ def latest(spark: SparkSession, base: str) -> dict | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -146,6 +146,7 @@ def publish_ad_group_rollup(spark: SparkSession, changelog: str, table: str) ->
 
 
 def read_ad_group_rollup(spark: SparkSession, table: str) -> DataFrame:
+    """The last published version of the streaming ad-group rollup."""
     found = publish.latest(spark, table)
     if found is None:
         raise FileNotFoundError(f"no published rollup under {table}")
