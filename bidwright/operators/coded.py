@@ -231,6 +231,7 @@ def price_texts(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None, levels: di
     df = pricing_facts(inputs, policy, levels)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
+    df = df.withColumn("issue", issue_reason())
     if cut is not None:
         df = cut(df)
     return broad_match_cap(df, inputs.keywords)
@@ -248,6 +249,26 @@ def issue_step() -> Column:
     )
 
 
+def issue_reason(first: str = "first_sum") -> Column:
+    """Why a bid is null: the missing input behind the first step that failed.
+
+    ``bad_ad_group`` (no vehicle could be parsed), ``no_estimate`` (a needed
+    bid estimate is missing), ``no_revenue``, ``no_cvr`` (a needed rate is
+    missing or its clicks are 0) or ``no_inventory`` (history without current
+    stock).  Null for priced rows.
+    """
+    return (
+        F.when(F.col("b4").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("tier").isNull(), F.lit("bad_ad_group"))
+        .when(F.col("base_bid").isNull() & (F.col("tier") == "estimate"), F.lit("no_estimate"))
+        .when(F.col("base_bid").isNull() & F.col("ars").isNull(), F.lit("no_revenue"))
+        .when(F.col("base_bid").isNull(), F.lit("no_cvr"))
+        .when(F.col("b1").isNull(), F.lit("no_inventory"))
+        .when(F.col("b2").isNull(), F.lit("no_cvr"))
+        .otherwise(F.lit("no_estimate"))
+    )
+
+
 def keyword_bids(inputs, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per distinct (keyword_key, kw_id): each id gets its text's bid."""
     priced = price_texts(inputs, policy).select("keyword_key", "bid")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import ad_group_fields, cvr, nulls_last
-from bidwright.operators import lookups, rollups
+from bidwright.operators import coded, lookups, rollups
 from bidwright.operators.policy import DEFAULT_POLICY, BidPolicy
 
 MARKET_ADJUSTED_TIERS = ("vehicle", "model")
@@ -196,6 +196,7 @@ def price_ids(inputs, policy: BidPolicy = DEFAULT_POLICY, cut=None, levels: dict
     df = pricing_facts(inputs, policy, levels)
     for step in (base_bid, inventory_adjustment, market_adjustment, quality_score_cap, bid_ceiling):
         df = step(df, policy)
+    df = df.withColumn("issue", coded.issue_reason())
     if cut is not None:
         df = cut(df)
     return broad_match_cap(df)

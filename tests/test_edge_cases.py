@@ -79,6 +79,7 @@ def test_missing_performance_falls_through(spark):
 def test_zero_clicks_leave_the_bid_unpriced(spark):
     bids = _coded_bids(example_inputs(spark, _with(KEYWORDS, 7, clicks=0)))
     assert bids["x5 2016"]["bid"] is None
+    assert bids["x5 2016"]["issue"] == "no_cvr"
     issues = {r["keyword_key"]: r["step"] for r in reports.bid_issues(coded.price_texts(
         example_inputs(spark, _with(KEYWORDS, 7, clicks=0)))).collect()}
     assert issues == {"x5 2016": "base_bid"}
@@ -92,13 +93,14 @@ def test_unparsable_ad_group(spark):
     bids = _coded_bids(type(inputs)(junk, inputs.performance, inputs.inventory_current,
                                     inputs.inventory_history, inputs.revenue))
     assert bids["rio 2015"]["tier"] is None and bids["rio 2015"]["bid"] is None
+    assert bids["rio 2015"]["issue"] == "bad_ad_group"
 
 
 def test_missing_revenue_only_hurts_tiers_that_use_it(spark):
     revenue = [(f"{mk} {mo}", mk, mo, ars) for mk, mo, *_, ars in VEHICLES if mk not in ("BMW", "Kia")]
     bids = _coded_bids(example_inputs(spark, revenue=sorted(set(revenue))))
-    assert bids["x5 2016"]["bid"] is None
-    assert bids["rio 2015"]["bid"] == pytest.approx(0.012375)
+    assert bids["x5 2016"]["bid"] is None and bids["x5 2016"]["issue"] == "no_revenue"
+    assert bids["rio 2015"]["bid"] == pytest.approx(0.012375) and bids["rio 2015"]["issue"] is None
 
 
 def test_missing_history_skips_the_stock_rule(spark):
@@ -114,7 +116,7 @@ def test_missing_current_stock_leaves_the_bid_unpriced(spark):
     current = inputs.inventory_current.where(~((F.col("model") == "Accord") & (F.col("year") == 2013)))
     bids = _coded_bids(type(inputs)(inputs.keywords, inputs.performance, current, inputs.inventory_history,
                                     inputs.revenue))
-    assert bids["accord 2013"]["bid"] is None
+    assert bids["accord 2013"]["bid"] is None and bids["accord 2013"]["issue"] == "no_inventory"
     assert bids["used accord 2013"]["bid"] is None
 
 
@@ -122,7 +124,7 @@ def test_null_quality_score_is_the_lowest_band(spark):
     bids = _coded_bids(example_inputs(spark, _with(KEYWORDS, 5, qs=None)))
     assert bids["accord 2015"]["bid"] == pytest.approx(2.3)
     bids = _coded_bids(example_inputs(spark, _with(KEYWORDS, 5, top=None)))
-    assert bids["accord 2015"]["bid"] is None
+    assert bids["accord 2015"]["bid"] is None and bids["accord 2015"]["issue"] == "no_estimate"
 
 
 def test_vehicle_level_reads_one_year(spark):
@@ -161,7 +163,7 @@ def test_missing_market_prefix_leaves_the_bid_unpriced(spark):
     bids = _coded_bids(type(inputs)(moved, inputs.performance, inputs.inventory_current, inputs.inventory_history,
                                     inputs.revenue))
     assert bids["rio 2015"]["tier"] == "estimate"
-    assert bids["rio 2015"]["bid"] is None
+    assert bids["rio 2015"]["bid"] is None and bids["rio 2015"]["issue"] == "no_cvr"
 
 
 def test_ceiling_holds_under_both_rule_sets(spark):
