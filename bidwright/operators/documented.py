@@ -127,7 +127,7 @@ def inventory_adjustment(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> D
         F.when(b0.isNull(), F.lit(None).cast("double"))
         .when(hist.isNull(), b0)
         .when(cur.isNull(), F.lit(None).cast("double"))
-        .when(cur < hist, b0 * (F.lit(1.0) - share / F.lit(policy.market_divisor)))
+        .when(cur < hist, b0 * (F.lit(1.0) - share / F.lit(policy.stock_divisor)))
         .otherwise(b0)
     )
     return df.withColumn("b1", b1)

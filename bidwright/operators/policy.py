@@ -12,8 +12,9 @@ class BidPolicy:
     - ``min_conversions``: a level prices a keyword when it has more than this
       many conversions (10).
     - ``stock_share_percent``: the coded stock rule sets the bid to this percent
-      of the stock shortfall share (50); the documented rule reduces the bid
-      by half the shortfall.
+      of the stock shortfall share (50).
+    - ``stock_divisor``: the documented stock rule reduces the bid by the
+      shortfall share divided by this (2, that is half the shortfall).
     - ``market_divisor``: both market rules halve the market effect (2).
     - ``qs_high`` and ``qs_low``: the quality-score bands, above 7, above 5 up
       to 7, and the rest.
@@ -24,6 +25,7 @@ class BidPolicy:
 
     min_conversions: int = 10
     stock_share_percent: float = 50.0
+    stock_divisor: float = 2.0
     market_divisor: float = 2.0
     qs_high: float = 7.0
     qs_low: float = 5.0

@@ -166,7 +166,7 @@ def vehicle_stock_status(inventory_current: DataFrame, inventory_history: DataFr
         "cur",
         "hist",
         factor(share * F.lit(policy.stock_share_percent / 100.0)).alias("coded_factor"),
-        factor(one - share / F.lit(policy.market_divisor)).alias("documented_factor"),
+        factor(one - share / F.lit(policy.stock_divisor)).alias("documented_factor"),
     )
 
 

@@ -45,9 +45,15 @@ def load_inputs(spark: SparkSession, source_folder: str, target: str) -> str:
     """Load the five files of one run from ``source_folder`` into a new version of ``target``.
 
     Fails before writing anything when a file is missing, and never publishes
-    a version in which any value failed to parse.
+    a version in which any value failed to parse.  The revenue file may also
+    be named ``Make_Model_ARS.csv``; ``Make_Model_ASR.csv`` wins when both exist.
     """
-    files = {name: f"{source_folder.rstrip('/')}/{fname}" for name, fname in schemas.INPUT_FILE_NAMES.items()}
+    folder = source_folder.rstrip("/")
+    files = {}
+    for name, fname in schemas.INPUT_FILE_NAMES.items():
+        candidates = [fname, *schemas.INPUT_FILE_ALTERNATIVES.get(name, ())]
+        found = [f"{folder}/{c}" for c in candidates if _file_exists(spark, f"{folder}/{c}")]
+        files[name] = found[0] if found else f"{folder}/{fname}"
     missing = [p for p in files.values() if not _file_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"missing input files: {missing}")

@@ -97,6 +97,11 @@ INPUT_FILE_NAMES: dict[str, str] = {
     "make_model_asr": "Make_Model_ASR.csv",
 }
 
+# Other names a delivered file may carry, tried when the first name is absent.
+INPUT_FILE_ALTERNATIVES: dict[str, tuple[str, ...]] = {
+    "make_model_asr": ("Make_Model_ARS.csv",),
+}
+
 # Columns of the daily report that are always filled; a null there means a
 # landing file does not fit the report schema.
 DAILY_REPORT_REQUIRED = (

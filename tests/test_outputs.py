@@ -130,3 +130,23 @@ def test_pricing_from_a_load_matches_pricing_from_tables(spark, scratch):
     direct = sorted(tuple(r) for r in coded.keyword_bids(inputs).collect())
     assert [k for k, _ in stored] == [k for k, _ in direct]
     assert all(abs(a[1] - b[1]) < 1e-9 for a, b in zip(stored, direct))
+
+
+def test_load_reads_five_files_and_fails_whole_on_a_missing_one(spark, scratch):
+    inputs = example_inputs(spark)
+    source = f"{scratch}/delivered"
+    os.makedirs(source)
+    tables = {"kw_attributes": inputs.keywords, "kw_performance": inputs.performance,
+              "inventory_current_onsite": inputs.inventory_current,
+              "inventory_historical": inputs.inventory_history, "make_model_asr": inputs.revenue}
+    names = dict(schemas.INPUT_FILE_NAMES, make_model_asr="Make_Model_ARS.csv")
+    for name, df in list(tables.items())[:4]:
+        rows = df.toPandas()
+        rows.to_csv(os.path.join(source, names[name]), index=False)
+    with pytest.raises(FileNotFoundError):
+        load.load_inputs(spark, source, f"{scratch}/target")
+    assert publish.latest(spark, f"{scratch}/target") is None
+    tables["make_model_asr"].toPandas().to_csv(os.path.join(source, names["make_model_asr"]), index=False)
+    load.load_inputs(spark, source, f"{scratch}/target")
+    counts = {r["table_name"]: r["row_count"] for r in load.load_counts(spark, f"{scratch}/target").collect()}
+    assert counts == {name: df.count() for name, df in tables.items()}
