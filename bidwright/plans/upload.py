@@ -19,10 +19,16 @@ from bidwright.sources import publish
 UPLOAD_SCHEMA = StructType([StructField("keyword_id", LongType(), True), StructField("bid", DoubleType(), True)])
 
 
-def upload_lines(bids: DataFrame, drop_null: bool = False) -> DataFrame:
-    """The upload rows as text columns; a null bid raises unless dropped."""
+def upload_lines(bids: DataFrame, drop_null: bool = False, decimals: int | None = None) -> DataFrame:
+    """The upload rows as text columns; a null bid raises unless dropped.
+
+    Bids keep every digit unless ``decimals`` asks for rounding (half up),
+    for example 2 for cents.
+    """
     if drop_null:
         bids = bids.where(F.col("bid").isNotNull())
+    if decimals is not None:
+        bids = bids.withColumn("bid", F.round("bid", decimals))
     bid = F.when(F.col("bid").isNull(), F.raise_error(F.lit("null bid in upload; price it or drop it"))).otherwise(
         plain_decimal("bid")
     )
@@ -30,9 +36,9 @@ def upload_lines(bids: DataFrame, drop_null: bool = False) -> DataFrame:
 
 
 def write_bid_upload(spark: SparkSession, bids: DataFrame, folder: str, single_file: bool = False,
-                     drop_null: bool = False) -> str:
+                     drop_null: bool = False, decimals: int | None = None) -> str:
     """Write and publish an upload under ``folder``; returns the published version folder."""
-    lines = upload_lines(bids, drop_null)
+    lines = upload_lines(bids, drop_null, decimals)
     if single_file:
         lines = lines.coalesce(1)
     version = publish.new_version(folder, "upload")

@@ -41,6 +41,12 @@ def test_upload_header_numbers_and_nulls(spark, scratch):
     assert back == [(1, 0.0004), (2, 12.0), (3, -0.099)]
 
 
+def test_upload_rounds_only_on_request(spark, scratch):
+    bids = spark.createDataFrame([(1, 0.125), (2, 1.0049)], "keyword_id long, bid double")
+    upload.write_bid_upload(spark, bids, f"{scratch}/cents", decimals=2)
+    assert sorted(tuple(r) for r in upload.read_bid_upload(spark, f"{scratch}/cents").collect()) == [(1, 0.13), (2, 1.0)]
+
+
 def test_second_upload_replaces_the_first(spark, scratch):
     first = spark.createDataFrame([(1, 1.0), (2, 2.0)], "keyword_id long, bid double")
     second = spark.createDataFrame([(1, 3.0)], "keyword_id long, bid double")
