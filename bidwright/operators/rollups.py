@@ -100,26 +100,21 @@ def level_rollups(keywords: DataFrame, performance: DataFrame) -> dict[str, Data
     }
 
 
-def stacked_rollups(keywords: DataFrame, performance: DataFrame) -> DataFrame:
-    """The four stored rollups in one table, one row per level and group."""
-    sums = ad_group_sums(keywords, performance).select(
-        "ad_group", "conversions", "clicks", *ad_group_fields("ad_group")
-    )
+def stack_levels(levels: dict[str, DataFrame]) -> DataFrame:
+    """The four rollups in one table, one row per level and group.
+
+    ``levels`` maps ``ad_group``, ``vehicle``, ``model`` and ``market`` to their
+    rollups; columns a level does not group by are null.
+    """
     null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
-    levels = {
-        "ad_group": ["ad_group"],
-        "vehicle": ["make", "model", "year"],
-        "model": ["make", "model"],
-        "market": ["market"],
-    }
     parts = []
-    for level, keys in levels.items():
-        agg = sums.groupBy(*keys).agg(*_cvr_agg())
+    for level in ("ad_group", "vehicle", "model", "market"):
+        df = levels[level]
         parts.append(
-            agg.select(
+            df.select(
                 F.lit(level).alias("rollup_level"),
                 *[
-                    (F.col(c) if c in keys else (null_i if c == "year" else null_s)).alias(c)
+                    (F.col(c) if c in df.columns else (null_i if c == "year" else null_s)).alias(c)
                     for c in ("ad_group", "market", "make", "model", "year")
                 ],
                 "conversions",

@@ -155,24 +155,8 @@ def materialize_rollups(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
     out = workspace.run_folder(spark, "rollups")
     paths = write_rollups(inputs, out)
-    levels = {"ad_group_cvr": "ad_group", "vehicle_cvr": "vehicle", "model_cvr": "model", "market_cvr": "market"}
-    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
-    parts = []
-    for name, level in levels.items():
-        df = spark.read.parquet(paths[name])
-        parts.append(
-            df.select(
-                F.lit(level).alias("rollup_level"),
-                *[(F.col(c) if c in df.columns else (null_i if c == "year" else null_s)).alias(c)
-                  for c in ("ad_group", "market", "make", "model", "year")],
-                "conversions",
-                "cvr",
-            )
-        )
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    levels = {name[: -len("_cvr")]: spark.read.parquet(path) for name, path in paths.items()}
+    return rollups.stack_levels(levels)
 
 
 # Lookups --------------------------------------------------------------------

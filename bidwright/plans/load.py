@@ -27,15 +27,10 @@ def _file_exists(spark: SparkSession, path: str) -> bool:
 
 def write_rollups(inputs: Inputs, folder: str) -> dict[str, str]:
     """Build the four conversion rollups and write one table per level."""
-    kw, perf = inputs.keywords, inputs.performance
-    built = {
-        "ad_group_cvr": rollups.ad_group_cvr(kw, perf),
-        "vehicle_cvr": rollups.vehicle_cvr(kw, perf),
-        "model_cvr": rollups.model_cvr(kw, perf),
-        "market_cvr": rollups.market_cvr(kw, perf),
-    }
+    levels = rollups.level_rollups(inputs.keywords, inputs.performance)
     paths = {}
-    for name, df in built.items():
+    for level, df in levels.items():
+        name = f"{level}_cvr"
         paths[name] = f"{folder}/{name}"
         df.write.parquet(paths[name])
     return paths
