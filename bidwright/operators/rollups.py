@@ -90,7 +90,11 @@ def level_rollups(keywords: DataFrame, performance: DataFrame) -> dict[str, Data
     All four read the same DataFrame, so Spark computes the facts and the
     ad-group sums once and reuses that exchange for every level.
     """
-    sums = ad_group_sums(keywords, performance)
+    return levels_from_sums(ad_group_sums(keywords, performance))
+
+
+def levels_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The four rollups from ad-group sums (``ad_group``, ``conversions``, ``clicks``)."""
     parsed = sums.select("conversions", "clicks", *ad_group_fields("ad_group"))
     return {
         "ad_group": sums.select("ad_group", "conversions", cvr("conversions", "clicks").alias("cvr")),

@@ -26,8 +26,14 @@ def _file_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_rollups(inputs: Inputs, folder: str) -> dict[str, str]:
-    """Build the four conversion rollups and write one table per level."""
-    levels = rollups.level_rollups(inputs.keywords, inputs.performance)
+    """Build the four conversion rollups and write one table per level.
+
+    The ad-group sums are written first and every level is read from them, so
+    the join of performance and keywords runs once.
+    """
+    sums_path = f"{folder}/ad_group_sums"
+    rollups.ad_group_sums(inputs.keywords, inputs.performance).write.parquet(sums_path)
+    levels = rollups.levels_from_sums(inputs.keywords.sparkSession.read.parquet(sums_path))
     paths = {}
     for level, df in levels.items():
         name = f"{level}_cvr"
