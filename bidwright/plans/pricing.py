@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bidwright.operators import coded, documented, reports
 from bidwright.operators.dimensions import with_keyword_key
 from bidwright.operators.policy import DEFAULT_POLICY, BidPolicy
+from bidwright.plans.load import write_rollups
 from bidwright.plans.upload import write_bid_upload
 from bidwright.sources import publish
 from bidwright.sources.tables import Inputs
@@ -47,9 +48,13 @@ def run_pricing(spark: SparkSession, inputs: Inputs, out_folder: str, rules: str
 
     The session needs a checkpoint folder (``spark.checkpoint.dir``) for the
     intermediate bids.  ``levels`` are the rollups stored by a load run
-    (``load.stored_levels``); without them they are built from the inputs.
+    (``load.stored_levels``); without them the run builds and stores its own
+    first, so the pricing plan reads them instead of recomputing them.
     """
     version = publish.new_version(out_folder, f"run-{rules}")
+    if levels is None:
+        paths = write_rollups(inputs, f"{version}/rollups")
+        levels = {name[: -len("_cvr")]: spark.read.parquet(path) for name, path in paths.items()}
     if rules == "coded":
         coded.price_texts(inputs, policy, cut=_checkpoint, levels=levels).write.parquet(f"{version}/priced")
         priced = spark.read.parquet(f"{version}/priced")
