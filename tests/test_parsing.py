@@ -41,6 +41,6 @@ def test_impressions_parse(spark, text, value):
 
 def test_keyword_key_folds_case_only(spark):
     # Made-up texts: an accent, a no-break space and a trailing space stay as they are.
-    texts = ["Used Cars For Sale", "CAFÉ rio", "rio 2015", "rio 2015 "]
+    texts = ["Used Cars For Sale", "CAFÉ rio", "rio\u00a02015", "rio 2015 "]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "keyword string").select(keyword_key()).collect()]
-    assert got == ["used cars for sale", "café rio", "rio 2015", "rio 2015 "]
+    assert got == ["used cars for sale", "café rio", "rio\u00a02015", "rio 2015 "]
