@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright import schemas
-from bidwright.functions.columns import is_late
+from bidwright.functions.columns import cvr, is_late, market_of
 
 KEY = list(schemas.DAILY_REPORT_KEY)
 ORDER = list(schemas.DAILY_REPORT_VERSION_ORDER)
@@ -119,3 +119,17 @@ def performance_reconciliation(performance: DataFrame, rolling: DataFrame) -> Da
     return both.where(
         (F.col("file_clicks") != F.col("daily_clicks")) | (F.col("file_conversions") != F.col("daily_conversions"))
     )
+
+
+def market_weekly_cvr(report: DataFrame) -> DataFrame:
+    """Per market and week (weeks start on Monday): clicks, conversions and CVR.
+
+    Each fact counts once, at its current version, whenever it arrived; the
+    market is parsed from the reported ad group and may be null.
+    """
+    current = current_versions(report)
+    sums = current.groupBy(
+        market_of("ad_group").alias("market"),
+        F.date_trunc("week", F.col("report_date")).cast("date").alias("week_start"),
+    ).agg(F.sum("clicks").cast("long").alias("clicks"), F.sum("conversions").cast("long").alias("conversions"))
+    return sums.select("market", "week_start", "clicks", "conversions", cvr("conversions", "clicks").alias("cvr"))

@@ -470,6 +470,11 @@ def conversion_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily.conversion_lag_report(_report(spark, folder))
 
 
+def market_cvr_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly conversion rate per market from the daily report, to see whether market adjustments are stable."""
+    return daily.market_weekly_cvr(_report(spark, folder))
+
+
 def performance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword ids where the delivered and rebuilt 120-day numbers differ."""
     rolling = daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY)

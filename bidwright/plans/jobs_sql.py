@@ -460,6 +460,12 @@ SELECT coalesce(fl.kw_id, l120.kw_id) AS kw_id, coalesce(fl.fc, 0) AS file_click
 FROM fl FULL OUTER JOIN l120 ON fl.kw_id = l120.kw_id
 WHERE coalesce(fl.fc, 0) <> coalesce(l120.clicks, 0) OR coalesce(fl.fv, 0) <> coalesce(l120.conversion, 0)
 """)
+MARKET_CVR_TREND_SQL = _with(REPORT_CTES, f"""
+SELECT {_field(_MARKET)} AS market, CAST(date_trunc('week', report_date) AS DATE) AS week_start,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(conversions) AS BIGINT) AS conversions,
+       {_cvr('conversions', 'clicks')} AS cvr
+FROM cv GROUP BY 1, 2
+""")
 DAILY_REPORT_MERGE_SQL = _with(REPORT_CTES, "SELECT * FROM cv")
 
 # Job name -> reference SQL.
