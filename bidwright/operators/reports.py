@@ -143,6 +143,16 @@ def stock_limited_keywords(priced_ids: DataFrame) -> DataFrame:
     )
 
 
+def tier_shift(file_facts: DataFrame, daily_facts: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per keyword text: its coded tier from two performance sources and whether it moved."""
+    t = coded.tier_expr(policy.min_conversions)
+    a = file_facts.select("keyword_key", t.alias("file_tier"))
+    b = daily_facts.select("keyword_key", t.alias("daily_tier"))
+    return a.join(b, "keyword_key", "full").select(
+        "keyword_key", "file_tier", "daily_tier", (~F.col("file_tier").eqNullSafe(F.col("daily_tier"))).alias("shifted")
+    )
+
+
 def vehicle_stock_status(inventory_current: DataFrame, inventory_history: DataFrame,
                          policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per vehicle: current and historical stock and each rule set's low-stock bid factor."""

@@ -489,6 +489,13 @@ def keyword_bids_from_daily(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.bids)
 
 
+def tier_shift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text, the coded tier from the delivered file against the tier from the daily-report window."""
+    inputs = read_inputs(spark, folder)
+    rolling = daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY)
+    return reports.tier_shift(coded.pricing_facts(inputs), coded.pricing_facts(inputs.with_performance(rolling)))
+
+
 def daily_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the report's arrivals day by day into a keyed table and returns it."""
     table = workspace.run_folder(spark, "daily-report-merged")

@@ -466,6 +466,18 @@ SELECT {_field(_MARKET)} AS market, CAST(date_trunc('week', report_date) AS DATE
        {_cvr('conversions', 'clicks')} AS cvr
 FROM cv GROUP BY 1, 2
 """)
+_DAILY_PERFORMANCE_CTES = REPORT_CTES + """,
+perf_daily AS (SELECT kw_id, impression, CAST(clicks AS INTEGER) AS clicks, cost,
+                      CAST(conversion AS INTEGER) AS conversion FROM l120)
+"""
+TIER_SHIFT_REPORT_SQL = f"""
+SELECT coalesce(a.keyword_key, b.keyword_key) AS keyword_key, a.tier AS file_tier, b.tier AS daily_tier,
+       a.tier IS DISTINCT FROM b.tier AS shifted
+FROM ({_with(CODED_CTES, "SELECT keyword_key, tier FROM c0")}) a
+FULL OUTER JOIN ({_with(_DAILY_PERFORMANCE_CTES.strip() + "," + CODED_CTES.replace("kw_performance", "perf_daily"),
+                        "SELECT keyword_key, tier FROM c0")}) b
+  ON a.keyword_key = b.keyword_key
+"""
 DAILY_REPORT_MERGE_SQL = _with(REPORT_CTES, "SELECT * FROM cv")
 
 # Job name -> reference SQL.
