@@ -49,6 +49,9 @@ HOT_SLICES = 2000
 LAST_ID = 2**63 - 1
 SEPARATOR = 0xFF  # never part of UTF-8
 
+_BASE = 0x5851F42D4C957F2D
+_BYTE_NUMBERS = mix(np.arange(1, 257, dtype=np.uint64))
+
 SLICE_SCHEMA = "slice_id long, doc_ids array<long>, sizes array<int>, body binary"
 REMOVED_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -77,19 +80,17 @@ def _open(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each place, by joining hashes of doubled widths."""
-    whole, width, done = None, 1, 0
-    powers = mix(data.astype(np.uint64) + np.uint64(1))
-    n = len(data) - size + 1
-    while size >> width.bit_length() - 1:
+    whole, width, done, n = None, 1, 0, len(data) - size + 1
+    part, power = _BYTE_NUMBERS[data], _BASE
+    while True:
         if size & width:
-            part = powers[done : done + n]
-            whole = part.copy() if whole is None else mix(whole * np.uint64(0x9E3779B97F4A7C15) + part)
+            whole = part[:n] if whole is None else whole * np.uint64(power) + part[done : done + n]
             done += width
-        if size < 2 * width:
-            break
-        powers = mix(powers[:-width] * np.uint64(0xD6E8FEB86659FD93) + powers[width:])
+        if 2 * width > size:
+            return mix(whole)
+        part = part[:-width] * np.uint64(power) + part[width:]
+        power = power * power % 2**64
         width *= 2
-    return whole
 
 
 def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,16 +106,15 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
         width *= 2
     rest = span - width
     least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-    text = np.searchsorted(ends, np.arange(len(least)), "right") - 1
-    whole = np.arange(len(least)) + length <= ends[text + 1]
     new = np.ones(len(least), bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-    starts = np.flatnonzero(new & whole)
-    stops = np.append(np.flatnonzero(new), len(least))
-    stops = stops[np.searchsorted(stops, starts, "right")]
+    np.not_equal(least[1:], least[:-1], out=new[1:])
+    new[ends[ends < len(least)]] = True
+    starts = np.flatnonzero(new)
+    text = np.searchsorted(ends, starts, "right") - 1
     # The last windows of a text are cut where they would run over its end.
-    stops = np.minimum(stops, ends[text[starts] + 1] - length + 1)
-    return least[starts], text[starts], starts, stops - starts
+    counts = np.minimum(np.append(starts[1:], len(least)), ends[text + 1] - length + 1) - starts
+    whole = counts > 0
+    return least[starts[whole]], text[whole], starts[whole], counts[whole]
 
 
 def _keys(data: np.ndarray, ends: np.ndarray, length: int, n_buckets: int):
@@ -198,9 +198,9 @@ def _send_segments(length: int, n_buckets: int) -> Callable:
                         {
                             "bucket": int(to[a]),
                             "slice_id": row["slice_id"],
-                            "ids": ids[text[a:b]].tobytes(),
-                            "starts": start[a:b].astype(np.int64).tobytes(),
-                            "counts": count[a:b].astype(np.int32).tobytes(),
+                            "ids": packer.compress(ids[text[a:b]].tobytes()),
+                            "starts": packer.compress(start[a:b].astype(np.int32).tobytes()),
+                            "counts": packer.compress(count[a:b].astype(np.int32).tobytes()),
                             "body": packer.compress(body.tobytes()),
                         }
                     )
@@ -221,7 +221,7 @@ def sort_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     for k in range(min(width, len(text))):
         rank[: len(text) - k] |= text[k:].astype(np.int64) << (8 * (width - 1 - k))
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         sorted_rank = rank[order]
         codes = np.cumsum(np.concatenate([[0], sorted_rank[1:] != sorted_rank[:-1]]))
         if width >= length or codes[-1] == len(text) - 1:
@@ -255,10 +255,11 @@ def common_prefix_marks(text: np.ndarray, order: np.ndarray, length: int) -> np.
         sizes = highs - lows
         rows = np.repeat(lows, sizes) + _within(sizes)
         keys = np.repeat(np.arange(len(lows)) << 8, sizes) | before[rows]
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        lows = step[rows[first]]
-        highs = lows + counts
-        # The interval of a first character ends where all do that are marked by it alone.
+        by_key = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[by_key], prepend=-1))
+        # The rows before one character go to neighbouring rows, in their order.
+        lows = np.minimum.reduceat(step[rows[by_key]], first)
+        highs = lows + np.diff(first, append=len(keys))
         new = ~marks[highs]
         marks[highs[new]] = True
         last = highs == n
@@ -286,12 +287,11 @@ def earliest_owner(strings: list[bytes], owners: np.ndarray, length: int) -> tup
 def _match_segments(length: int) -> Callable:
     def match(table: pa.Table) -> pa.Table:
         opener = zstandard.ZstdDecompressor()
-        ids, starts, counts = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind).astype(np.int64)
-            for name, kind in (("ids", np.int64), ("starts", np.int64), ("counts", np.int32))
-        )
-        slice_ids = np.repeat(table["slice_id"].to_numpy(), [len(x) // 8 for x in table["ids"].to_pylist()])
-        body = np.frombuffer(b"".join(map(opener.decompress, table["body"].to_pylist())), np.uint8)
+        opened = {name: [opener.decompress(x) for x in table[name].to_pylist()] for name in ("ids", "starts", "counts", "body")}
+        ids = np.frombuffer(b"".join(opened["ids"]), np.int64)
+        starts, counts = (np.frombuffer(b"".join(opened[n]), np.int32).astype(np.int64) for n in ("starts", "counts"))
+        slice_ids = np.repeat(table["slice_id"].to_numpy(), [len(x) // 8 for x in opened["ids"]])
+        body = np.frombuffer(b"".join(opened["body"]), np.uint8)
         offsets = np.concatenate([[0], np.cumsum(counts + length - 1)]).astype(np.int64)
         coded = pa.Array.from_buffers(
             pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(body)]
