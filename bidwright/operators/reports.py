@@ -89,21 +89,27 @@ def coded_bid_anomalies(keywords: DataFrame, priced_texts: DataFrame) -> DataFra
     return rows.where(F.col("bid").isNotNull() & (F.col("negative") | F.col("above_cap")))
 
 
-def _rows_with_bids(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
-    rows = with_keyword_key(keywords).where(F.col("kw_id").isNotNull() & F.col("ad_group").isNotNull())
-    return rows.join(priced_texts.select("keyword_key", "bid"), "keyword_key", "left")
+def _grouped_rows(keywords: DataFrame) -> DataFrame:
+    return with_keyword_key(keywords).where(F.col("kw_id").isNotNull() & F.col("ad_group").isNotNull())
 
 
 def broad_exact_violations(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
-    """Broad rows whose coded bid still exceeds the lowest coded exact bid of their ad group."""
-    rows = _rows_with_bids(keywords, priced_texts).withColumn("mt", F.lower("match_type"))
-    group_min = rows.where(F.col("mt") == "exact").groupBy("ad_group").agg(F.min("bid").alias("min_exact_bid"))
+    """Broad rows whose coded bid still exceeds the lowest coded exact bid of their ad group.
+
+    Repeated rows go before bids are joined: a text has one bid, and a join
+    that nothing by the same key follows can be split where one text is in
+    many ad groups.
+    """
+    bids = priced_texts.select("keyword_key", "bid")
+    rows = _grouped_rows(keywords).withColumn("mt", F.lower("match_type"))
+    exact = rows.where(F.col("mt") == "exact").select("ad_group", "keyword_key").distinct()
+    group_min = exact.join(bids, "keyword_key").groupBy("ad_group").agg(F.min("bid").alias("min_exact_bid"))
     broad = rows.where(F.col("mt") == "broad").select(
-        "ad_group", F.col("kw_id").alias("keyword_id"), "keyword_key", "bid"
+        "ad_group", F.col("kw_id").alias("keyword_id"), "keyword_key"
     ).distinct()
-    return broad.join(group_min, "ad_group").where(
-        F.col("bid").isNotNull() & F.col("min_exact_bid").isNotNull() & (F.col("bid") > F.col("min_exact_bid"))
-    )
+    return broad.join(bids, "keyword_key").join(group_min, "ad_group").select(
+        "ad_group", "keyword_id", "keyword_key", "bid", "min_exact_bid"
+    ).where(F.col("bid").isNotNull() & F.col("min_exact_bid").isNotNull() & (F.col("bid") > F.col("min_exact_bid")))
 
 
 def _bid_stats() -> list:
@@ -118,8 +124,9 @@ def _bid_stats() -> list:
 
 def ad_group_bid_summary(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
     """Per ad group: keyword ids, how many got a coded bid, and the bids' range and mean."""
-    triples = _rows_with_bids(keywords, priced_texts).select("ad_group", "keyword_key", "kw_id", "bid").distinct()
-    return triples.groupBy("ad_group").agg(*_bid_stats())
+    triples = _grouped_rows(keywords).select("ad_group", "keyword_key", "kw_id").distinct()
+    bids = priced_texts.select("keyword_key", "bid")
+    return triples.join(bids, "keyword_key", "left").groupBy("ad_group").agg(*_bid_stats())
 
 
 def market_bid_summary(priced_ids: DataFrame) -> DataFrame:
@@ -180,23 +187,21 @@ def vehicle_stock_status(inventory_current: DataFrame, inventory_history: DataFr
     )
 
 
-def broad_cap_fixpoint(priced_texts: DataFrame, keywords: DataFrame, cut_lineage=None,
-                       max_rounds: int = 1000) -> DataFrame:
+def broad_cap_fixpoint(priced_texts: DataFrame, keywords: DataFrame, cut_lineage=None) -> DataFrame:
     """Apply the broad-match cap round after round until no bid changes.
 
     Every round reads the previous round's bids, so a broad text never ends
     above an exact sibling even when that sibling was lowered itself.  Each
     round is one distributed job; ``cut_lineage`` (for example
     ``DataFrame.checkpoint``) keeps the plan from growing with the rounds.
+    Bids only fall, and only to other bids, so the rounds come to an end.
     """
     cut = cut_lineage or (lambda df: df.checkpoint())
     current = cut(priced_texts.select("keyword_key", "match_type", F.col("b4").alias("bid")))
-    for _ in range(max_rounds):
+    while True:
         step = coded.broad_match_cap(current, keywords, bid_col="bid", out="next_bid")
         step = cut(step.select("keyword_key", "match_type", "bid", "next_bid"))
         changed = step.where(~F.col("bid").eqNullSafe(F.col("next_bid"))).limit(1).count()
         current = step.select("keyword_key", "match_type", F.col("next_bid").alias("bid"))
         if changed == 0:
             return current.select("keyword_key", "bid")
-    raise RuntimeError(f"broad-match cap did not settle within {max_rounds} rounds")
-

@@ -42,12 +42,14 @@ def write_rollups(inputs: Inputs, folder: str) -> dict[str, str]:
     return paths
 
 
-def load_inputs(spark: SparkSession, source_folder: str, target: str) -> str:
+def load_inputs(spark: SparkSession, source_folder: str, target: str, multi_line: bool = False) -> str:
     """Load the five files of one run from ``source_folder`` into a new version of ``target``.
 
     Fails before writing anything when a file is missing, and never publishes
     a version in which any value failed to parse.  The revenue file may also
     be named ``Make_Model_ARS.csv``; ``Make_Model_ASR.csv`` wins when both exist.
+    ``multi_line`` allows line breaks inside quoted fields; a file is then read
+    by a single task.
     """
     folder = source_folder.rstrip("/")
     files = {}
@@ -61,7 +63,7 @@ def load_inputs(spark: SparkSession, source_folder: str, target: str) -> str:
     version = publish.new_version(target, "load")
     tables = {}
     for name, path in files.items():
-        df = read_input_csv(spark, path, schemas.PRICING_INPUTS[name], validate=False)
+        df = read_input_csv(spark, path, schemas.PRICING_INPUTS[name], multi_line, validate=False)
         tables[name] = f"{version}/{name}"
         df.write.parquet(tables[name])
     loaded = Inputs.from_tables({n: spark.read.parquet(p) for n, p in tables.items()})

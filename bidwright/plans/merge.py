@@ -2,12 +2,14 @@
 
 The table is a base plus a log of applied batches.  A batch is one UTC day of
 arrivals; applying it writes the batch's own current versions once and
-publishes a commit marker named after the batch.  Reading the table takes,
-for every key, the current version over the base and all committed batches:
-the pick is a maximum, so the order in which batches landed does not matter,
-applying a batch twice changes nothing, and a restart simply applies the
-batches that have no marker yet.  ``compact`` folds the log into a new base
-so reads stay one row per key on disk as well.
+publishes a commit marker.  Markers are numbered in the order of commits, so a
+batch for an earlier day, or a day that gained rows after it was applied, is
+simply the next one.  Reading the table takes, for every key, the current
+version over the base and the batches after it: the pick is a maximum, so
+applying rows twice changes nothing.
+
+``compact`` folds the batches into the base.  The base holds one folder for
+each report date, and only dates that the batches touch are written anew.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from bidwright import schemas
 from bidwright.operators.daily import COLUMNS, current_versions
 from bidwright.sources import publish
 
-BASE_SUFFIX = "~base"
+BASE = "base"
 
 
 def arrival_day():
@@ -27,59 +29,71 @@ def arrival_day():
     return F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
 
 
-def applied_batches(spark: SparkSession, table: str) -> set[str]:
-    """Ids of the batches already committed to ``table``."""
-    return {name for name in publish.commit_names(spark, table) if not name.endswith(BASE_SUFFIX)}
+def _next_name(names: list[str], label: str) -> str:
+    """The name of the next commit marker; names sort in the order of commits."""
+    number = int(names[-1].split("-")[0]) + 1 if names else 0
+    return f"{number:012d}-{label}"
 
 
-def _live_paths(spark: SparkSession, table: str) -> list[str]:
-    """The base written by the last compaction, and every batch committed after it.
+def _label(name: str) -> str:
+    return name.split("-", 1)[1]
 
-    Only the markers from the last compaction on are read, so reads do not
-    slow down as the log of applied batches grows.
-    """
+
+def applied_rows(spark: SparkSession, table: str) -> dict[str, int]:
+    """The applied batches, with the number of arrivals that each had when it was last applied."""
+    rows: dict[str, int] = {}
+    for name, payload in publish.commits(spark, table):
+        if _label(name) != BASE:
+            rows[_label(name)] = payload["rows"]
+    return rows
+
+
+def _live(spark: SparkSession, table: str) -> tuple[dict[str, str], list[str], str]:
+    """Folders of the base by report date, those of the batches after it, and the last marker."""
     names = publish.commit_names(spark, table)
-    bases = [n for n in names if n.endswith(BASE_SUFFIX)]
-    paths: list[str] = []
-    for name, payload in publish.commits(spark, table, after=bases[-1] if bases else None):
-        if name.endswith(BASE_SUFFIX):
-            paths = [payload["path"]]
-        elif payload["path"]:
-            paths.append(payload["path"])
-    return paths
+    bases = [n for n in names if _label(n) == BASE]
+    base = publish.read_commit(spark, table, bases[-1]) if bases else {"dates": {}, "last": ""}
+    batches = [n for n in names if _label(n) != BASE and n > base["last"]]
+    return base["dates"], [publish.read_commit(spark, table, n)["path"] for n in batches], (names or [""])[-1]
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed report table: one row per (kw_id, report_date, device), current version."""
-    paths = _live_paths(spark, table)
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schemas.KW_DAILY_REPORT)
-    rows = spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*paths)
-    return current_versions(rows).select(*COLUMNS)
+    return spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*paths)
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed report table: one row per (kw_id, report_date, device), current version."""
+    dates, batches, _ = _live(spark, table)
+    rows = _read(spark, [*dates.values(), *batches])
+    # A base alone has one row per key already.
+    return (current_versions(rows) if batches else rows).select(*COLUMNS)
 
 
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:
-    """Upsert one batch of arrivals; returns False when the batch was applied before."""
-    if batch_id in applied_batches(spark, table):
+    """Upsert one batch of arrivals; returns False when a batch of that name was applied before."""
+    if batch_id in applied_rows(spark, table):
         return False
     attempt = publish.new_version(table, f"batch-{batch_id}")
     current_versions(arrivals.select(*COLUMNS)).write.parquet(attempt)
-    publish.commit(spark, table, batch_id, {"path": attempt})
+    name = _next_name(publish.commit_names(spark, table), batch_id)
+    publish.commit(spark, table, name, {"path": attempt, "rows": arrivals.count()})
     return True
 
 
 def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, compact_after: bool = True) -> int:
-    """Apply every pending arrival day of ``report`` as its own batch, in day order.
+    """Apply every arrival day of ``report`` that is new or has gained rows, in day order.
 
     The pending days are written by one job, partitioned by arrival day, and
-    then committed one marker per day in order; days already committed are
-    skipped, so calling this again after a stop resumes after the last
-    applied batch.  Returns the number of batches applied.
+    then committed one marker per day, so calling this again after a stop
+    resumes after the last applied batch.  Returns the number of batches
+    applied.
     """
-    done = applied_batches(spark, table)
+    done = applied_rows(spark, table)
     staged = report.select(*COLUMNS, arrival_day().alias("arrival_day"))
-    days = [r["arrival_day"] for r in staged.select("arrival_day").distinct().collect()]
-    pending = sorted(d for d in days if d.isoformat() not in done)
+    sizes = {r["arrival_day"]: r["count"] for r in staged.groupBy("arrival_day").count().collect()}
+    pending = sorted(day for day, rows in sizes.items() if done.get(day.isoformat(), -1) < rows)
     if not pending:
         return 0
     attempt = publish.new_version(table, "arrivals")
@@ -93,22 +107,38 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
         .parquet(attempt)
     )
     for day in pending:
-        publish.commit(spark, table, day.isoformat(), {"path": f"{attempt}/arrival_day={day.isoformat()}"})
+        name = _next_name(publish.commit_names(spark, table), day.isoformat())
+        payload = {"path": f"{attempt}/arrival_day={day.isoformat()}", "rows": sizes[day]}
+        publish.commit(spark, table, name, payload)
     if compact_after:
         compact(spark, table)
     return len(pending)
 
 
-def compact(spark: SparkSession, table: str) -> str:
-    """Fold the base and all committed batches into a new base with one row per key."""
-    names = publish.commit_names(spark, table)
-    if not names:
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold all batches into the base, writing only the report dates that they touch."""
+    dates, batches, last = _live(spark, table)
+    if not last:
         raise FileNotFoundError(f"nothing to compact under {table}")
-    last = names[-1]
-    if last.endswith(BASE_SUFFIX):
-        return publish.read_commit(spark, table, last)["path"]
-    base = publish.new_version(table, "base")
-    read_merged(spark, table).write.parquet(base)
-    publish.commit(spark, table, f"{last}{BASE_SUFFIX}", {"path": base})
-    return base
+    if not batches:
+        return
+    arrivals = _read(spark, batches)
+    touched = [r["report_date"].isoformat() for r in arrivals.select("report_date").distinct().collect()]
+    old = [dates[day] for day in touched if day in dates]
+    rows = arrivals.unionByName(_read(spark, old)) if old else arrivals
+    base = publish.new_version(table, BASE)
+    (
+        current_versions(rows)
+        .withColumn("base_date", F.col("report_date").cast("string"))
+        .repartition("base_date", F.pmod(F.xxhash64("kw_id"), F.lit(_files_per_date(spark, len(touched)))))
+        .write.partitionBy("base_date")
+        .parquet(base)
+    )
+    now = dates | {day: f"{base}/base_date={day}" for day in touched}
+    name = _next_name(publish.commit_names(spark, table), BASE)
+    publish.commit(spark, table, name, {"dates": now, "last": last})
+
 
+def _files_per_date(spark: SparkSession, dates: int) -> int:
+    """Files to write for each date, so that all tasks have work when few dates are touched."""
+    return -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, dates))

@@ -43,13 +43,14 @@ def fan_out(keywords: DataFrame, priced_texts: DataFrame) -> DataFrame:
 
 def run_pricing(spark: SparkSession, inputs: Inputs, out_folder: str, rules: str = "coded",
                 policy: BidPolicy = DEFAULT_POLICY, single_file: bool = False,
-                levels: dict | None = None) -> PricingRun:
+                levels: dict | None = None, drop_null: bool = True) -> PricingRun:
     """Price every keyword, keep unpriced ones aside and publish the upload.
 
     The session needs a checkpoint folder (``spark.checkpoint.dir``) for the
     intermediate bids.  ``levels`` are the rollups stored by a load run
     (``load.stored_levels``); without them the run builds and stores its own
-    first, so the pricing plan reads them instead of recomputing them.
+    first, so the pricing plan reads them instead of recomputing them.  With
+    ``drop_null=False`` a run that leaves any id without a bid publishes nothing.
     """
     version = publish.new_version(out_folder, f"run-{rules}")
     if levels is None:
@@ -65,11 +66,12 @@ def run_pricing(spark: SparkSession, inputs: Inputs, out_folder: str, rules: str
         documented.price_ids(inputs, policy, cut=_checkpoint, levels=levels).write.parquet(f"{version}/priced")
         priced = spark.read.parquet(f"{version}/priced")
         bids = priced.select(F.col("kw_id").alias("keyword_id"), "bid")
-        issues = None
+        priced.where(F.col("bid").isNull()).write.parquet(f"{version}/issues")
+        issues = f"{version}/issues"
     else:
         raise ValueError(f"unknown rule set {rules!r}")
     bids.write.parquet(f"{version}/bids")
     upload = write_bid_upload(spark, spark.read.parquet(f"{version}/bids"), f"{out_folder}/upload",
-                              single_file=single_file, drop_null=True)
+                              single_file=single_file, drop_null=drop_null)
     publish.commit(spark, out_folder, version.rsplit("/", 1)[1], {"path": version, "upload": upload})
     return PricingRun(priced=f"{version}/priced", issues=issues, bids=f"{version}/bids", upload=upload)

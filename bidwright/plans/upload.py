@@ -40,7 +40,7 @@ def write_bid_upload(spark: SparkSession, bids: DataFrame, folder: str, single_f
     """Write and publish an upload under ``folder``; returns the published version folder."""
     lines = upload_lines(bids, drop_null, decimals)
     if single_file:
-        lines = lines.coalesce(1)
+        lines = lines.repartition(1)
     version = publish.new_version(folder, "upload")
     lines.write.option("header", True).option("quote", '"').csv(version)
     publish.commit(spark, folder, version.rsplit("/", 1)[1], {"path": version})

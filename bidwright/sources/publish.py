@@ -80,9 +80,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a finished staging area)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

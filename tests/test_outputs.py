@@ -82,6 +82,21 @@ def test_csv_fails_on_any_bad_field(spark, scratch, bad):
         read_input_csv(spark, path, schemas.KW_ATTRIBUTES)
 
 
+def test_csv_tells_empty_text_from_null_and_takes_line_breaks(spark, scratch):
+    # Made up for the test: an empty keyword, a missing one, and one over two lines.
+    lines = 'h\n"c","g","",1,"Exact",5,1.5,1.0\n"c","g",,2,"Exact",5,1.5,1.0\n"c","g","two\nlines",3,"Exact",5,1.5,1.0\n'
+    path = _write(os.path.join(scratch, "kw.csv"), lines)
+    rows = read_input_csv(spark, path, schemas.KW_ATTRIBUTES, multi_line=True).collect()
+    assert {r["kw_id"]: r["keyword"] for r in rows} == {1: "", 2: None, 3: "two\nlines"}
+
+
+def test_csv_refuses_numbers_with_a_type_letter(spark, scratch):
+    # Made up for the test: a number as some languages write it.
+    path = _write(os.path.join(scratch, "bad.csv"), 'h\n"c","g","k",1,"Exact",5,2.5d,1.0\n')
+    with pytest.raises(Exception, match="no number"):
+        read_input_csv(spark, path, schemas.KW_ATTRIBUTES)
+
+
 def _at(day: int, hour: int) -> dt.datetime:
     return dt.datetime(2026, 8, day, hour, tzinfo=dt.timezone.utc)
 
@@ -108,6 +123,25 @@ def test_merge_is_idempotent_and_latest_wins(spark, scratch):
     assert out == {1: 2, 2: 1}
 
 
+def test_merge_reads_rows_that_come_late_for_a_day_or_for_an_earlier_one(spark, scratch):
+    def row(kw_id, report_day, *arrived):
+        return (dt.date(2026, 8, report_day), kw_id, "c", "g", "k", "Exact", "mobile", 10, 1, 1.0, 0, _at(*arrived))
+
+    table = f"{scratch}/merged"
+    rows = [row(1, 1, 5, 1), row(2, 2, 5, 2)]
+    assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table) == 1
+    rows.append(row(3, 2, 5, 9))  # more rows on an applied day
+    assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table) == 1
+    untouched = merge._live(spark, table)[0]["2026-08-01"]
+    rows.append(row(4, 3, 4, 1))  # an earlier day, after a compaction
+    assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table, compact_after=False) == 1
+    assert sorted(r["kw_id"] for r in merge.read_merged(spark, table).collect()) == [1, 2, 3, 4]
+    merge.compact(spark, table)
+    assert sorted(r["kw_id"] for r in merge.read_merged(spark, table).collect()) == [1, 2, 3, 4]
+    assert merge._live(spark, table)[0]["2026-08-01"] == untouched
+    assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table) == 0
+
+
 def test_merge_resumes_after_the_last_batch(spark, scratch):
     day = dt.date(2026, 8, 1)
     rows = [(day, 1, None, "g", "k", "Exact", "mobile", 1, 1, 1.0, n, _at(d, 2)) for d, n in [(2, 0), (3, 1), (4, 3)]]
