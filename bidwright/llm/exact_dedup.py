@@ -203,11 +203,15 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"), "n"
     )
     bare = F.regexp_replace(text_or_empty(), f"{SPACE}+", "")
-    keyed = docs.withColumn("bidwright_digest", F.unhex(F.sha2(bare, 256)))
-    same = keyed["doc_id"].eqNullSafe(ids["kept_id"]) & (keyed["bidwright_digest"] == ids["kept_digest"])
+    # The row travels as one value, so its columns may have any name.
+    keyed = docs.select(
+        F.col("doc_id").alias("row_id"),
+        F.unhex(F.sha2(bare, 256)).alias("row_digest"),
+        F.length(text_or_empty()).alias("row_chars"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+    )
+    same = keyed["row_id"].eqNullSafe(ids["kept_id"]) & (keyed["row_digest"] == ids["kept_digest"])
     rows = keyed.join(ids.hint("shuffle_hash"), same)
-    once = rows.where("n = 1").select(*(docs.columns))
-    # Rows repeated under one doc_id with equal texts: the longest of them stays.
-    longest = F.struct(F.length(text_or_empty()), *(F.col(f"`{c}`") for c in docs.columns))
-    repeated = rows.where("n > 1").groupBy("kept_id", "kept_digest").agg(F.max(longest).alias("row"))
-    return once.unionByName(repeated.select(*(F.col("row").getField(c).alias(c) for c in docs.columns)))
+    # Of rows repeated under one doc_id with equal texts, the longest stays.
+    repeated = rows.where("n > 1").groupBy("kept_id", "kept_digest").agg(F.max_by("row", "row_chars").alias("row"))
+    return rows.where("n = 1").select("row").unionByName(repeated.select("row")).select("row.*")

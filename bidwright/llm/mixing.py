@@ -145,7 +145,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s")),
     ).select("d", "s", (F.col("n_readings") / F.col("n_rows")).cast("int").alias("times"))
     match = docs["doc_id"].eqNullSafe(times["d"]) & docs["source"].eqNullSafe(times["s"])
-    repeated = docs.join(times.hint("shuffle_hash"), match).withColumn(
-        "reading", F.explode(F.sequence(F.lit(1), F.col("times")))
+    reading = F.explode(F.sequence(F.lit(1), times["times"])).alias("bidwright_reading")
+    return docs.join(times.hint("shuffle_hash"), match).select(*(docs[c] for c in docs.columns), reading).drop(
+        "bidwright_reading"
     )
-    return repeated.select(*(docs[c] for c in docs.columns))

@@ -192,9 +192,10 @@ def tokenizer_file(name: str) -> str:
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with its text encoded and decoded again: columns ids and decoded follow its own but text.
 
+    Columns that are already named so are replaced.
     ``tokenizer`` is the path of the tokenizer file, present on every machine.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
     names = [f"c{k}" for k in range(len(others))]
     plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(others, names)), text_or_empty().alias("text"))
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in plain.schema.fields if f.name != "text"]
