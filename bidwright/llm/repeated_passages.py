@@ -57,7 +57,7 @@ REMOVED_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept
 
 
 def _store_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packer, task = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId()
+    packer, task = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
     for k, batch in enumerate(slices(batches, "text")):
         data, offsets = text_buffers(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
@@ -147,7 +147,7 @@ def _send_keys(length: int, n_buckets: int) -> Callable:
                         "bucket": pa.array(bucket[cuts], pa.int64()),
                         "slice_id": pa.array([row["slice_id"]] * len(cuts), pa.int64()),
                         "keys": pa.array([p.tobytes() for p in np.split(short, cuts[1:])][: len(cuts)], pa.binary()),
-                        "several": pa.array([p.tobytes() for p in np.split(several, cuts[1:])][: len(cuts)], pa.binary()),
+                        "several": pa.array([np.packbits(p).tobytes() for p in np.split(several, cuts[1:])][: len(cuts)], pa.binary()),
                     }
                 )
 
@@ -157,7 +157,8 @@ def _send_keys(length: int, n_buckets: int) -> Callable:
 def _match_keys(table: pa.Table) -> pa.Table:
     """For each slice, which of its keys (1) other texts have too, or (2) very many slices have."""
     keys = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
-    several = np.frombuffer(b"".join(table["several"].to_pylist()), bool)
+    flags = [np.frombuffer(f, np.uint8) for f in table["several"].to_pylist()]
+    several = np.concatenate([np.unpackbits(f, count=len(k)).astype(bool) for f, k in zip(flags, keys)])
     _, codes, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     shared = (several | (counts[codes] > 1)).astype(np.uint8) + (counts[codes] > HOT_SLICES)
     parts = np.split(shared, np.cumsum([len(k) for k in keys])[:-1])
@@ -168,7 +169,7 @@ def _match_keys(table: pa.Table) -> pa.Table:
 
 def _send_segments(length: int, n_buckets: int) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
