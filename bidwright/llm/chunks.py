@@ -54,7 +54,7 @@ class Chunks:
     """``codes`` of all chunks in order, the distinct chunks, and the first chunk of each row."""
 
     codes: np.ndarray
-    distinct: list[str]
+    distinct: pa.Array
     rows: np.ndarray
 
 
@@ -67,7 +67,7 @@ def space_chunks(column: pa.Array) -> Chunks:
     """
     data, offsets = text_buffers(column)
     if not len(data):
-        return Chunks(np.zeros(0, np.int64), [], np.zeros(len(column) + 1, np.int64))
+        return Chunks(np.zeros(0, np.int64), pa.array([], pa.large_string()), np.zeros(len(column) + 1, np.int64))
     cut = np.zeros(len(data), bool)
     cut[:-1] = _SPACE[data[:-1]] & _VISIBLE[data[1:]]
     full = offsets[1:] > offsets[:-1]
@@ -76,9 +76,7 @@ def space_chunks(column: pa.Array) -> Chunks:
     starts = np.append(np.flatnonzero(cut), len(data)).astype(np.int64)
     parts = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
     coded = parts.dictionary_encode()
-    return Chunks(
-        coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string()).to_pylist(), np.searchsorted(starts, offsets)
-    )
+    return Chunks(coded.indices.to_numpy(), coded.dictionary.cast(pa.large_string()), np.searchsorted(starts, offsets))
 
 
 def gather(codes: np.ndarray, values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -15,17 +15,20 @@ another; rows without doc_id come first.  An empty table gives empty files.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from bidwright.llm.chunks import gather, slices, space_chunks
 from bidwright.llm.storage import read_documents, text_or_empty
@@ -36,7 +39,6 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK = 128
 PACKED_PERCENT = 90
-KEPT_WORDS = 250_000
 
 SEGMENT_SCHEMA = (
     "shard int, segment int, doc_ids array<long>, doc_sizes array<int>, n_ids long, "
@@ -109,52 +111,62 @@ _KINDS = {
 }
 
 
+#: A word with at most one white-space character before it and ASCII punctuation after it.  The
+#: tokenizer's own pattern splits such a chunk into these three parts.
+_PLAIN = r"^(\n?)( ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+)([!-/:-@\[-`{-~]*)$"
+#: Parts encoded as one text.
+JOINED_PARTS = 5000
+
+
 class ChunkEncoder:
-    """A tokenizer that encodes plain words by its model alone and keeps their ids.
+    """A tokenizer that encodes the distinct parts of plain chunks many at a time.
 
-    A word of Latin letters with one leading space or line break and one full
-    stop or comma at its end is split the same way by the tokenizer's pattern;
-    any other chunk goes through the whole tokenizer.
+    They are joined by spaces with a digit between them.  Neither occurs in a
+    part (its own space is a symbol by then), so the digit's id shows where a
+    part ends.  Any other chunk goes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.symbols = byte_symbols()
-        self.known: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            symbols = word.encode().decode("latin-1").translate(self.symbols)
-            ids = np.array([t.id for t in self.model.tokenize(symbols)], np.uint32).tobytes()
-            if len(self.known) >= KEPT_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-    def _plain(self, chunk: str) -> bytes | None:
-        end = chunk[-1] if chunk[-1] in ".," else ""
-        word = chunk[: len(chunk) - len(end)]
-        start = "\n" if word[:1] == "\n" else ""
-        word = word[len(start) :]
-        letters = word[1:] if word[:1] == " " and not start else word
-        if not letters.isalpha() or len(letters) > 40 or max(letters) > "\u024f":
-            return None
-        return b"".join(self._word(part) for part in (start, word, end) if part)
-
-    def encode(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk as 32-bit numbers."""
-        found = [self._plain(chunk) for chunk in chunks]
-        others = [k for k, ids in enumerate(found) if ids is None]
-        for start in range(0, len(others), 1000):
-            part = others[start : start + 1000]
-            coded = self.tokenizer.encode_batch_fast([chunks[k] for k in part], add_special_tokens=False)
-            for k, encoding in zip(part, coded):
-                found[k] = np.array(encoding.ids, np.uint32).tobytes()
-        return found
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use all cores already
+        self.whole = Tokenizer.from_file(path)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.parts = Tokenizer(self.whole.model)
+        self.parts.pre_tokenizer = CharDelimiterSplit(" ")
+        symbols = byte_symbols() | {ord("\t"): " "}
+        self.symbols = np.array([ord(symbols[b]) for b in range(256)], "<u4")
+        self.mark = self.whole.token_to_id("0")
+
+    def _encode_plain(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, and how many each has."""
+        parts = pc.split_pattern(pc.replace_substring_regex(chunks, _PLAIN, "\\1\t\\2\t\\3"), "\t")
+        coded = parts.flatten().dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
+        groups = np.append(np.arange(0, len(distinct), JOINED_PARTS), len(distinct)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(groups, distinct), "\t0\t").to_pylist()
+        bodies = [np.frombuffer((text + "\t0").encode(), np.uint8) for text in joined]
+        texts = [self.symbols[body].tobytes().decode("utf-32-le") for body in bodies]
+        ids = _joined_ids(self.parts.encode_batch_fast(texts, add_special_tokens=False))
+        marks = ids == self.mark
+        sizes = np.diff(np.flatnonzero(marks), prepend=-1) - 1
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        return gather(codes, ids[~marks], starts), sizes[codes].reshape(-1, 3).sum(axis=1)
+
+    def encode(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, one after another, and where those of each chunk start (and the last end)."""
+        plain = pc.match_substring_regex(chunks, _PLAIN)
+        ids, sizes = self._encode_plain(chunks.filter(plain))
+        others = self.whole.encode_batch_fast(chunks.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([ids, _joined_ids(others)])
+        sizes = np.concatenate([sizes, np.array([len(c) for c in others], np.int64)])
+        # Back from plain chunks first to the order given.
+        place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        return gather(place, ids, starts), np.concatenate([[0], np.cumsum(sizes[place])]).astype(np.int64)
+
+
+def _joined_ids(encodings: list[Encoding]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encodings)])
 
 
 @lru_cache(maxsize=1)
@@ -165,9 +177,8 @@ def _load(path: str) -> ChunkEncoder:
 def _encode_column(encoder: ChunkEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column of texts with an end id after each, and the number of ids of each text."""
     chunks = space_chunks(texts)
-    runs = encoder.encode(chunks.distinct)
-    starts = np.concatenate([[0], np.cumsum([len(r) // 4 for r in runs], dtype=np.int64)]).astype(np.int64)
-    ids = gather(chunks.codes, np.frombuffer(b"".join(runs), np.uint32), starts)
+    values, starts = encoder.encode(chunks.distinct)
+    ids = gather(chunks.codes, values, starts)
     ends = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes])]).astype(np.int64)[chunks.rows]
     return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
 

@@ -204,7 +204,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = load_encoder(tokenizer)
         for batch in slices(batches, "text"):
             chunks = space_chunks(batch.column("text"))
-            distinct = [encoder.encode(chunk) for chunk in chunks.distinct]
+            distinct = [encoder.encode(chunk) for chunk in chunks.distinct.to_pylist()]
             ids, starts = _runs(distinct, pa.int32())
             values = gather(chunks.codes, ids, starts)
             ends = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes])])[chunks.rows]
