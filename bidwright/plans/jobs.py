@@ -481,10 +481,15 @@ def performance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return daily.performance_reconciliation(read_table(spark, folder, "kw_performance"), rolling)
 
 
+def _stored_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The 120-day window, written once since pricing reads it several times."""
+    return workspace.stored(daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY), "window")
+
+
 def keyword_bids_from_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The coded pricing run on a 120-day window rebuilt from the daily report."""
     inputs = read_inputs(spark, folder)
-    rolling = daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY)
+    rolling = _stored_window(spark, folder)
     run = pricing.run_pricing(spark, inputs.with_performance(rolling), workspace.run_folder(spark, "pricing"))
     return spark.read.parquet(run.bids)
 
@@ -492,7 +497,7 @@ def keyword_bids_from_daily(spark: SparkSession, folder: str) -> DataFrame:
 def tier_shift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per text, the coded tier from the delivered file against the tier from the daily-report window."""
     inputs = read_inputs(spark, folder)
-    rolling = daily.rolling_performance(_report(spark, folder), DEFAULT_LAST_DAY)
+    rolling = _stored_window(spark, folder)
     return reports.tier_shift(coded.pricing_facts(inputs), coded.pricing_facts(inputs.with_performance(rolling)))
 
 

@@ -73,7 +73,7 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:
     """Upsert one batch of arrivals; returns False when a batch of that name was applied before."""
-    if batch_id in applied_rows(spark, table):
+    if any(_label(name) == batch_id for name in publish.commit_names(spark, table)):
         return False
     attempt = publish.new_version(table, f"batch-{batch_id}")
     current_versions(arrivals.select(*COLUMNS)).write.parquet(attempt)

@@ -1,114 +1,116 @@
 """Streaming jobs over daily keyword report files as they land.
 
-``start_ingest`` appends landing files to the report table exactly once: the
-file source records which files each micro-batch read and the file sink
-commits each batch's files atomically, both in the checkpoint, so a restart
-neither skips nor rereads a file.  Files are read with the fixed report
-schema; a file whose columns do not fit (wrong types, or a required column
-missing and so read as null) fails the query instead of being read with
-guessed types.
-
-``start_current_versions`` keeps, per (kw_id, report_date, device), the
-current on-time version of every fact in Spark's state store, and appends
-each micro-batch's changed versions to a changelog table.  The current
-version is a maximum, so replaying a batch after a restart only appends rows
-that the read already ignores: reads of the changelog are exact however often
-a batch was written.
+``start_ingest`` appends landing files to the report table exactly once.  Each
+micro-batch is written to a folder of its own, the files that it came from are
+checked against the report schema, and only then a marker makes its rows part
+of the table.  A restarted stream skips a batch that has its marker.
+
+``start_current_versions`` upserts the on-time rows into a table keyed by
+(kw_id, report_date, device).  Nothing is kept in a state store: which version
+of a fact is current is a maximum, so it is settled when the table is read or
+compacted.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidwright import schemas
-from bidwright.functions.columns import cvr, deadline_micros, is_late, market_of
-from bidwright.operators.daily import COLUMNS, KEY, current_versions, version_struct
+from bidwright.functions.columns import cvr, is_late, market_of
+from bidwright.plans import merge
 from bidwright.sources import publish
 
+FILE = "landing_file"
+
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of report rows, oldest file first."""
+    """The landing folder as a stream of report rows, oldest file first, with the file of each row."""
     stream = (
         spark.readStream.schema(schemas.KW_DAILY_REPORT)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
         .parquet(landing)
     )
-    fits = F.lit(True)
-    for c in schemas.DAILY_REPORT_REQUIRED:
-        fits = fits & F.col(c).isNotNull()
-    # Guard the key column so the check is part of every row that is written.
-    guarded = F.when(fits, F.col("kw_id")).otherwise(
-        F.raise_error(F.lit("report file does not fit the report schema: a required column is missing"))
+    return stream.select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def check_landing_file(spark: SparkSession, path: str) -> None:
+    """Raise unless the file has exactly the columns of the report schema, by name and type."""
+    wanted = {f.name: f.dataType for f in schemas.KW_DAILY_REPORT.fields}
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    wrong = sorted(c for c in wanted.keys() | found.keys() if wanted.get(c) != found.get(c))
+    if wrong:
+        raise ValueError(f"{path} does not fit the report schema in {', '.join(wrong)}")
+
+
+def _start(stream: DataFrame, checkpoint: str, available_now: bool,
+           apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Run ``apply`` on each micro-batch with a name that is the same when the batch is repeated."""
+    prefix = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: apply(batch, f"{prefix}-{number:012d}")
     )
-    return stream.withColumn("kw_id", guarded)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                  max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Append every landing file to ``table`` once; restartable from ``checkpoint``."""
-    writer = (
-        read_landing(spark, landing, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table)
+    """Append every landing file to ``table`` once; restartable from ``checkpoint``.
+
+    A file that does not fit the report schema fails the query, and no row of
+    its micro-batch is appended.
+    """
+
+    def append(batch: DataFrame, name: str) -> None:
+        session = batch.sparkSession
+        if name in publish.commit_names(session, table):
+            return
+        version = publish.new_version(table, "rows")
+        batch.write.parquet(version)
+        for row in session.read.parquet(version).select(FILE).distinct().collect():
+            check_landing_file(session, unquote(row[FILE]))  # Spark gives an encoded path
+        publish.commit(session, table, name, {"path": version})
+
+    return _start(read_landing(spark, landing, max_files_per_trigger), checkpoint, available_now, append)
 
 
 def read_report_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested report table; only files committed by the stream are read."""
-    return spark.read.schema(schemas.KW_DAILY_REPORT).parquet(table)
+    """The ingested report table; only batches committed by the stream are read."""
+    paths = [payload["path"] for _, payload in publish.commits(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], schemas.KW_DAILY_REPORT)
+    return spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*paths)
 
 
-def start_current_versions(spark: SparkSession, source: str, changelog: str, checkpoint: str,
+def start_current_versions(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int = 1, available_now: bool = True,
-                           bounded_state: bool = False) -> StreamingQuery:
-    """Keep each fact's current on-time version; append changed versions to ``changelog``.
+                           compact_every: int = 20) -> StreamingQuery:
+    """Upsert each micro-batch's on-time rows into the keyed ``table``.
 
     Rows that arrived at or after midnight UTC of report_date + 4 days are
-    dropped before the state is touched.
-
-    By default a fact's state is kept for good, which is exact for any
-    arrival pattern.  ``bounded_state`` evicts a fact once the stream has
-    seen a report day four days past the fact's own day.  That is exact when
-    files land in arrival order and no row loads before its own report day
-    starts: every later row then arrives after the fact's deadline and would
-    be dropped as late anyway.
+    dropped first.  Every ``compact_every`` batches are folded into the
+    table's base, which rewrites only the report dates that they touch.
     """
-    rows = (
-        spark.readStream.schema(schemas.KW_DAILY_REPORT)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-        .where(~is_late())
-    )
-    keys = list(KEY)
-    if bounded_state:
-        rows = rows.withColumn("deadline", F.timestamp_micros(deadline_micros())).withWatermark(
-            "deadline", "4 days"
-        )
-        keys.append("deadline")
-    latest = rows.groupBy(*keys).agg(F.max(version_struct()).alias("v"))
-    changed = latest.select(*[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(changelog)
-
-    writer = (
-        changed.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def upsert(batch: DataFrame, name: str) -> None:
+        session = batch.sparkSession
+        merge.apply_batch(session, table, name, batch.where(~is_late()))
+        if (int(name.rsplit("-", 1)[1]) + 1) % compact_every == 0:
+            merge.compact(session, table)
+
+    return _start(read_landing(spark, source, max_files_per_trigger), checkpoint, available_now, upsert)
 
 
-def current_on_time(spark: SparkSession, changelog: str) -> DataFrame:
+def current_on_time(spark: SparkSession, table: str) -> DataFrame:
     """The current on-time version of every fact seen so far."""
-    return current_versions(spark.read.schema(schemas.KW_DAILY_REPORT).parquet(changelog))
+    return merge.read_merged(spark, table)
 
 
 def keyword_totals(current: DataFrame) -> DataFrame:
@@ -137,10 +139,10 @@ def ad_group_cvr(current: DataFrame) -> DataFrame:
     return sums.select("ad_group", "conversions", "clicks", cvr("conversions", "clicks").alias("cvr"))
 
 
-def publish_ad_group_rollup(spark: SparkSession, changelog: str, table: str) -> str:
+def publish_ad_group_rollup(spark: SparkSession, facts: str, table: str) -> str:
     """Rebuild the ad-group rollup from the counted facts and publish it as the table's new version."""
     version = publish.new_version(table, "rollup")
-    ad_group_cvr(current_on_time(spark, changelog)).write.parquet(version)
+    ad_group_cvr(current_on_time(spark, facts)).write.parquet(version)
     publish.commit(spark, table, version.rsplit("/", 1)[1], {"path": version})
     return version
 

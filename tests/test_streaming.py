@@ -1,10 +1,12 @@
-"""Streaming ingest and current-version state on small made-up landing files."""
+"""Streaming ingest and upserts on small made-up landing files."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bidwright import schemas
 from bidwright.streaming import report as stream
@@ -30,7 +32,7 @@ DAY_TWO = [_row(1, 4, _at(3, 5)), _row(2, 9, _at(6, 1), device="desktop"), _row(
 def landing(spark, scratch):
     folder = f"{scratch}/landing"
     for i, rows in enumerate((DAY_ONE, DAY_TWO)):
-        spark.createDataFrame(rows, schemas.KW_DAILY_REPORT).coalesce(1).write.parquet(f"{folder}/day{i}")
+        spark.createDataFrame(rows, schemas.KW_DAILY_REPORT).coalesce(1).write.parquet(f"{folder}/day {i}")
     return folder
 
 
@@ -43,20 +45,31 @@ def test_ingest_appends_every_file_once(spark, scratch, landing):
     assert len(rows) == len(DAY_ONE) + len(DAY_TWO)
 
 
-def test_ingest_fails_on_a_file_that_does_not_fit(spark, scratch):
-    # Made up for the test: a landing file without the required report columns.
-    bad = f"{scratch}/bad"
-    spark.createDataFrame([(1, "x")], "kw_id long, campaign string").write.parquet(f"{bad}/day0")
-    q = stream.start_ingest(spark, f"{bad}/*", f"{scratch}/t", f"{scratch}/c")
-    with pytest.raises(Exception):
+# Made up for the test: ways in which a landing file can differ from the report schema.
+UNFIT = {
+    "missing nullable column": lambda df: df.drop("ad_group"),
+    "narrower type": lambda df: df.withColumn("kw_id", F.col("kw_id").cast("int")),
+    "wrong type": lambda df: df.withColumn("cost", F.col("cost").cast("string")),
+    "unknown column": lambda df: df.withColumn("note", F.lit("x")),
+}
+
+
+@pytest.mark.parametrize("change", UNFIT)
+def test_ingest_appends_nothing_of_a_file_that_does_not_fit(spark, scratch, change):
+    table = f"{scratch}/table"
+    rows = spark.createDataFrame(DAY_ONE, schemas.KW_DAILY_REPORT)
+    UNFIT[change](rows).write.parquet(f"{scratch}/bad/day 0")
+    q = stream.start_ingest(spark, f"{scratch}/bad/*", table, f"{scratch}/c")
+    with pytest.raises(StreamingQueryException):
         q.awaitTermination()
+    assert stream.read_report_table(spark, table).count() == 0
 
 
-@pytest.mark.parametrize("bounded", [False, True])
-def test_current_versions_replace_restatements_and_drop_late_rows(spark, scratch, landing, bounded):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_current_versions_replace_restatements_and_drop_late_rows(spark, scratch, landing, compact_every):
     changelog, ckpt = f"{scratch}/versions", f"{scratch}/ckpt"
     for _ in range(2):
-        q = stream.start_current_versions(spark, f"{landing}/*", changelog, ckpt, bounded_state=bounded)
+        q = stream.start_current_versions(spark, f"{landing}/*", changelog, ckpt, compact_every=compact_every)
         q.awaitTermination()
     current = stream.current_on_time(spark, changelog)
     totals = {r["kw_id"]: r["conversions"] for r in stream.keyword_totals(current).collect()}
