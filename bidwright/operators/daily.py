@@ -60,12 +60,17 @@ def rolling_performance(report: DataFrame, last_day: dt.date | str = "2026-11-28
     window = report.where(
         (F.col("report_date") >= F.date_sub(end, days - 1)) & (F.col("report_date") <= end)
     )
+    return performance_of(window)
+
+
+def performance_of(report: DataFrame) -> DataFrame:
+    """All rows of ``report`` in the performance file's layout: current versions, summed per kw_id."""
     # Only the measures are summed, and they are all part of the version
     # order, so the pick needs no other column and the scan reads none.
     # Hashing the rows by kw_id once serves both the per-fact pick and the
     # per-id sums: the fact key contains kw_id, so the second aggregation
     # needs no shuffle of its own.
-    latest = window.repartition("kw_id").groupBy(*KEY).agg(F.max(F.struct(*ORDER)).alias("v"))
+    latest = report.repartition("kw_id").groupBy(*KEY).agg(F.max(F.struct(*ORDER)).alias("v"))
     current = latest.select("kw_id", *[F.col(f"v.{c}").alias(c) for c in ORDER])
     sums = current.groupBy("kw_id").agg(
         F.sum("impressions").alias("impressions"),

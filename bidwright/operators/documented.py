@@ -7,7 +7,7 @@ score and estimates.  Steps compound, and every cap is an upper bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidwright.functions.columns import ad_group_fields, cvr, nulls_last
@@ -42,17 +42,11 @@ def pricing_units(keywords: DataFrame) -> DataFrame:
     ).select("*", *ad_group_fields("ad_group"))
 
 
-def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | None = None) -> DataFrame:
-    """One row per keyword id with every value the documented rules read.
-
-    ``levels`` are stored rollups, as in ``coded.pricing_facts``.
-    """
-    kw, perf = inputs.keywords, inputs.performance
-    units = pricing_units(kw)
-    own = rollups.performance_by_id(perf).select(
+def level_facts(keywords: DataFrame, performance: DataFrame, levels: dict) -> DataFrame:
+    """Each pricing unit with the conversions and CVR of its own, its ad group, vehicle and model."""
+    own = rollups.performance_by_id(performance).select(
         "kw_id", F.col("conversions").alias("own_conv_raw"), F.col("clicks").alias("own_clicks")
     )
-    levels = levels or rollups.level_rollups(kw, perf)
     ag = levels["ad_group"].where(F.col("ad_group").isNotNull()).select(
         "ad_group", F.col("conversions").alias("ag_conv"), F.col("cvr").alias("ag_cvr")
     )
@@ -62,6 +56,32 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
     mod = levels["model"].where(F.col("make").isNotNull() & F.col("model").isNotNull()).select(
         "make", "model", F.col("conversions").alias("mod_conv"), F.col("cvr").alias("mod_cvr")
     )
+    joined = (
+        pricing_units(keywords).join(own, "kw_id", "left")
+        .join(ag, "ad_group", "left")
+        .join(veh, ["make", "model", "year"], "left")
+        .join(mod, ["make", "model"], "left")
+    )
+    return joined.select(
+        "*",
+        F.coalesce("own_conv_raw", F.lit(0)).cast("long").alias("own_conv"),
+        cvr("own_conv_raw", "own_clicks").alias("own_cvr"),
+    ).drop("own_conv_raw", "own_clicks").withColumns(
+        {
+            "ag_conv": F.coalesce("ag_conv", F.lit(0)).cast("long"),
+            "veh_conv": F.coalesce("veh_conv", F.lit(0)).cast("long"),
+            "mod_conv": F.coalesce("mod_conv", F.lit(0)).cast("long"),
+        }
+    )
+
+
+def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | None = None) -> DataFrame:
+    """One row per keyword id with every value the documented rules read.
+
+    ``levels`` are stored rollups, as in ``coded.pricing_facts``.
+    """
+    kw, perf = inputs.keywords, inputs.performance
+    levels = levels or rollups.level_rollups(kw, perf)
     mkt = levels["market"].where(F.col("market").isNotNull()).select(
         "market", F.col("cvr").alias("mkt_cvr")
     )
@@ -70,11 +90,8 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
     revenue = lookups.revenue_by_key(inputs.revenue)
     site, _ = lookups.table_wide_values(kw, perf)
     stock_keys = ["make_key", "model_key", "year"]
-    df = (
-        units.join(own, "kw_id", "left")
-        .join(ag, "ad_group", "left")
-        .join(veh, ["make", "model", "year"], "left")
-        .join(mod, ["make", "model"], "left")
+    return (
+        level_facts(kw, perf, levels)
         .join(mkt, "market", "left")
         .transform(lookups.with_vehicle_keys)
         .join(cur, stock_keys, "left")
@@ -84,24 +101,13 @@ def pricing_facts(inputs, policy: BidPolicy = DEFAULT_POLICY, levels: dict | Non
         .withColumn("site_cvr", site)
         .drop("make_key", "model_key", "revenue_key")
     )
-    return df.select(
-        "*",
-        F.coalesce("own_conv_raw", F.lit(0)).cast("long").alias("own_conv"),
-        cvr("own_conv_raw", "own_clicks").alias("own_cvr"),
-    ).drop("own_conv_raw", "own_clicks").withColumns(
-        {
-            "ag_conv": F.coalesce("ag_conv", F.lit(0)).cast("long"),
-            "veh_conv": F.coalesce("veh_conv", F.lit(0)).cast("long"),
-            "mod_conv": F.coalesce("mod_conv", F.lit(0)).cast("long"),
-        }
-    )
 
 
-def base_bid(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Adds ``tier`` and ``base_bid`` from the id's own row and levels."""
+def tier_expr(policy: BidPolicy = DEFAULT_POLICY) -> Column:
+    """The first level with more conversions than the policy asks for."""
     t = F.lit(policy.min_conversions)
     unparsed = F.col("make").isNull() | F.col("model").isNull() | F.col("year").isNull()
-    tier = (
+    return (
         F.when(unparsed, F.lit(None).cast("string"))
         .when(F.col("own_conv") > t, F.lit("keyword"))
         .when(F.col("ag_conv") > t, F.lit("ad_group"))
@@ -109,14 +115,22 @@ def base_bid(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
         .when(F.col("mod_conv") > t, F.lit("model"))
         .otherwise(F.lit("estimate"))
     )
-    bid = (
-        F.when(F.col("tier") == "keyword", F.col("own_cvr") * F.col("ars"))
-        .when(F.col("tier") == "ad_group", F.col("ag_cvr") * F.col("ars"))
-        .when(F.col("tier") == "vehicle", F.col("veh_cvr") * F.col("ars"))
-        .when(F.col("tier") == "model", F.col("mod_cvr") * F.col("ars"))
-        .when(F.col("tier") == "estimate", F.col("est_first_pos_bid"))
+
+
+def level_rate() -> Column:
+    """The conversion rate of the level that ``tier`` names; an estimate has none."""
+    return (
+        F.when(F.col("tier") == "keyword", F.col("own_cvr"))
+        .when(F.col("tier") == "ad_group", F.col("ag_cvr"))
+        .when(F.col("tier") == "vehicle", F.col("veh_cvr"))
+        .when(F.col("tier") == "model", F.col("mod_cvr"))
     )
-    return df.withColumn("tier", tier).withColumn("base_bid", bid)
+
+
+def base_bid(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Adds ``tier`` and ``base_bid`` from the id's own row and levels."""
+    bid = F.when(F.col("tier") == "estimate", F.col("est_first_pos_bid")).otherwise(level_rate() * F.col("ars"))
+    return df.withColumn("tier", tier_expr(policy)).withColumn("base_bid", bid)
 
 
 def inventory_adjustment(df: DataFrame, policy: BidPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -16,6 +16,12 @@ def bid_issues(priced_texts: DataFrame) -> DataFrame:
     return priced_texts.where(F.col("bid").isNull()).select("keyword_key", "tier", coded.issue_step().alias("step"))
 
 
+def documented_issues(priced_ids: DataFrame) -> DataFrame:
+    """Keyword ids the documented rules cannot price, with the first step that failed."""
+    step = F.concat(coded.issue_step(), F.lit("_documented"))
+    return priced_ids.where(F.col("bid").isNull()).select("kw_id", "tier", step.alias("step"))
+
+
 def tier_counts(priced_texts: DataFrame, priced_ids: DataFrame) -> DataFrame:
     """Units and unpriced units per tier under both rule sets."""
 

@@ -8,11 +8,13 @@ under the session's shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
-from bidwright.operators import checks, coded, daily, dimensions, documented, lookups, reports, rollups
+from bidwright.operators import checks, coded, daily, dimensions, documented, lookups, reports, rollups, spend
 from bidwright.plans import merge, pricing, upload, workspace
 from bidwright.plans.load import write_rollups
 from bidwright.sources.tables import read_inputs, read_table
@@ -20,6 +22,7 @@ from bidwright.sources.tables import read_inputs, read_table
 DEFAULT_TEXT = "used cars for sale"
 DEFAULT_MATCH_TYPE = "broad"
 DEFAULT_LAST_DAY = "2026-11-28"
+DEFAULT_SPLIT_DAY = dt.date(2026, 10, 30)
 
 
 def _kw(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,6 +370,38 @@ def market_bid_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.market_bid_summary(_priced_ids(spark, read_inputs(spark, folder)))
 
 
+def bid_issues_documented(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented pricing run; returns the unpriced ids it set aside while pricing the rest."""
+    run = pricing.run_pricing(spark, read_inputs(spark, folder), workspace.run_folder(spark, "pricing"),
+                              rules="documented")
+    return spark.read.parquet(run.issues)
+
+
+# Spend and return -----------------------------------------------------------
+
+def bid_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword id, the change of its documented bid against the upload published before."""
+    previous = spark.read.schema(schemas.BID_UPLOAD).parquet(f"{folder.rstrip('/')}/bid_upload_previous.parquet")
+    bids = _priced_ids(spark, read_inputs(spark, folder)).select(F.col("kw_id").alias("keyword_id"), "bid")
+    return spend.bid_changes(bids, previous)
+
+
+def budget_impact_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, what the last 120 days' clicks cost and the most they would cost at documented bids."""
+    inputs = read_inputs(spark, folder)
+    return spend.budget_impact(_priced_ids(spark, inputs), inputs.performance)
+
+
+def return_on_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per make and model, ad spend against the revenue of the cars sold through the ads."""
+    return spend.return_on_ad_spend(*_kp(spark, folder), read_table(spark, folder, "make_model_asr"))
+
+
+def pricing_level_backtest(spark: SparkSession, folder: str, split_day: dt.date = DEFAULT_SPLIT_DAY) -> DataFrame:
+    """Per tier, conversions since a day against those that the rates known on that day promised."""
+    return spend.pricing_level_backtest(_kw(spark, folder), _report(spark, folder), split_day)
+
+
 # Both rule sets -------------------------------------------------------------
 
 def tier_counts(spark: SparkSession, folder: str) -> DataFrame:

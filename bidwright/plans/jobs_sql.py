@@ -353,6 +353,37 @@ SELECT market, tier, count(*) AS ids, count(bid) AS priced, min(bid) AS min_bid,
        avg(bid) AS avg_bid
 FROM dpriced GROUP BY market, tier
 """)
+BID_ISSUES_DOCUMENTED_SQL = _with(DOCUMENTED_CTES, """
+SELECT kw_id, tier,
+       CASE WHEN base_bid IS NULL THEN 'base_bid_documented' WHEN b1 IS NULL THEN 'inventory_adjustment_documented'
+            WHEN b2 IS NULL THEN 'market_adjustment_documented' ELSE 'quality_score_cap_documented' END AS step
+FROM dpriced WHERE bid IS NULL
+""")
+BID_CHANGE_REPORT_SQL = _with(DOCUMENTED_CTES, """
+, prev AS (SELECT keyword_id, min(bid) AS bid FROM bid_upload_previous GROUP BY keyword_id)
+SELECT coalesce(d.kw_id, p.keyword_id) AS keyword_id, p.bid AS previous_bid, d.bid AS new_bid,
+       d.bid - p.bid AS change, (d.bid - p.bid) / NULLIF(p.bid, 0) AS change_share
+FROM dpriced d FULL OUTER JOIN prev p ON d.kw_id = p.keyword_id
+""")
+_SPENT = """
+, spent AS (SELECT u.kw_id, coalesce(sum(p.clicks), 0) AS clicks, coalesce(sum(p.cost), 0.0) AS cost,
+                   coalesce(sum(p.conversion), 0) AS conversions
+            FROM units u LEFT JOIN kw_performance p ON u.kw_id = p.kw_id GROUP BY u.kw_id)
+"""
+BUDGET_IMPACT_REPORT_SQL = _with(DOCUMENTED_CTES + _SPENT, """
+SELECT market, count(bid) AS priced_ids,
+       CAST(coalesce(sum(clicks) FILTER (WHERE bid IS NOT NULL), 0) AS BIGINT) AS clicks,
+       coalesce(sum(cost) FILTER (WHERE bid IS NOT NULL), 0.0) AS cost,
+       coalesce(sum(clicks * bid), 0.0) AS max_cost, count(*) - count(bid) AS unpriced_ids,
+       coalesce(sum(cost) FILTER (WHERE bid IS NULL), 0.0) AS unpriced_cost
+FROM dpriced JOIN spent USING (kw_id) GROUP BY market
+""")
+RETURN_ON_AD_SPEND_SQL = _with(DOCUMENTED_CTES + _SPENT, """
+SELECT make, model, cost, conversions, conversions * asr AS revenue, conversions * asr / NULLIF(cost, 0) AS return_ratio
+FROM (SELECT make, model, sum(cost) AS cost, CAST(sum(conversions) AS BIGINT) AS conversions
+      FROM units JOIN spent USING (kw_id) GROUP BY make, model)
+LEFT JOIN rev ON lower(make || ' ' || model) = rk
+""")
 VEHICLE_STOCK_STATUS_SQL = _with(BASE_CTES, """
 SELECT coalesce(c.make_key, h.make_key) AS make_key, coalesce(c.model_key, h.model_key) AS model_key,
        coalesce(c.year, h.year) AS year, c.cur, h.hist,
@@ -478,6 +509,24 @@ FULL OUTER JOIN ({_with(_DAILY_PERFORMANCE_CTES.strip() + "," + CODED_CTES.repla
                         "SELECT keyword_key, tier FROM c0")}) b
   ON a.keyword_key = b.keyword_key
 """
+_SPLIT = "TIMESTAMPTZ '2026-10-30 00:00:00+00'"
+_PAST_CTES = REPORT_CTES.split("ontime AS")[0].replace("cv AS", "past AS").replace(
+    "FROM kw_daily_report)", f"FROM kw_daily_report WHERE epoch_us(loaded_at) < epoch_us({_SPLIT}))"
+)
+PRICING_LEVEL_BACKTEST_SQL = _with(REPORT_CTES + "," + _PAST_CTES + """
+perf_past AS (SELECT kw_id, CAST(impressions AS VARCHAR) AS impression, clicks, cost, conversions AS conversion
+              FROM past WHERE report_date < DATE '2026-10-30'),
+later AS (SELECT kw_id, sum(clicks) AS clicks, sum(conversions) AS conversions FROM cv
+          WHERE report_date >= DATE '2026-10-30' GROUP BY kw_id),
+""" + DOCUMENTED_CTES.replace("kw_performance", "perf_past"), """
+SELECT tier, count(*) AS ids, CAST(sum(clk) AS BIGINT) AS clicks, CAST(sum(conv) AS BIGINT) AS conversions,
+       sum(rate * clk) AS expected, sum(abs(rate * clk - conv)) AS abs_error
+FROM (SELECT tier, coalesce(l.clicks, 0) AS clk, coalesce(l.conversions, 0) AS conv,
+             CASE tier WHEN 'keyword' THEN own_cvr WHEN 'ad_group' THEN ag_cvr WHEN 'vehicle' THEN veh_cvr
+                       WHEN 'model' THEN mod_cvr END AS rate
+      FROM d1 LEFT JOIN later l ON d1.kw_id = l.kw_id)
+GROUP BY tier
+""")
 DAILY_REPORT_MERGE_SQL = _with(REPORT_CTES, "SELECT * FROM cv")
 
 # Job name -> reference SQL.

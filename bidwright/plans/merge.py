@@ -85,6 +85,9 @@ def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFr
 def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, compact_after: bool = True) -> int:
     """Apply every arrival day of ``report`` that is new or has gained rows, in day order.
 
+    ``report`` is the whole arrival log so far.  A delivery that holds only
+    part of a day's arrivals goes through ``apply_batch`` under a name of its own.
+
     The pending days are written by one job, partitioned by arrival day, and
     then committed one marker per day, so calling this again after a stop
     resumes after the last applied batch.  Returns the number of batches

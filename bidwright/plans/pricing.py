@@ -66,7 +66,7 @@ def run_pricing(spark: SparkSession, inputs: Inputs, out_folder: str, rules: str
         documented.price_ids(inputs, policy, cut=_checkpoint, levels=levels).write.parquet(f"{version}/priced")
         priced = spark.read.parquet(f"{version}/priced")
         bids = priced.select(F.col("kw_id").alias("keyword_id"), "bid")
-        priced.where(F.col("bid").isNull()).write.parquet(f"{version}/issues")
+        reports.documented_issues(priced).write.parquet(f"{version}/issues")
         issues = f"{version}/issues"
     else:
         raise ValueError(f"unknown rule set {rules!r}")

@@ -77,6 +77,9 @@ KW_DAILY_REPORT = _schema(
     ("loaded_at", TimestampType()),
 )
 
+# The lines of a published bid upload.
+BID_UPLOAD = _schema(("keyword_id", LongType()), ("bid", DoubleType()))
+
 # The five inputs of one pricing run, by table name.
 PRICING_INPUTS: dict[str, StructType] = {
     "inventory_current_onsite": INVENTORY_CURRENT,

@@ -14,6 +14,7 @@ TABLES = (
     "inventory_current_onsite",
     "inventory_historical",
     "make_model_asr",
+    "bid_upload_previous",
 )
 
 
