@@ -27,8 +27,11 @@ MOST_REPEATED_PERCENT = 30
 
 #: Documents a group needs for thresholds of its own.
 LEAST_GROUP = 200
-#: A measure is far out when it is this many times the spread (90 % quantile less median) above the median.
+#: A measure is far out when it is this many times the spread above the median.
 SPREADS = 6.0
+#: The spread is the width of the narrowest range that holds half of a group, sought between quantiles this many to
+#: the whole.  Up to half of a group may be junk without widening it.
+RANKS = 40
 #: The least spread of each measure that counts, so that groups without any variation reject nothing by chance.
 RATIOS = {"mean_word": 1.0, "symbol_share": 0.02, "dup_line_share": 0.05, "repeat_share": 0.04}
 
@@ -117,9 +120,11 @@ def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
     def limit(ratio: str) -> Column:
-        middle = F.kll_sketch_get_quantile_double(ratio, F.lit(0.5))
-        spread = F.kll_sketch_get_quantile_double(ratio, F.lit(0.9)) - middle
-        return middle + SPREADS * F.greatest(spread, F.lit(RATIOS[ratio]))
+        half = RANKS // 2
+        ranks = F.array(*(F.lit(k / RANKS) for k in range(RANKS + 1)))
+        quantiles = F.kll_sketch_get_quantile_double(ratio, ranks)
+        widths = F.zip_with(F.slice(quantiles, 1, half + 1), F.slice(quantiles, half + 1, half + 1), lambda a, b: b - a)
+        return quantiles[half] + SPREADS * F.greatest(F.array_min(widths), F.lit(RATIOS[ratio]))
 
     return merged.where(F.col("n") >= (LEAST_GROUP if keys else 1)).select(
         *(F.col(k).alias(f"{name}_{k}") for k in keys), F.struct(*(limit(r).alias(r) for r in RATIOS)).alias(name)
