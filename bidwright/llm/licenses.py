@@ -1,6 +1,7 @@
 """Licence notices in texts, found by a paragraph classifier and confirmed by templates.
 
-A paragraph is a line.  Its features are its words and pairs of words.  A
+A paragraph is a line.  Its features are its words and pairs of words.  Version
+numbers are left out, so that a notice is found whatever version it names.  A
 logistic regression with one class per licence family and one for everything
 else is trained here, on variations of the notices below and on a bounded
 sample of paragraphs of the collection.  A temperature fitted on variations
@@ -33,9 +34,10 @@ SAMPLE_TEXTS = 400
 SAMPLE_PARAGRAPHS = 3000
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.6
-VARIATIONS = 60
+#: Variations of each notice to train on.
+VARIATIONS = 12
 
-#: Usual notices of each licence family.
+#: Usual notices of each licence family, for any version.
 NOTICES = {
     "MIT": (
         "Released under the MIT License",
@@ -51,6 +53,7 @@ NOTICES = {
     "GPL": (
         "This work is licensed under the GNU General Public License version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU General Public License",
         "SPDX License Identifier GPL 3.0",
         "Released under the GPL version 2 or later",
     ),
@@ -75,21 +78,46 @@ NOTICES = {
     "CC-BY": (
         "Licensed under CC BY 4.0",
         "licensed under a Creative Commons Attribution 4.0 International License",
+        "SPDX License Identifier CC BY 4.0",
     ),
     "CC-BY-SA": (
         "Licensed under CC BY SA 4.0",
         "licensed under a Creative Commons Attribution ShareAlike 4.0 International License",
+        "SPDX License Identifier CC BY SA 4.0",
     ),
     "CC-BY-NC": (
         "Licensed under CC BY NC 4.0",
         "licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+        "SPDX License Identifier CC BY NC 4.0",
     ),
     "CC0": (
         "dedicated to the public domain under CC0 1.0",
         "Released under the Creative Commons Zero public domain dedication",
+        "Released under CC0 1.0",
+        "Licensed under CC0 1.0",
+        "SPDX License Identifier CC0 1.0",
     ),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "SPDX License Identifier Unlicense",
+    ),
+}
+#: Names that follow "licensed under the" and the like.
+NAMES = {
+    "MIT": ("MIT License",),
+    "Apache": ("Apache License",),
+    "GPL": ("GPL", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public License"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3", "GNU LGPL", "GNU Lesser General Public License"),
+    "AGPL": ("AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public License"),
+    "BSD": ("BSD License", "BSD 3 Clause License", "3 Clause BSD License"),
+    "MPL": ("MPL", "Mozilla Public License"),
+    "CC-BY": ("Creative Commons Attribution License",),
+    "CC-BY-SA": ("Creative Commons Attribution ShareAlike License",),
+    "CC-BY-NC": ("Creative Commons Attribution NonCommercial License",),
+    "Unlicense": ("Unlicense",),
 }
+for _family, _names in NAMES.items():
+    NOTICES[_family] += tuple(f"{verb} under the {name}" for name in _names for verb in ("Licensed", "Released", "Distributed"))
 FAMILIES = [*NOTICES, "none"]
 
 #: Letters and digits are kept, any other ASCII character parts words.
@@ -112,9 +140,15 @@ class Features:
     grams: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
+#: Hashes of the words that version numbers fall into, as 2 and 0, or v3.
+_VERSIONS = np.sort(word_hashes(*text_buffers(pa.array([" ".join(f"{k} v{k}" for k in range(100))])))[0])
+
+
 def features(data: np.ndarray, starts: np.ndarray) -> Features:
-    """Words, pairs and triples of the paragraphs of ``data`` that begin at ``starts`` (the last entry is its end)."""
+    """Words but version numbers, pairs and triples of the paragraphs of ``data`` that begin at ``starts`` (the last entry is its end)."""
     hashes, firsts = word_hashes(_WORD_BYTES[data], starts)
+    kept = _VERSIONS[np.minimum(np.searchsorted(_VERSIONS, hashes), len(_VERSIONS) - 1)] != hashes
+    hashes, firsts = hashes[kept], np.concatenate([[0], np.cumsum(kept)])[firsts]
     paragraph = np.repeat(np.arange(len(starts) - 1), np.diff(firsts))
     grams = {1: (hashes, paragraph)}
     joined = hashes
@@ -195,15 +229,15 @@ def train(paragraphs: list[str], seed: int = 5) -> LicenceModel:
     filler = [w for p in plain[:200] for w in p.split()[:20]] or ["text"]
     lines, labels = list(plain), [len(FAMILIES) - 1] * len(plain)
     for k, family in enumerate(NOTICES):
-        for _ in range(VARIATIONS):
-            words = [w for w in draw.choice(NOTICES[family]).split() if draw.random() > 0.03]
+        for notice in NOTICES[family] * VARIATIONS:
+            words = [w for w in notice.split() if draw.random() > 0.03]
             before, after = (draw.choices(filler, k=draw.choice((0, 0, 3, 12))) for _ in range(2))
             lines.append(" ".join([*before, *words, *after]))
             labels.append(k)
     # Words of notices out of their order are no notice.
     loose = [w for family in NOTICES.values() for notice in family for w in notice.split()]
-    lines += [" ".join(draw.sample(loose, 6) + draw.choices(filler, k=6)) for _ in range(4 * VARIATIONS)]
-    labels += [len(FAMILIES) - 1] * (4 * VARIATIONS)
+    lines += [" ".join(draw.sample(loose, 6) + draw.choices(filler, k=6)) for _ in range(20 * VARIATIONS)]
+    labels += [len(FAMILIES) - 1] * (20 * VARIATIONS)
 
     found, target = _of_lines(lines), np.eye(len(FAMILIES))[labels]
     notice_grams = _of_lines([n for family in NOTICES.values() for n in family]).grams
@@ -212,7 +246,7 @@ def train(paragraphs: list[str], seed: int = 5) -> LicenceModel:
     rows, at = model.known(found)
     x = np.zeros((len(lines), len(vocabulary)), np.float32)
     x[rows, at] = 1
-    held = np.arange(len(lines)) % 4 == 3
+    held = np.array([draw.random() < 0.25 for _ in lines])
     weights, bias = _fit(x[~held], target[~held])
     logits = x[held] @ weights + bias
     steps = np.geomspace(0.25, 8, 30)
