@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidwright.llm.chunks import slices
 from bidwright.llm.storage import read_documents, text_or_empty
 
-#: Texts of each language to learn from, about.
+#: Distinct texts of each language to learn from, about.
 SAMPLE_TEXTS = 1500
 #: Cost of a switch, in natural logarithms of likelihood.
 SWITCH_PENALTY = 14.0
@@ -115,14 +115,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
-    """Learn from about ``sample_texts`` of each language among rows with ``text`` and ``lang``.
+    """Learn from about ``sample_texts`` distinct texts of each language among rows with ``text`` and ``lang``.
 
     What reaches the driver is a fixed number of counts for each language.
     """
     known = labelled.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count().withColumnRenamed("lang", "of")
+    sizes = known.groupBy(F.col("lang").alias("of")).agg(F.approx_count_distinct("text", 0.02).alias("count"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < F.lit(sample_texts << 20)
-    sample = known.join(sizes, F.col("lang") == F.col("of")).where(drawn).select("lang", "text")
+    # One row for each language is small; without the hint all texts would be dealt out by language.
+    sample = known.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(drawn).select("lang", "text").distinct()
     counted = sample.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rows = counted.toPandas()
     languages = sorted(rows["lang"].unique())
