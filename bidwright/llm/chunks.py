@@ -25,15 +25,15 @@ _VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE0)]] = True
 _VISIBLE[ord("<")] = False
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of the text column."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of the text column."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_buffers(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
@@ -49,6 +49,20 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, offsets - first
 
 
+def words_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of a text column in order, and the number of words of each text."""
+    data, offsets = text_buffers(column)
+    visible = ~_SPACE[data]
+    first = visible.copy()
+    first[1:] &= ~visible[:-1]
+    opening = offsets[:-1][offsets[1:] > offsets[:-1]]
+    first[opening] = visible[opening]
+    starts = np.append(np.flatnonzero(first[visible]), np.count_nonzero(visible)).astype(np.int64)
+    body = pa.py_buffer(data[visible])
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), body])
+    return words, np.diff(np.searchsorted(np.flatnonzero(first), offsets))
+
+
 @dataclass(frozen=True)
 class Chunks:
     """``codes`` of all chunks in order, the distinct chunks, and the first chunk of each row."""
