@@ -41,7 +41,7 @@ LENGTH = 20
 #: Words of the windows that are compared first, at least.
 SHORTEST = 5
 #: Bytes of text in a slice, unless a single text is longer.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 #: Keys that meet in a bucket, about.
 BUCKET_KEYS = 2_000_000
 LAST_ID = 2**63 - 1
@@ -111,37 +111,28 @@ class Slice:
         self.owners = np.repeat(np.array([LAST_ID if i is None else i for i in self.doc_ids], np.int64), self.counts)
         self.replies = row.get("replies") or []
 
-    def _window_keys(self, length: int, shortest: int) -> np.ndarray:
-        """A number for the ``length`` words from each place, from those of two halves down to ``shortest`` words."""
-        numbers = np.array([xxhash.xxh3_64_intdigest(word) for word in self.words], np.uint64)[self.codes]
-        part = numbers[: max(0, len(numbers) - shortest + 1)]
-        for k in range(1, shortest):
-            part = part * _BASE + numbers[k : k + len(part)]
-        width = shortest
-        while width < length:
-            part = mix(part[:-width] * _BASE + part[width:])
-            width *= 2
-        return mix(part)
-
     def candidates(self, levels: list[Level]) -> Candidates:
         """The windows of the last level whose halves are repeated, by the replies to all levels before it."""
-        repeated = None
+        numbers = np.array([xxhash.xxh3_64_intdigest(word) for word in self.words], np.uint64)[self.codes]
         left = np.repeat(self.counts, self.counts) - self.places
         in_order = np.lexsort((self.places, self.owners)) if np.any(np.diff(self.owners) < 0) or self._ids_repeat() else None
+        repeated = part = None
         for k, level in enumerate(levels):
-            fits = left >= level.length
-            if repeated is not None:
-                half = level.length // 2
+            fits, half = left >= level.length, level.length // 2
+            if part is None:
+                part = numbers[: max(0, len(numbers) - level.length + 1)]
+                for j in range(1, level.length):
+                    part = part * _BASE + numbers[j : j + len(part)]
+                part = mix(part)
+            else:  # a window's number comes from those of its halves
                 fits[:-half] &= repeated[:-half] & repeated[half:]
+                part = mix(part[:-half] * _BASE + part[half:])
             starts = np.flatnonzero(fits) if in_order is None else in_order[fits[in_order]]
-            keys, first, key_of = np.unique(
-                self._window_keys(level.length, levels[0].length)[starts], return_index=True, return_inverse=True
-            )
-            found = Candidates(starts, keys, key_of, starts[first])
+            keys, key_of, first = _distinct(part[starts])
             if k < len(levels) - 1:
                 repeated = np.zeros(len(fits), bool)
                 repeated[starts] = self.flags(k)[key_of]
-        return found
+        return Candidates(starts, keys, key_of, starts[first])
 
     def _ids_repeat(self) -> bool:
         return len(set(self.doc_ids)) < len(self.doc_ids)
@@ -152,6 +143,15 @@ class Slice:
         return np.concatenate([np.zeros(0, bool), *(_unpack(flags, bool) for _, flags in own)])
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted; which of them each key is; and where each comes first."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]])[: len(keys)])
+    key_of = np.empty(len(keys), np.int64)
+    key_of[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return keys[order[starts]], key_of, np.minimum.reduceat(order, starts) if len(starts) else starts
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for k in range(batch.num_rows):
