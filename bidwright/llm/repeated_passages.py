@@ -42,9 +42,11 @@ from bidwright.llm.storage import read_documents, stored, text_or_empty
 LENGTH = 50
 #: Bytes hashed at each place of a window.
 SEED_BYTES = 20
+#: Bytes of text in a slice, unless a single text is longer.
+SLICE_BYTES = 8_000_000
 #: Buckets for each slice of text.
-BUCKETS_PER_SLICE = 3
-#: Slices that may send segments of one key to a bucket.
+BUCKETS_PER_SLICE = 6
+#: Slices that may send segments of one key to a bucket, by default.
 HOT_SLICES = 2000
 LAST_ID = 2**63 - 1
 SEPARATOR = 0xFF  # never part of UTF-8
@@ -58,7 +60,7 @@ REMOVED_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept
 
 def _store_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer, task = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
-    for k, batch in enumerate(slices(batches, "text")):
+    for k, batch in enumerate(slices(batches, "text", SLICE_BYTES)):
         data, offsets = text_buffers(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [
@@ -154,17 +156,21 @@ def _send_keys(length: int, n_buckets: int) -> Callable:
     return send
 
 
-def _match_keys(table: pa.Table) -> pa.Table:
-    """For each slice, which of its keys (1) other texts have too, or (2) very many slices have."""
-    keys = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
-    flags = [np.frombuffer(f, np.uint8) for f in table["several"].to_pylist()]
-    several = np.concatenate([np.unpackbits(f, count=len(k)).astype(bool) for f, k in zip(flags, keys)])
-    _, codes, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = (several | (counts[codes] > 1)).astype(np.uint8) + (counts[codes] > HOT_SLICES)
-    parts = np.split(shared, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table(
-        {"slice_id": table["slice_id"], "bucket": table["bucket"], "shared": pa.array([p.tobytes() for p in parts], pa.binary())}
-    )
+def _match_keys(hot_slices: int) -> Callable:
+    """For each slice, which of its keys (1) other texts have too, or (2) more than ``hot_slices`` slices have."""
+
+    def match(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
+        flags = [np.frombuffer(f, np.uint8) for f in table["several"].to_pylist()]
+        several = np.concatenate([np.unpackbits(f, count=len(k)).astype(bool) for f, k in zip(flags, keys)])
+        _, codes, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        shared = (several | (counts[codes] > 1)).astype(np.uint8) + (counts[codes] > hot_slices)
+        parts = np.split(shared, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table(
+            {"slice_id": table["slice_id"], "bucket": table["bucket"], "shared": pa.array([p.tobytes() for p in parts], pa.binary())}
+        )
+
+    return match
 
 
 def _send_segments(length: int, n_buckets: int) -> Callable:
@@ -218,19 +224,25 @@ def _within(sizes: np.ndarray) -> np.ndarray:
 
 def sort_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """The places of ``text`` in the order of the ``length`` bytes (at least) that follow."""
-    rank, width = np.zeros(len(text), np.int64), 7
+    start, width = np.zeros(len(text), np.int64), 7
     for k in range(min(width, len(text))):
-        rank[: len(text) - k] |= text[k:].astype(np.int64) << (8 * (width - 1 - k))
+        start[: len(text) - k] |= text[k:].astype(np.int64) << (8 * (width - 1 - k))
+    order = np.argsort(start)
+    rows, keys = np.arange(len(text)), start[order]
+    rank = np.zeros(len(text) + 1, np.int64)  # past the end comes first
     while True:
-        order = np.argsort(rank)
-        sorted_rank = rank[order]
-        codes = np.cumsum(np.concatenate([[0], sorted_rank[1:] != sorted_rank[:-1]]))
-        if width >= length or codes[-1] == len(text) - 1:
+        # Suffixes that are equal so far share the rank of the first of them.
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(new, append=len(keys))
+        rank[order[rows]] = np.repeat(rows[new], sizes) + 1
+        rows = rows[np.repeat(sizes > 1, sizes)]
+        if width >= length or not len(rows):
             return order
-        rank[order] = codes + 1
-        after = np.zeros(len(text), np.int64)
-        after[: max(0, len(text) - width)] = rank[width:]
-        rank = rank * (len(text) + 2) + after
+        # Only those are sorted on, by the rank of what follows the bytes compared.
+        tied = order[rows]
+        keys = rank[tied] * (len(text) + 2) + rank[np.minimum(tied + width, len(text))]
+        by_key = np.argsort(keys)
+        order[rows], keys = tied[by_key], keys[by_key]
         width *= 2
 
 
@@ -245,22 +257,25 @@ def common_prefix_marks(text: np.ndarray, order: np.ndarray, length: int) -> np.
     """
     n = len(order)
     before = text[order - 1]  # the text is taken as a circle
-    step = np.empty(n, np.int64)  # from each row to that of the suffix one longer
-    step[np.argsort(before, kind="stable")] = np.arange(n)
+    step = np.empty(n, np.int32)  # from each row to that of the suffix one longer
+    step[np.argsort(before, kind="stable")] = np.arange(n, dtype=np.int32)
     marks = np.zeros(n + 1, bool)
     marks[[0, n]] = True
-    lows, highs = np.array([0]), np.array([n])
+    lows, highs = np.array([0], np.int32), np.array([n], np.int32)
     for _ in range(length):
         if not len(lows):
             break
         sizes = highs - lows
-        rows = np.repeat(lows, sizes) + _within(sizes)
-        keys = np.repeat(np.arange(len(lows)) << 8, sizes) | before[rows]
-        by_key = np.argsort(keys)
-        first = np.flatnonzero(np.diff(keys[by_key], prepend=-1))
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        rows = np.repeat(lows - starts, sizes) + np.arange(starts[-1] + sizes[-1], dtype=np.int32)
+        # Rows stand in the order of intervals, and a stable sort keeps that order for each character.
+        letters = before[rows]
+        by_letter = np.argsort(letters, kind="stable")
+        letters, interval = letters[by_letter], np.repeat(starts, sizes)[by_letter]
+        first = np.flatnonzero(np.append(True, (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])))
         # The rows before one character go to neighbouring rows, in their order.
-        lows = np.minimum.reduceat(step[rows[by_key]], first)
-        highs = lows + np.diff(first, append=len(keys))
+        lows = step[rows[by_letter[first]]]
+        highs = lows + np.diff(first, append=len(rows)).astype(np.int32)
         new = ~marks[highs]
         marks[highs[new]] = True
         last = highs == n
@@ -306,10 +321,9 @@ def _match_segments(length: int) -> Callable:
         slice_of = np.repeat(slice_ids, counts)[covered]
         order = np.lexsort((windows, slice_of))
         windows, slice_of = windows[order], slice_of[order]
-        new = np.ones(len(windows), bool)
-        new[1:] = (windows[1:] != windows[:-1] + 1) | (slice_of[1:] != slice_of[:-1])
-        begin = np.flatnonzero(new)
-        end = np.append(begin[1:], len(windows)) - 1
+        new = np.append(True, (windows[1:] != windows[:-1] + 1) | (slice_of[1:] != slice_of[:-1]))
+        begin = np.flatnonzero(new[: len(windows)])  # none, if nothing is to go
+        end = np.append(begin[1:], len(windows))[: len(begin)] - 1
         runs = np.stack([windows[begin], windows[end] + length], axis=1).astype(np.int64)
         cuts = np.flatnonzero(np.diff(slice_of[begin], prepend=-1)) if len(begin) else begin
         return pa.table(
@@ -346,13 +360,17 @@ REMOVED_ARROW = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and the remaining bytes (kept) of every row of ``docs``."""
+def remove_repeats(docs: DataFrame, length: int = LENGTH, hot_slices: int = HOT_SLICES) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans and the remaining bytes (kept) of every row of ``docs``.
+
+    Segments of a key that more than ``hot_slices`` slices have are split into
+    windows; this changes where they meet, not the result.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     parts = stored(texts.mapInArrow(_store_slices, SLICE_SCHEMA), "text-slices")
     n_buckets = BUCKETS_PER_SLICE * parts.count() + 1
     sent = parts.mapInArrow(_send_keys(length, n_buckets), "bucket long, slice_id long, keys binary, several binary")
-    matched = sent.groupBy("bucket").applyInArrow(_match_keys, "slice_id long, bucket long, shared binary")
+    matched = sent.groupBy("bucket").applyInArrow(_match_keys(hot_slices), "slice_id long, bucket long, shared binary")
     replies = matched.groupBy("slice_id").agg(F.collect_list(F.struct("bucket", "shared")).alias("replies"))
     asked = parts.join(replies, "slice_id")
     schema = "bucket long, slice_id long, ids binary, starts binary, counts binary, body binary"
