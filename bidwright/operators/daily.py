@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidwright import schemas
@@ -39,6 +39,48 @@ def current_versions(report: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
     return latest.select(*extra_keys, *[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
 
 
+def ad_group_changes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What each batch of ``arrivals`` adds to the sums of an ad group, and takes from them.
+
+    ``known`` holds the current versions before the batches, one row a fact;
+    ``arrivals`` one row a fact and ``batch``, which names sort in the order of
+    their application.  When a batch replaces a fact's version, the old numbers
+    leave their ad group and the new ones enter theirs, maybe another one.
+    """
+    rows = known.select(F.lit("").alias("batch"), *COLUMNS).unionByName(arrivals.select("batch", *COLUMNS))
+    history = Window.partitionBy(*KEY).orderBy("batch")
+    now = F.max(version_struct()).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    versions = rows.select("batch", *KEY, now.alias("now"))
+    changed = versions.withColumn("old", F.lag("now").over(history)).where(
+        (F.col("batch") != "") & ~F.col("now").eqNullSafe(F.col("old"))
+    )
+    measures = ("clicks", "conversions")
+
+    def signed(version: str, sign: int) -> Column:
+        sums = [(F.coalesce(f"{version}.{m}", F.lit(0)) * sign).cast("long").alias(m) for m in measures]
+        return F.struct(F.col(f"{version}.ad_group").alias("ad_group"), F.lit(sign).alias("facts"), *sums)
+
+    both = F.when(F.col("old").isNull(), F.array(signed("now", 1))).otherwise(F.array(signed("now", 1), signed("old", -1)))
+    sums = changed.select("batch", F.inline(both)).groupBy("batch", "ad_group").agg(
+        *[F.sum(c).alias(c) for c in ("facts", *measures)]
+    )
+    return sums.where("facts <> 0 or clicks <> 0 or conversions <> 0")
+
+
+def device_bid_adjustments(report: DataFrame) -> DataFrame:
+    """Per campaign and device, by which share its conversion rate is above or below the campaign's."""
+    sums = current_versions(report).groupBy("campaign", "device").agg(
+        F.sum("clicks").cast("long").alias("clicks"), F.sum("conversions").cast("long").alias("conversions")
+    )
+    # A campaign has few devices, so the window holds a handful of rows.
+    campaign = Window.partitionBy("campaign")
+    rate = cvr(F.sum("conversions").over(campaign), F.sum("clicks").over(campaign))
+    own = cvr("conversions", "clicks")
+    return sums.select(
+        "campaign", "device", "clicks", "conversions", own.alias("cvr"), (F.try_divide(own, rate) - 1).alias("adjustment")
+    )
+
+
 def late_rows(report: DataFrame, days: int = 4) -> DataFrame:
     """Rows that arrived at or after midnight UTC of report_date + ``days``."""
     return report.where(is_late(days=days))

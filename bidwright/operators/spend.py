@@ -54,6 +54,25 @@ def budget_impact(priced_ids: DataFrame, performance: DataFrame) -> DataFrame:
     )
 
 
+def limit_to_budget(priced_ids: DataFrame, performance: DataFrame, budgets: DataFrame | None = None) -> DataFrame:
+    """Bids lowered by one factor per market, so that its past clicks can't cost more than its budget at them.
+
+    ``budgets`` has market and budget; a market without one may spend what its
+    clicks cost so far.  One factor for all bids of a market keeps their order,
+    so no broad bid rises above an exact one of its ad group.
+    """
+    limits = budget_impact(priced_ids, performance).select("market", "cost", "max_cost")
+    if budgets is not None:
+        given = budgets.select(F.col("market").alias("of"), "budget")
+        limits = limits.join(given, F.col("market").eqNullSafe(F.col("of")), "left")
+        limits = limits.withColumn("cost", F.coalesce("budget", "cost"))
+    factor = F.when(F.col("max_cost") > F.col("cost"), F.col("cost") / F.col("max_cost")).otherwise(1.0)
+    factors = limits.select(F.col("market").alias("of"), factor.alias("factor"))
+    return priced_ids.join(factors, F.col("market").eqNullSafe(F.col("of")), "left").select(
+        F.col("kw_id").alias("keyword_id"), "market", "factor", (F.col("bid") * F.col("factor")).alias("bid")
+    )
+
+
 def return_on_ad_spend(keywords: DataFrame, performance: DataFrame, revenue: DataFrame) -> DataFrame:
     """Per make and model, ad spend against the revenue of the cars sold through the ads."""
     units = documented.pricing_units(keywords).select("kw_id", "make", "model")

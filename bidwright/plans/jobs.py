@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
-from bidwright.operators import checks, coded, daily, dimensions, documented, lookups, reports, rollups, spend
-from bidwright.plans import merge, pricing, upload, workspace
+from bidwright.operators import checks, coded, daily, dimensions, documented, forecast, lookups, markets, reports
+from bidwright.operators import rollups, smoothing, spend, typos
+from bidwright.plans import merge, pricing, rollup_refresh, upload, workspace
 from bidwright.plans.load import write_rollups
 from bidwright.sources.tables import read_inputs, read_table
 
@@ -23,6 +24,7 @@ DEFAULT_TEXT = "used cars for sale"
 DEFAULT_MATCH_TYPE = "broad"
 DEFAULT_LAST_DAY = "2026-11-28"
 DEFAULT_SPLIT_DAY = dt.date(2026, 10, 30)
+DEFAULT_CUT_OFF = dt.date(2026, 11, 30)
 
 
 def _kw(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,6 +394,15 @@ def budget_impact_report(spark: SparkSession, folder: str) -> DataFrame:
     return spend.budget_impact(_priced_ids(spark, inputs), inputs.performance)
 
 
+def budget_limited_bids(spark: SparkSession, folder: str, budgets: DataFrame | None = None) -> DataFrame:
+    """Documented bids, lowered market by market to its budget; writes the upload."""
+    inputs = read_inputs(spark, folder)
+    limited = spend.limit_to_budget(_priced_ids(spark, inputs), inputs.performance, budgets)
+    bids = workspace.stored(limited, "budget-limited-bids")
+    upload.write_bid_upload(spark, bids.select("keyword_id", "bid"), workspace.run_folder(spark, "upload"), drop_null=True)
+    return bids
+
+
 def return_on_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per make and model, ad spend against the revenue of the cars sold through the ads."""
     return spend.return_on_ad_spend(*_kp(spark, folder), read_table(spark, folder, "make_model_asr"))
@@ -402,6 +413,21 @@ def pricing_level_backtest(spark: SparkSession, folder: str, split_day: dt.date
     return spend.pricing_level_backtest(_kw(spark, folder), _report(spark, folder), split_day)
 
 
+def smoothed_cvr(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword id, a conversion rate that leans on its ad group, vehicle and model the less traffic it has."""
+    return smoothing.smoothed_cvr(smoothing.unit_sums(*_kp(spark, folder)), _cut(spark))
+
+
+def market_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, how well it converts once its mix of models is allowed for."""
+    return markets.market_effects(markets.market_model_sums(*_kp(spark, folder)), _cut(spark))
+
+
+def unadvertised_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, vehicles in stock that none of its ad groups advertises."""
+    return markets.unadvertised_stock(_kw(spark, folder), read_table(spark, folder, "inventory_current_onsite"))
+
+
 # Both rule sets -------------------------------------------------------------
 
 def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,6 +505,11 @@ def top_keyword_texts(spark: SparkSession, folder: str) -> DataFrame:
     return checks.top_keyword_texts(*_kp(spark, folder))
 
 
+def keyword_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of keyword texts that differ by one character other than a digit."""
+    return typos.keyword_typos(_kw(spark, folder))
+
+
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of distinct texts per market."""
     return checks.approx_distinct_texts(_kw(spark, folder))
@@ -505,6 +536,21 @@ def conversion_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily.conversion_lag_report(_report(spark, folder))
 
 
+def conversion_forecast(spark: SparkSession, folder: str, cut_off: dt.date = DEFAULT_CUT_OFF) -> DataFrame:
+    """Per report day, the conversions known at a cut-off, what they should grow to, and what they grew to."""
+    return forecast.conversion_forecast(_report(spark, folder), cut_off)
+
+
+def cvr_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, the runs of report days between shifts of its conversion rate."""
+    return markets.cvr_breaks(_report(spark, folder))
+
+
+def device_bid_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and device, by which share to raise or lower bids."""
+    return daily.device_bid_adjustments(_report(spark, folder))
+
+
 def market_cvr_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly conversion rate per market from the daily report, to see whether market adjustments are stable."""
     return daily.market_weekly_cvr(_report(spark, folder))
@@ -542,3 +588,11 @@ def daily_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     merge.merge_daily_arrivals(spark, _report(spark, folder), table)
     return merge.read_merged(spark, table)
 
+
+
+def rollup_delta_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the report's arrival days and updates the rollups by what each day changed."""
+    table, target = workspace.run_folder(spark, "daily-report-merged"), workspace.run_folder(spark, "report-rollups")
+    merge.merge_daily_arrivals(spark, _report(spark, folder), table, compact_after=False)
+    rollup_refresh.refresh_rollups(spark, table, target)
+    return rollup_refresh.read_rollups(spark, target)

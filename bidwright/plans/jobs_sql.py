@@ -530,6 +530,68 @@ GROUP BY tier
 DAILY_REPORT_MERGE_SQL = _with(REPORT_CTES, "SELECT * FROM cv")
 
 # Job name -> reference SQL.
+BUDGET_LIMITED_BIDS_SQL = _with(DOCUMENTED_CTES + _SPENT, """
+, limits AS (
+  SELECT market, CASE WHEN sum(clicks * bid) > sum(cost) FILTER (WHERE bid IS NOT NULL)
+                      THEN sum(cost) FILTER (WHERE bid IS NOT NULL) / sum(clicks * bid) ELSE 1.0 END AS factor
+  FROM (SELECT d.market, d.bid, coalesce(s.clicks, 0) AS clicks, coalesce(s.cost, 0) AS cost
+        FROM dpriced d LEFT JOIN spent s ON d.kw_id = s.kw_id) GROUP BY market)
+SELECT d.kw_id AS keyword_id, d.market, l.factor, d.bid * l.factor AS bid
+FROM dpriced d JOIN limits l ON d.market IS NOT DISTINCT FROM l.market
+""")
+UNADVERTISED_STOCK_SQL = _with(BASE_CTES, """
+SELECT m.market, c.make_key, c.model_key, c.year, c.cur
+FROM (SELECT DISTINCT market FROM kw WHERE market IS NOT NULL) m, cur c
+WHERE c.cur > 0 AND NOT EXISTS (
+  SELECT 1 FROM kw WHERE kw.market = m.market AND lower(kw.make) = c.make_key AND lower(kw.model) = c.model_key
+                     AND kw.year = c.year)
+""")
+DEVICE_BID_ADJUSTMENTS_SQL = _with(REPORT_CTES, f"""
+SELECT campaign, device, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(conversions) AS BIGINT) AS conversions,
+       {_cvr('conversions', 'clicks')} AS cvr,
+       cvr / nullif(sum(sum(conversions)) OVER c / nullif(CAST(sum(sum(clicks)) OVER c AS DOUBLE), 0), 0) - 1 AS adjustment
+FROM cv GROUP BY campaign, device WINDOW c AS (PARTITION BY campaign)
+""")
+ROLLUP_DELTA_REFRESH_SQL = _with(REPORT_CTES, f"""
+SELECT CASE WHEN GROUPING(ad_group) = 0 THEN 'ad_group' WHEN GROUPING(market) = 0 THEN 'market'
+            WHEN GROUPING(year) = 0 THEN 'vehicle' ELSE 'model' END AS rollup_level,
+       ad_group, market, make, model, year,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(conversions) AS BIGINT) AS conversions,
+       {_cvr('conversions', 'clicks')} AS cvr
+FROM (SELECT ad_group, clicks, conversions, {_field(_MARKET)} AS market, {_field(_MAKE)} AS make,
+             {_field(_MODEL)} AS model, {_year()} AS year FROM cv)
+GROUP BY GROUPING SETS ((ad_group), (make, model, year), (make, model), (market))
+""")
+CONVERSION_FORECAST_SQL = """
+WITH days AS (
+  SELECT DISTINCT report_date, date_diff('day', report_date + 1, DATE '2026-11-30') AS age FROM kw_daily_report
+  WHERE report_date + 2 <= DATE '2026-11-30'),
+lags AS (SELECT d.report_date, d.age, k.k FROM days d, LATERAL (SELECT unnest(generate_series(1, d.age)) AS k) k),
+versions AS (
+  SELECT l.report_date, l.age, l.k, r.conversions, row_number() OVER (
+    PARTITION BY l.k, r.kw_id, r.report_date, r.device
+    ORDER BY r.loaded_at DESC, r.conversions DESC, r.cost DESC, r.clicks DESC, r.impressions DESC) AS place
+  FROM lags l JOIN kw_daily_report r ON r.report_date = l.report_date
+   AND epoch_us(r.loaded_at) < epoch_us(CAST(l.report_date + 1 + CAST(l.k AS INTEGER) AS TIMESTAMP))),
+sums AS (SELECT report_date, k, sum(conversions) AS n FROM versions WHERE place = 1 GROUP BY ALL),
+known AS (SELECT l.*, coalesce(s.n, 0) AS n FROM lags l LEFT JOIN sums s USING (report_date, k)),
+growth AS (
+  SELECT a.k, CASE WHEN sum(a.n) = 0 THEN 1.0 ELSE sum(b.n) / CAST(sum(a.n) AS DOUBLE) END AS f
+  FROM known a JOIN known b ON a.report_date = b.report_date AND b.k = a.k + 1 GROUP BY a.k),
+final AS (
+  SELECT report_date, sum(conversions) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY kw_id, report_date, device
+      ORDER BY loaded_at DESC, conversions DESC, cost DESC, clicks DESC, impressions DESC) AS place
+    FROM kw_daily_report) WHERE place = 1 GROUP BY report_date),
+ahead AS (
+  SELECT k.report_date, k.age, k.n,
+         k.n * coalesce((SELECT product(g.f) FROM growth g WHERE g.k >= k.age), 1.0) AS forecast
+  FROM known k WHERE k.k = k.age)
+SELECT a.report_date, CAST(a.age AS INTEGER) AS age, CAST(a.n AS BIGINT) AS known_conversions, a.forecast,
+       CAST(f.n AS BIGINT) AS final_conversions, a.forecast - f.n AS error
+FROM ahead a JOIN final f USING (report_date)
+"""
+
 ORACLES: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
     for name, value in dict(globals()).items()

@@ -14,7 +14,9 @@ each report date, and only dates that the batches touch are written anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
@@ -48,9 +50,12 @@ def applied_rows(spark: SparkSession, table: str) -> dict[str, int]:
     return rows
 
 
-def _live(spark: SparkSession, table: str) -> tuple[dict[str, str], list[str], str]:
-    """Folders of the base by report date, those of the batches after it, and the last marker."""
-    names = publish.commit_names(spark, table)
+def _live(spark: SparkSession, table: str, upto: str | None = None) -> tuple[dict[str, str], list[str], str]:
+    """Folders of the base by report date, those of the batches after it, and the last marker.
+
+    With ``upto``, as they were when that marker was the last one.
+    """
+    names = [n for n in publish.commit_names(spark, table) if upto is None or n <= upto]
     bases = [n for n in names if _label(n) == BASE]
     base = publish.read_commit(spark, table, bases[-1]) if bases else {"dates": {}, "last": ""}
     batches = [n for n in names if _label(n) != BASE and n > base["last"]]
@@ -71,14 +76,29 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
     return (current_versions(rows) if batches else rows).select(*COLUMNS)
 
 
+def batches_after(spark: SparkSession, table: str, marker: str) -> dict[str, str]:
+    """Names and folders of the batches applied after a marker, in order."""
+    names = [n for n in publish.commit_names(spark, table) if n > marker and _label(n) != BASE]
+    return {n: publish.read_commit(spark, table, n)["path"] for n in names}
+
+
+def read_dates(spark: SparkSession, table: str, dates: list[dt.date], upto: str) -> DataFrame:
+    """The current versions of some report dates as they were after the batch ``upto`` (none if it is empty)."""
+    base, batches, _ = _live(spark, table, upto)
+    old = [base[d.isoformat()] for d in dates if d.isoformat() in base]
+    return current_versions(_read(spark, [*old, *batches]).where(F.col("report_date").isin(dates)))
+
+
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:
     """Upsert one batch of arrivals; returns False when a batch of that name was applied before."""
     if any(_label(name) == batch_id for name in publish.commit_names(spark, table)):
         return False
     attempt = publish.new_version(table, f"batch-{batch_id}")
-    current_versions(arrivals.select(*COLUMNS)).write.parquet(attempt)
+    counted = Observation()
+    rows = arrivals.select(*COLUMNS).observe(counted, F.count(F.lit(1)).alias("rows"))
+    current_versions(rows).write.parquet(attempt)
     name = _next_name(publish.commit_names(spark, table), batch_id)
-    publish.commit(spark, table, name, {"path": attempt, "rows": arrivals.count()})
+    publish.commit(spark, table, name, {"path": attempt, "rows": counted.get["rows"]})
     return True
 
 
@@ -109,8 +129,10 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
         .write.partitionBy("arrival_day")
         .parquet(attempt)
     )
+    names = publish.commit_names(spark, table)
     for day in pending:
-        name = _next_name(publish.commit_names(spark, table), day.isoformat())
+        name = _next_name(names, day.isoformat())
+        names = [name]
         payload = {"path": f"{attempt}/arrival_day={day.isoformat()}", "rows": sizes[day]}
         publish.commit(spark, table, name, payload)
     if compact_after:
@@ -130,10 +152,12 @@ def compact(spark: SparkSession, table: str) -> None:
     old = [dates[day] for day in touched if day in dates]
     rows = arrivals.unionByName(_read(spark, old)) if old else arrivals
     base = publish.new_version(table, BASE)
+    # Ranges of (report date, kw_id) hold about as many rows each, so a large
+    # date is spread over several tasks and small ones share a task.  A fact is
+    # never cut, and the version pick needs no shuffle of its own.
     (
-        current_versions(rows)
+        current_versions(rows.repartitionByRange("report_date", "kw_id"))
         .withColumn("base_date", F.col("report_date").cast("string"))
-        .repartition("base_date", F.pmod(F.xxhash64("kw_id"), F.lit(_files_per_date(spark, len(touched)))))
         .write.partitionBy("base_date")
         .parquet(base)
     )
@@ -141,7 +165,3 @@ def compact(spark: SparkSession, table: str) -> None:
     name = _next_name(publish.commit_names(spark, table), BASE)
     publish.commit(spark, table, name, {"dates": now, "last": last})
 
-
-def _files_per_date(spark: SparkSession, dates: int) -> int:
-    """Files to write for each date, so that all tasks have work when few dates are touched."""
-    return -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, dates))

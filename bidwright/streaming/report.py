@@ -24,9 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from bidwright import schemas
 from bidwright.functions.columns import cvr, is_late, market_of
 from bidwright.plans import merge
+from bidwright.plans.rollup_refresh import refresh_rollups
 from bidwright.sources import publish
 
 FILE = "landing_file"
+#: Days without a row after which a keyword id is silent.
+SILENT_DAYS = 14
+#: Days after its own for which a report row is on time.
+ON_TIME_DAYS = 3
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -91,12 +96,14 @@ def read_report_table(spark: SparkSession, table: str) -> DataFrame:
 
 def start_current_versions(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int = 1, available_now: bool = True,
-                           compact_every: int = 20) -> StreamingQuery:
+                           compact_every: int = 20, rollups: str | None = None) -> StreamingQuery:
     """Upsert each micro-batch's on-time rows into the keyed ``table``.
 
     Rows that arrived at or after midnight UTC of report_date + 4 days are
     dropped first.  Every ``compact_every`` batches are folded into the
-    table's base, which rewrites only the report dates that they touch.
+    table's base, which rewrites only the report dates that they touch.  With
+    ``rollups``, the conversion rollups under that folder take in each batch as
+    well, so they are current while the stream runs.
     """
 
     def upsert(batch: DataFrame, name: str) -> None:
@@ -104,6 +111,8 @@ def start_current_versions(spark: SparkSession, source: str, table: str, checkpo
         merge.apply_batch(session, table, name, batch.where(~is_late()))
         if (int(name.rsplit("-", 1)[1]) + 1) % compact_every == 0:
             merge.compact(session, table)
+        if rollups is not None:
+            refresh_rollups(session, table, rollups)
 
     return _start(read_landing(spark, source, max_files_per_trigger), checkpoint, available_now, upsert)
 
@@ -131,25 +140,38 @@ def market_daily_cvr(current: DataFrame) -> DataFrame:
     return sums.select("market", "report_date", "clicks", "conversions", cvr("conversions", "clicks").alias("cvr"))
 
 
-def ad_group_cvr(current: DataFrame) -> DataFrame:
-    """The ad-group conversion rollup over counted facts."""
-    sums = current.groupBy("ad_group").agg(
-        F.sum("conversions").cast("long").alias("conversions"), F.sum("clicks").cast("long").alias("clicks")
+def start_silences(spark: SparkSession, source: str, table: str, checkpoint: str,
+                   max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Append to ``table`` every keyword id that fell silent, once for each silence.
+
+    The days on which an id is reported form a session, which ends before
+    ``SILENT_DAYS`` days without a row.  Rows that arrived at or after midnight
+    UTC of report_date + 4 days are dropped first.  A session is given out when
+    no on-time row can extend it any more.  Spark keeps one open session per
+    id as state, and a restarted stream goes on from its checkpoint.
+    """
+    day = F.timestamp_seconds(F.unix_date("report_date").cast("long") * 86_400)
+    rows = read_landing(spark, source, max_files_per_trigger).where(~is_late())
+    sessions = (
+        rows.select("kw_id", "report_date", day.alias("day"))
+        .withWatermark("day", f"{ON_TIME_DAYS} days")
+        .groupBy("kw_id", F.session_window("day", f"{SILENT_DAYS + 1} days"))
+        .agg(F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
+        .select("kw_id", "first_date", "last_date")
     )
-    return sums.select("ad_group", "conversions", "clicks", cvr("conversions", "clicks").alias("cvr"))
 
+    def append(batch: DataFrame, name: str) -> None:
+        session = batch.sparkSession
+        if name not in publish.commit_names(session, table):
+            version = publish.new_version(table, "silences")
+            batch.write.parquet(version)
+            publish.commit(session, table, name, {"path": version})
 
-def publish_ad_group_rollup(spark: SparkSession, facts: str, table: str) -> str:
-    """Rebuild the ad-group rollup from the counted facts and publish it as the table's new version."""
-    version = publish.new_version(table, "rollup")
-    ad_group_cvr(current_on_time(spark, facts)).write.parquet(version)
-    publish.commit(spark, table, version.rsplit("/", 1)[1], {"path": version})
-    return version
+    return _start(sessions, checkpoint, available_now, append)
 
 
-def read_ad_group_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """The last published version of the streaming ad-group rollup."""
-    found = publish.latest(spark, table)
-    if found is None:
-        raise FileNotFoundError(f"no published rollup under {table}")
-    return spark.read.parquet(found["path"])
+def read_silences(spark: SparkSession, table: str) -> DataFrame:
+    """The silences listed so far: kw_id, and the first and last day before each of them."""
+    paths = [payload["path"] for _, payload in publish.commits(spark, table)]
+    schema = "kw_id long, first_date date, last_date date"
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
