@@ -132,21 +132,21 @@ def performance_of(report: DataFrame) -> DataFrame:
 def conversion_lag_report(report: DataFrame) -> DataFrame:
     """Per report day: conversions as first reported against after all restatements.
 
-    A fact has more than one distinct row exactly when its smallest and
-    largest full rows differ, so one aggregation per fact answers all three.
+    A fact has more than one distinct row when the smallest and largest hash of
+    its rows differ, so one aggregation per fact answers all three, and no
+    text is carried through the shuffle.
     """
-    first = F.struct("loaded_at", "conversions")
-    whole = F.struct(*COLUMNS)
+    whole = F.xxhash64(*COLUMNS)
     per_fact = report.groupBy(*KEY).agg(
-        F.min(first).alias("first"),
-        F.max(version_struct()).alias("final"),
+        F.min(F.struct("loaded_at", "conversions")).alias("first"),
+        F.max(F.struct(*ORDER)).alias("final"),
         F.min(whole).alias("lo"),
         F.max(whole).alias("hi"),
     )
     return per_fact.groupBy("report_date").agg(
         F.sum("first.conversions").alias("first_conversions"),
         F.sum("final.conversions").alias("final_conversions"),
-        F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("restated_keys"),
+        F.count_if(F.col("lo") != F.col("hi")).alias("restated_keys"),
     )
 
 

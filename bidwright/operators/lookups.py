@@ -75,7 +75,8 @@ def rollup_lookup(keywords: DataFrame, performance: DataFrame) -> DataFrame:
 
     The vehicle and model come from the text's representative row and match
     the rollups ignoring letter case.  A missing row gives 0 conversions and a
-    null CVR.
+    null CVR, and so does a representative that lacks a make, model or year, at
+    both levels.
     """
     rep = with_vehicle_keys(keyword_representative(keywords))
     kw = rollups.keyword_cvr(keywords, performance).select(
@@ -94,6 +95,8 @@ def rollup_lookup(keywords: DataFrame, performance: DataFrame) -> DataFrame:
         .join(veh, ["make_key", "model_key", "year"], "left")
         .join(mod, ["make_key", "model_key"], "left")
     )
+    parsed = F.col("make").isNotNull() & F.col("model").isNotNull() & F.col("year").isNotNull()
+    joined = joined.withColumns({c: F.when(parsed, F.col(c)) for c in ("veh_conv", "veh_cvr", "mod_conv", "mod_cvr")})
     return joined.select(
         "keyword_key",
         "kw_id",

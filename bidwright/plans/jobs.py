@@ -266,10 +266,10 @@ def keyword_bids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bid_upload_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the upload for the coded bids (unpriced ids dropped) and reads it back."""
-    out = workspace.run_folder(spark, "upload")
-    upload.write_bid_upload(spark, coded.keyword_bids(read_inputs(spark, folder)), out, drop_null=True)
-    return upload.read_bid_upload(spark, out)
+    """The coded pricing run; returns the upload it wrote (unpriced ids dropped), read back."""
+    out = workspace.run_folder(spark, "pricing")
+    pricing.run_pricing(spark, read_inputs(spark, folder), out)
+    return upload.read_bid_upload(spark, f"{out}/upload")
 
 
 def bid_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -278,7 +278,9 @@ FROM (SELECT DISTINCT make, model FROM kw WHERE make IS NOT NULL AND model IS NO
 LEFT JOIN rev r ON lower(v.make || ' ' || v.model) = r.rk
 """)
 ROLLUP_LOOKUP_SQL = _with(CODED_CTES, """
-SELECT keyword_key, kw_conv, kw_cvr, ag_conv, ag_cvr, veh_conv, veh_cvr, mod_conv, mod_cvr FROM lk
+SELECT keyword_key, kw_conv, kw_cvr, ag_conv, ag_cvr, veh_conv, veh_cvr,
+       CASE WHEN year IS NULL THEN 0 ELSE mod_conv END AS mod_conv, CASE WHEN year IS NOT NULL THEN mod_cvr END AS mod_cvr
+FROM lk
 """)
 INVENTORY_LOOKUP_SQL = _with(CODED_CTES, "SELECT keyword_key, cur, hist FROM lk")
 ATTACH_GLOBALS_SQL = _with(CODED_CTES, """

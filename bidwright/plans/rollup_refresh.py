@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
@@ -35,26 +35,39 @@ LEVELS = {
 #: Refreshes kept apart before they are folded into one.
 FOLD_AFTER = 20
 SUMS = ("facts", "clicks", "conversions")
+CHANGES = (
+    "batch string, ad_group string, market string, make string, model string, year int, "
+    "facts long, clicks long, conversions long"
+)
 
 
 def _arrivals(spark: SparkSession, batches: dict[str, str]) -> DataFrame:
     """The rows of some batches with the name of their batch."""
+    rows = spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*batches.values())
+    if len(batches) == 1:
+        return rows.withColumn("batch", F.lit(next(iter(batches))))
     # The last two folders of a path are its own; Spark gives them as in a URL.
     own = [(quote("/".join(path.split("/")[-2:]), safe="/=:,;$&+@!'()*~"), name) for name, path in batches.items()]
-    rows = spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*batches.values())
     folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)/[^/]+$", 1)
     return rows.select("*", folder.alias("folder")).join(spark.createDataFrame(own, "folder string, batch string"), "folder")
 
 
 def _write_levels(changes: DataFrame, version: str) -> None:
-    """One table for each level; those above the ad group are summed from its changes."""
-    changes.write.parquet(f"{version}/ad_group")
-    by_group = changes.sparkSession.read.schema(changes.schema).parquet(f"{version}/ad_group")
-    parsed = by_group.select("batch", *SUMS, *ad_group_fields("ad_group"))
-    for level, keys in LEVELS.items():
-        if level != "ad_group":
-            sums = parsed.groupBy("batch", *keys).agg(*[F.sum(c).alias(c) for c in SUMS])
-            sums.write.parquet(f"{version}/{level}")
+    """Sum the changes of ad groups up to every level, and write one table for each."""
+    fields = ("market", "make", "model", "year")
+
+    def group(level: str) -> Column:
+        own = [F.when(F.lit(c in LEVELS[level]), F.col(c)).alias(c) for c in ("ad_group", *fields)]
+        return F.struct(F.lit(level).alias("rollup_level"), *own)
+
+    parsed = changes.select("*", *ad_group_fields("ad_group"))
+    rows = parsed.select("batch", *SUMS, F.explode(F.array(*map(group, LEVELS))).alias("g"))
+    sums = rows.groupBy("batch", "g").agg(*[F.sum(c).alias(c) for c in SUMS])
+    sums.select("batch", "g.*", *SUMS).write.partitionBy("rollup_level").parquet(version)
+
+
+def _level_table(part: str, level: str) -> str:
+    return f"{part}/rollup_level={level}"
 
 
 def refresh_rollups(spark: SparkSession, report_table: str, target: str) -> int:
@@ -68,10 +81,10 @@ def refresh_rollups(spark: SparkSession, report_table: str, target: str) -> int:
     known = merge.read_dates(spark, report_table, dates, done["upto"])
     version = publish.new_version(target, "changes")
     _write_levels(ad_group_changes(known, arrivals), version)
-    parts = [*done["parts"], version]
+    parts = [*done["parts"], version] if publish.exists(spark, _level_table(version, "ad_group")) else done["parts"]
     if len(parts) > FOLD_AFTER:
         version = publish.new_version(target, "totals")
-        totals = _sums(spark, parts, "ad_group").where("facts <> 0").select(F.lit("").alias("batch"), "ad_group", *SUMS)
+        totals = _sums(spark, parts, "ad_group").select(F.lit("").alias("batch"), "ad_group", *SUMS)
         _write_levels(totals, version)
         parts = [version]
     publish.commit(spark, target, version.rsplit("-", 2)[1], {"upto": list(batches)[-1], "parts": parts})
@@ -79,7 +92,7 @@ def refresh_rollups(spark: SparkSession, report_table: str, target: str) -> int:
 
 
 def _sums(spark: SparkSession, parts: list[str], level: str) -> DataFrame:
-    rows = spark.read.parquet(*[f"{part}/{level}" for part in parts])
+    rows = spark.read.schema(CHANGES).parquet(*[_level_table(part, level) for part in parts])
     return rows.groupBy(*LEVELS[level]).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidwright import schemas
-from bidwright.operators import coded, documented, reports
+from bidwright.operators import coded, documented, lookups, reports
 
 from example import KEYWORDS, VEHICLES, example_inputs, performance_rows
 
@@ -170,3 +170,16 @@ def test_ceiling_holds_under_both_rule_sets(spark):
     inputs = example_inputs(spark)
     assert all(r["bid"] <= 12 for r in coded.price_texts(inputs).collect() if r["bid"] is not None)
     assert all(r["bid"] <= 12 for r in documented.price_ids(inputs).collect() if r["bid"] is not None)
+
+
+def test_a_vehicle_without_a_year_has_no_rates_of_its_own(spark):
+    keywords = [("c", f"AG-X-DAL-MK_Kia-MO_Rio-YR_{yy}", text, k, "Exact", 9, 1.0, 1.0)
+                for k, (text, yy) in enumerate([("rio", "new"), ("rio 2015", "15")])]
+    performance = [(k, "10", 100, 5.0, 7) for k in range(2)]
+    found = {
+        r.keyword_key: (r.kw_conv, r.veh_conv, r.veh_cvr, r.mod_conv, r.mod_cvr)
+        for r in lookups.rollup_lookup(
+            spark.createDataFrame(keywords, schemas.KW_ATTRIBUTES), spark.createDataFrame(performance, schemas.KW_PERFORMANCE)
+        ).collect()
+    }
+    assert found == {"rio": (7, 0, None, 0, None), "rio 2015": (7, 7, 0.07, 14, 0.07)}

@@ -55,7 +55,7 @@ def test_only_touched_groups_are_written_and_repeats_change_nothing(spark, scrat
     deliver(spark, table, "two", [row(1, 1, 3, 5, GROUPS[1])])
     rollup_refresh.refresh_rollups(spark, table, target)
     last = publish.latest(spark, target)["parts"][-1]
-    assert [r.ad_group for r in spark.read.parquet(f"{last}/ad_group").collect()] == [GROUPS[1]]
+    assert [r.ad_group for r in spark.read.parquet(f"{last}/rollup_level=ad_group").collect()] == [GROUPS[1]]
 
 
 @pytest.mark.parametrize("fold_after", [2, 20])
