@@ -3,8 +3,10 @@
 Fixed cutoffs misjudge texts of a language with long words or a source full of
 tables.  Here every measure is summarised in one mergeable quantile sketch per
 language and source; a document is rejected when a measure lies far outside
-the spread of its own group.  Small groups are judged by the sketch of their
-language, and then of all documents, which are merged from the same sketches.
+the spread of its own group.  A group's limits are blended with those of its
+language, and these with those of all documents, by numbers of documents, so a
+small group is judged mostly by the larger one and no size makes a jump.  All
+limits are merged from the same sketches.
 
 Measures count code points and words, runs without white space.  A word is
 repeated when it lies in a window of eight words that occurs twice or more in
@@ -15,6 +17,8 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +29,8 @@ WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-#: Documents a group needs for thresholds of its own.
-LEAST_GROUP = 200
+#: Documents at which a group's own limits count as much as those of the group around it.
+EVEN_GROUP = 200
 #: A measure is far out when it is this many times the spread above the median.
 SPREADS = 6.0
 #: The spread is the width of the narrowest range that holds half of a group, sought between quantiles this many to
@@ -114,7 +118,7 @@ def with_ratios(measured: DataFrame) -> DataFrame:
 
 
 def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Upper limits per group from merged sketches; groups that are too small are left out."""
+    """Upper limits per group from merged sketches, and the number of documents behind them."""
     merged = sketches.groupBy(*keys).agg(
         F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATIOS)
     )
@@ -126,11 +130,18 @@ def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
         widths = F.zip_with(F.slice(quantiles, 1, half + 1), F.slice(quantiles, half + 1, half + 1), lambda a, b: b - a)
         return quantiles[half] + SPREADS * F.greatest(F.array_min(widths), F.lit(RATIOS[ratio]))
 
-    return merged.where(F.col("n") >= (LEAST_GROUP if keys else 1)).select(
-        *(F.col(k).alias(f"{name}_{k}") for k in keys), F.struct(*(limit(r).alias(r) for r in RATIOS)).alias(name)
+    return merged.where("n > 0").select(
+        *(F.col(k).alias(f"{name}_{k}") for k in keys),
+        F.struct("n", *(limit(r).alias(r) for r in RATIOS)).alias(name),
     )
 
 
+def _blended(own: str, around: Callable[[str], Column]) -> Callable[[str], Column]:
+    """A group's limits, leaning on those of the group around it the fewer documents it has."""
+    n = F.col(own)["n"]
+    return lambda ratio: (n * F.col(own)[ratio] + EVEN_GROUP * around(ratio)) / (n + EVEN_GROUP)
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Measures of every document, ``base_failed`` and the verdict ``kept``."""
     measured = with_ratios(stored(measure(docs), "quality-measures"))
@@ -143,6 +154,7 @@ def judge(docs: DataFrame) -> DataFrame:
     own = _limits(sketches, ["lang", "source"], "own")
     language = _limits(sketches, ["lang"], "language")
     overall = _limits(sketches, [], "overall")  # one row at most
+    limits = _blended("own", _blended("language", lambda ratio: F.col("overall")[ratio]))
     groups = (
         sketches.select("lang", "source")
         .join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
@@ -151,7 +163,7 @@ def judge(docs: DataFrame) -> DataFrame:
         .select(
             F.col("lang").alias("of_lang"),
             F.col("source").alias("of_source"),
-            F.coalesce("own", "language", "overall").alias("limits"),
+            F.struct(*(limits(r).alias(r) for r in RATIOS)).alias("limits"),
         )
     )
     here = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))

@@ -46,6 +46,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 RULE_VERSION = "1"
+#: Matches whose offsets are summed up together.
+BLOCK = 256
 LEDGER_SCHEMA = "blob binary, rule_version string, findings array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -53,7 +55,9 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's findings in ``text``, as an array of (start, rank, kind, end).
 
     The text before, between and after the matches comes from splitting at the
-    same pattern; running sums of the lengths of both give the offsets.
+    same pattern; running sums of the lengths of both give the offsets.  They
+    are taken within blocks first and over blocks then, so the time of a text
+    with very many matches grows with their number, not with its square.
     """
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
@@ -61,18 +65,28 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    spans_type = "array<struct<start:int,rank:int,kind:string,end:int>>"
+    nothing = F.array().cast(spans_type)
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end")
-        )
-        found = F.when(F.length(piece["value"]) >= rule.least, F.concat(state["found"], F.array(span)))
+        found = F.when(F.length(piece["value"]) >= rule.least, F.concat(state["found"], F.array(span(start, end))))
         return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda s: s["found"])
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK)),
+        lambda first: F.aggregate(F.slice(pieces, first, BLOCK), F.struct(F.lit(0).alias("at"), nothing.alias("found")), step),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans_type}>").alias("found"))
+    spans = F.aggregate(blocks, start, join, lambda s: F.flatten(s["found"]))
     return F.when(text.rlike(rule.pattern), spans).otherwise(nothing)
 
 
