@@ -145,7 +145,8 @@ def start_silences(spark: SparkSession, source: str, table: str, checkpoint: str
     """Append to ``table`` every keyword id that fell silent, once for each silence.
 
     The days on which an id is reported form a session, which ends before
-    ``SILENT_DAYS`` days without a row.  Rows that arrived at or after midnight
+    ``SILENT_DAYS`` days without a row.  A row at the very end of a session
+    would still extend it, hence the second more.  Rows that arrived at or after midnight
     UTC of report_date + 4 days are dropped first.  A session is given out when
     no on-time row can extend it any more.  Spark keeps one open session per
     id as state, and a restarted stream goes on from its checkpoint.
@@ -155,7 +156,7 @@ def start_silences(spark: SparkSession, source: str, table: str, checkpoint: str
     sessions = (
         rows.select("kw_id", "report_date", day.alias("day"))
         .withWatermark("day", f"{ON_TIME_DAYS} days")
-        .groupBy("kw_id", F.session_window("day", f"{SILENT_DAYS + 1} days"))
+        .groupBy("kw_id", F.session_window("day", f"{SILENT_DAYS} days 1 second"))
         .agg(F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
         .select("kw_id", "first_date", "last_date")
     )

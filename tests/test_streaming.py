@@ -76,3 +76,22 @@ def test_current_versions_replace_restatements_and_drop_late_rows(spark, scratch
     assert totals == {1: 4, 2: 3, 3: 2}
     markets = stream.market_daily_cvr(current).collect()
     assert {(r["market"], r["report_date"].day, r["conversions"]) for r in markets} == {("DAL", 1, 7), ("DAL", 2, 2)}
+
+
+def test_a_silence_is_listed_once_it_cannot_end(spark, scratch):
+    """Days on which made-up ids are reported; the table ends on day 40, so silences from day 22 on are open."""
+    days = {1: [1, 10, 30], 2: [1, 15, 30], 3: [1, 17, 40], 4: [22], 5: [23], 6: [*range(1, 41)]}
+    start = dt.date(2026, 8, 1)
+    for day in range(1, 41):
+        date = start + dt.timedelta(days=day - 1)
+        loaded = dt.datetime.combine(date, dt.time(5), dt.timezone.utc) + dt.timedelta(days=1)
+        rows = [(date, k, "c", "g", "k", "Exact", "mobile", 1, 0, 0.0, 0, loaded) for k, on in days.items() if day in on]
+        if day == 20:  # a late row, which does not count
+            rows.append((start + dt.timedelta(days=11), 1, "c", "g", "k", "Exact", "mobile", 1, 0, 0.0, 0, loaded))
+        spark.createDataFrame(rows, schemas.KW_DAILY_REPORT).coalesce(1).write.parquet(f"{scratch}/landing/day {day:02}")
+    for _ in range(2):
+        stream.start_silences(spark, f"{scratch}/landing/*", f"{scratch}/t", f"{scratch}/c", 10).awaitTermination()
+    found = {(r.kw_id, (r.first_date - start).days + 1, (r.last_date - start).days + 1)
+             for r in stream.read_silences(spark, f"{scratch}/t").collect()}
+    # Days 1 and 15 have 13 days between them, 15 and 30 have 14: the first is too short for a silence.
+    assert found == {(1, 1, 10), (2, 1, 15), (3, 1, 1), (3, 17, 17), (4, 22, 22)}
