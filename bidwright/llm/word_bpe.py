@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +31,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from bidwright.llm.chunks import gather, slices, space_chunks
 from bidwright.llm.storage import read_documents, text_or_empty
@@ -138,6 +138,10 @@ class WordEncoder:
         model = spec["model"]
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern)
+        # Which characters are letters depends on the Unicode version, so the library's own tables
+        # normalise and split all that is not ASCII.
+        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.automaton = MergeAutomaton(
@@ -169,10 +173,11 @@ class WordEncoder:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if not part.isascii():
-                part = unicodedata.normalize("NFC", part)
-                part = "".join(map(str.lower, part))  # letter by letter, whatever stands around it
-            for word in self.words.findall(part.lower() if part.isascii() else part):
+            if part.isascii():
+                found = self.words.findall(part.lower())
+            else:
+                found = [word for word, _ in self.split.pre_tokenize_str(self.normal.normalize_str(part))]
+            for word in found:
                 ids += self.encode_word(word.encode().decode("latin-1").translate(self.symbols))
         return ids
 
