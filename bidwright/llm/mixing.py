@@ -8,7 +8,8 @@ bisection: the smallest one that repeats no source more often than
 The token budget is set so that the least repeated source is read exactly
 once; no document is left out.  Each source is dealt into blocks.  A source
 with 1.4 repeats gets all its blocks once and then, in a new random order,
-blocks of 0.4 of its tokens.  ``position`` (0 to 1) orders the mixture so that
+as many whole blocks as fit 0.4 of its tokens, so that no source is read more
+often than its repeats say.  ``position`` (0 to 1) orders the mixture so that
 every source is spread evenly over it.
 
 A null source is a source of its own, an empty or null text has no tokens and
@@ -30,6 +31,8 @@ MAX_REPEATS = 1.5
 BLOCK_TOKENS = 200_000
 #: Blocks of a source at least, so that part of an epoch can be read of small ones too.
 LEAST_BLOCKS = 16
+#: Bits of a block's random number by which the order of a source is split among tasks.
+ORDER_BITS = 10
 BISECTIONS = 24
 
 
@@ -116,14 +119,27 @@ def _readings(dealt: DataFrame, seed: int) -> DataFrame:
         F.sum("n_tokens").alias("block_tokens"), F.first("tokens").alias("tokens"), F.first("repeats").alias("repeats")
     )
     epochs = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("repeats").cast("int") - 1)))
-    order = Window.partitionBy("source", "epoch").orderBy(
-        F.xxhash64("source", "epoch", "block", F.lit(seed)), "block"
+    drawn = epochs.withColumn("draw", F.xxhash64("source", "epoch", "block", F.lit(seed)))
+    drawn = stored(drawn.withColumn("part", F.shiftright("draw", 64 - ORDER_BITS)), "mixture-blocks")
+
+    # Tokens before each block: those of earlier parts of the order, and those before it in its own part.
+    earlier = Window.partitionBy("source", "epoch").orderBy("part")
+    parts = drawn.groupBy("source", "epoch", "part").agg(F.sum("block_tokens").alias("part_tokens"))
+    parts = parts.select(
+        F.col("source").alias("s"),
+        F.col("epoch").alias("e"),
+        F.col("part").alias("p"),
+        (F.sum("part_tokens").over(earlier) - F.col("part_tokens")).alias("before_part"),
     )
-    before = F.sum("block_tokens").over(order) - F.col("block_tokens")
-    placed = epochs.withColumn("at", F.col("epoch") + F.coalesce(before / F.nullif("tokens", F.lit(0)), F.lit(0.0)))
-    # A block of the last, partial epoch is read if most of it fits the budget.
-    half = F.coalesce(F.col("block_tokens") / F.nullif("tokens", F.lit(0)) / 2, F.lit(0.0))
-    return placed.where((F.col("epoch") == 0) | (F.col("at") + half <= F.col("repeats"))).select(
+    within = Window.partitionBy("source", "epoch", "part").orderBy("draw", "block")
+    ordered = drawn.withColumn("before", F.sum("block_tokens").over(within) - F.col("block_tokens"))
+    same_part = (F.col("epoch") == F.col("e")) & (F.col("part") == F.col("p")) & F.col("source").eqNullSafe(F.col("s"))
+    ordered = ordered.join(parts, same_part).withColumn("before", F.col("before") + F.col("before_part"))
+
+    placed = ordered.withColumn("at", F.col("epoch") + F.coalesce(F.col("before") / F.nullif("tokens", F.lit(0)), F.lit(0.0)))
+    # A block of the last, partial epoch is read if all of it fits the budget, taken to the nearest token.
+    budget = F.round((F.col("repeats") - F.col("epoch")) * F.col("tokens"))
+    return placed.where((F.col("epoch") == 0) | (F.col("before") + F.col("block_tokens") <= budget)).select(
         F.col("source").alias("of"),
         F.col("block").alias("b"),
         "epoch",
