@@ -41,6 +41,7 @@ GROUP_SHINGLES = 200_000
 #: The quarter of hash values on which texts are first judged.
 SAMPLED_BELOW = -(2**63) + 2**62
 
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly over all 64-bit numbers."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -291,7 +292,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         *key, F.coalesce("component", "first_id").alias("component_id")
     )
     return sketched.drop("sampled").join(named, key, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     )
 
 
