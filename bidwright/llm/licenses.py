@@ -54,6 +54,7 @@ NOTICES = {
         "This work is licensed under the GNU General Public License version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
         "under the terms of the GNU General Public License",
+        "This program is free software you can redistribute it and or modify",
         "SPDX License Identifier GPL 3.0",
         "Released under the GPL version 2 or later",
     ),
@@ -75,6 +76,14 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License",
         "SPDX License Identifier MPL 2.0",
     ),
+    "EPL": (
+        "made available under the terms of the Eclipse Public License",
+        "SPDX License Identifier EPL 2.0",
+    ),
+    "ISC": (
+        "Permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX License Identifier ISC",
+    ),
     "CC-BY": (
         "Licensed under CC BY 4.0",
         "licensed under a Creative Commons Attribution 4.0 International License",
@@ -111,6 +120,8 @@ NAMES = {
     "AGPL": ("AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public License"),
     "BSD": ("BSD License", "BSD 3 Clause License", "3 Clause BSD License"),
     "MPL": ("MPL", "Mozilla Public License"),
+    "EPL": ("EPL", "Eclipse Public License"),
+    "ISC": ("ISC License",),
     "CC-BY": ("Creative Commons Attribution License",),
     "CC-BY-SA": ("Creative Commons Attribution ShareAlike License",),
     "CC-BY-NC": ("Creative Commons Attribution NonCommercial License",),
