@@ -18,6 +18,7 @@ from bidwright.operators import checks, coded, daily, dimensions, documented, fo
 from bidwright.operators import rollups, smoothing, spend, typos
 from bidwright.plans import merge, pricing, rollup_refresh, upload, workspace
 from bidwright.plans.load import write_rollups
+from bidwright.sources.buckets import store_in_buckets
 from bidwright.sources.tables import read_inputs, read_table
 
 DEFAULT_TEXT = "used cars for sale"
@@ -25,6 +26,7 @@ DEFAULT_MATCH_TYPE = "broad"
 DEFAULT_LAST_DAY = "2026-11-28"
 DEFAULT_SPLIT_DAY = dt.date(2026, 10, 30)
 DEFAULT_CUT_OFF = dt.date(2026, 11, 30)
+DEFAULT_BUCKETS = 16
 
 
 def _kw(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +95,15 @@ def performance_join(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.performance_join(*_kp(spark, folder))
 
 
+def bucketed_inputs(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The fact rows, joined bucket by bucket from tables stored by keyword id."""
+    keywords, performance = _kp(spark, folder)
+    return rollups.performance_join(
+        store_in_buckets(keywords, "kw_attributes_by_id", buckets),
+        store_in_buckets(performance, "kw_performance_by_id", buckets),
+    )
+
+
 def keyword_cvr(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions and conversion rate per case-folded text."""
     return rollups.keyword_cvr(*_kp(spark, folder))
