@@ -1,16 +1,19 @@
-"""Byte-pair encoding of words by an automaton over tokens.
+"""Byte-pair encoding of words by a deterministic automaton.
 
-The merges are compiled into a deterministic automaton whose arcs carry
-tokens.  It starts with one arc per symbol from every state.  The merge of
-``a`` and ``b`` into ``c``, taken in order, changes it by one gadget: from the
-state behind an ``a`` arc the ``b`` arc goes away, and wherever ``a b`` could
-be read, a ``c`` arc now leads where ``b`` led.  All arcs of a token end in
-one state, so states are named by tokens, and a word has exactly one path:
-its encoding.  Arcs are worked out when they are first asked for and kept in
-a table, since few of the two billion possible pairs occur.
+The merges are compiled in two steps.
 
-Encoding walks a word from left to right and keeps, for each position, the
-token whose arc ends there.  Decoding emits the labels of the arcs.
+1.  Which token may follow which: at first every symbol may follow every
+    other.  The merge of ``a`` and ``b`` into ``c``, taken in order, changes
+    this by one gadget: ``b`` no longer follows ``a``, ``c`` follows whatever
+    ``a`` followed, and what followed ``b`` follows ``c``.  A word then has
+    exactly one path of tokens, its encoding, and so has each of its prefixes.
+2.  A transition table over symbols.  A state holds the tokens begun but not
+    ended, each with the token before it, and the one token that ends here.
+
+Encoding takes one transition for each symbol and reads the path back from the
+last state; it never tries twice.  States and transitions are added to the
+table when a word first reaches them, as most of the possible ones never
+occur.  Decoding emits the labels of the tokens.
 
 The vocabulary comes from a tokenizer file of this kind: canonical
 composition, white space dropped, lower case, words split by a pattern and
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +42,8 @@ from bidwright.llm.storage import read_documents, text_or_empty
 TOKENIZER = "word_bpe_49k.json"
 #: Entries of the tables that a worker keeps between batches.
 KEPT_WORDS = 200_000
-KEPT_ARCS = 1_000_000
+KEPT_PAIRS = 500_000
+KEPT_STATES = 200_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -49,19 +53,37 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+class State(dict):
+    """A row of the transition table: the next state by symbol."""
+
+    __slots__ = ("begun", "size", "step", "token")
+
+    def __init__(self, step: Callable[[State, str], State], begun: tuple[tuple[str, int], ...], token: int, size: int):
+        super().__init__()
+        self.step = step
+        #: Beginnings of tokens that may end later, and the token before each.
+        self.begun = begun
+        #: The token that ends here, and its number of symbols.
+        self.token = token
+        self.size = size
+
+    def __missing__(self, symbol: str) -> State:
+        target = self[symbol] = self.step(self, symbol)
+        return target
+
+
 class MergeAutomaton:
-    """Tokens as states; ``follows(a, b)`` tells whether an arc ``b`` leaves state ``a``."""
+    """The transition table of a list of merges.  The last symbol of a word carries the mark ``end``."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str):
-        self.ids = vocabulary
         self.end = end
         self.labels = {i: t for t, i in vocabulary.items()}
-        #: The longest token that begins with given three symbols (or is shorter), to skip hopeless tries.
-        self.reach: dict[str, int] = {}
-        for token in vocabulary:
-            token = token.removesuffix(end)
-            if len(token) > self.reach.get(token[:3], 0):
-                self.reach[token[:3]] = len(token)
+        #: Every beginning of a token, with the token's id where it is whole.
+        self.beginnings: dict[str, int] = {}
+        for token, i in vocabulary.items():
+            for n in range(1, len(token.removesuffix(end))):
+                self.beginnings.setdefault(token[:n], -1)
+            self.beginnings[token] = i
         self.merged_at: dict[tuple[int, int], int] = {}
         #: When each merged token came to be, and from which two.
         self.made: dict[int, tuple[int, int, int]] = {}
@@ -69,63 +91,71 @@ class MergeAutomaton:
             left, right, both = vocabulary[a], vocabulary[b], vocabulary[a + b]
             self.merged_at.setdefault((left, right), time)
             self.made.setdefault(both, (time, left, right))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
+        self.states: dict[tuple[tuple[str, int], ...], State] = {}
+        self.start = State(self._step, (("", -1),), -1, 0)
 
-    def follows(self, state: int, token: int) -> bool:
-        known = self.arcs.get((state, token))
+    def follows(self, before: int, token: int) -> bool:
+        """Whether ``token`` may stand behind ``before``."""
+        known = self.pairs.get((before, token))
         if known is None:
-            if len(self.arcs) >= KEPT_ARCS:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self._arc(state, token, len(self.merged_at) + 1)
+            if len(self.pairs) >= KEPT_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[before, token] = self._after_merges(before, token)
         return known
 
-    def _arc(self, state: int, token: int, time: int) -> bool:
-        """Whether the arc exists after all merges before ``time``."""
-        while True:
-            if self.merged_at.get((state, token), time) < time:
-                return False
-            state_made = self.made.get(state, (-1, 0, 0))
+    def _after_merges(self, before: int, token: int) -> bool:
+        """Trace a pair back through the gadgets that made its tokens."""
+        time = len(self.merged_at) + 1
+        while self.merged_at.get((before, token), time) >= time:
+            before_made = self.made.get(before, (-1, 0, 0))
             token_made = self.made.get(token, (-1, 0, 0))
-            if state_made[0] < 0 and token_made[0] < 0:
+            if before_made[0] < 0 and token_made[0] < 0:
                 return True
-            if state_made[0] > token_made[0]:
-                # The state took over the arcs of its right part, as they were before the merge.
-                time, state = state_made[0], state_made[2]
+            if before_made[0] > token_made[0]:
+                # Behind a merged token stands what stood behind its right part before the merge.
+                time, before = before_made[0], before_made[2]
             else:
-                # The token's arc was put where its left part had one, once the merge had removed its own.
+                # A merged token follows what its left part followed, once the merge had taken its own pair away.
                 time, token = token_made[0] + 1, token_made[1]
+        return False
+
+    def _step(self, state: State, symbol: str) -> State:
+        """The state that ``symbol`` leads to."""
+        begun, last, size = [], -1, 0
+        for beginning, before in state.begun:
+            longer = beginning + symbol
+            token = self.beginnings.get(longer)
+            if token is None:
+                continue
+            begun.append((longer, before))
+            if last < 0 <= token and (before < 0 or self.follows(before, token)):
+                last, size = token, len(longer.removesuffix(self.end))
+        if last < 0:
+            raise ValueError("the vocabulary lacks a symbol of the word")
+        # What ends a word leads nowhere.
+        key = (("", last),) if symbol.endswith(self.end) else (*begun, ("", last))
+        known = self.states.get(key)
+        if known is None:
+            if len(self.states) >= KEPT_STATES:
+                self.states.clear()
+                self.start.clear()
+            known = self.states[key] = State(self._step, key, last, size)
+        return known
 
     def encode(self, word: str) -> list[int]:
-        """The path that reads ``word``, given in byte symbols, up to its end mark.
-
-        Long arcs are tried first.  A prefix has one path at most, so a place
-        from which the walk had to turn back is never entered again.
-        """
-        ids, final, arcs, reach, size = self.ids, self.end, self.arcs, self.reach, len(word)
-        path: list[int] = []
-        begun: list[int] = []
-        closed: set[int] = set()
-        start, end = 0, min(size, reach.get(word[:3], 2))
-        while start < size:
-            while end > start:
-                token = ids.get(word[start:end] if end < size else word[start:] + final)
-                if token is not None and end not in closed:
-                    if not path:
-                        break
-                    known = arcs.get((path[-1], token))
-                    if known or known is None and self.follows(path[-1], token):
-                        break
-                end -= 1
-            if end > start:
-                path.append(token)
-                begun.append(start)
-                start, end = end, min(size, end + reach.get(word[end : end + 3], 2))
-            elif path:
-                closed.add(start)
-                path.pop()
-                start, end = begun.pop(), start - 1
-            else:
-                raise ValueError("the vocabulary lacks a symbol of the word")
+        """The tokens of ``word``, given in byte symbols."""
+        state, passed = self.start, []
+        for symbol in word[:-1]:
+            state = state[symbol]
+            passed.append(state)
+        passed.append(state[word[-1] + self.end])
+        path, at = [], len(word)
+        while at:
+            state = passed[at - 1]
+            path.append(state.token)
+            at -= state.size
+        path.reverse()
         return path
 
 
