@@ -7,7 +7,7 @@ else is trained here, on variations of the notices below and on a bounded
 sample of paragraphs of the collection.  A temperature fitted on variations
 held out from training makes its probabilities honest.  A prediction counts
 when it is likely enough and when the paragraph holds most three-word shingles
-of one of the family's notices.
+of one of the family's notices, or the whole of a notice of two words.
 
 Every paragraph of every text is classified.  A null or empty text has no
 findings; repeated rows are reported each; an empty table gives an empty
@@ -127,8 +127,24 @@ NAMES = {
     "CC-BY-NC": ("Creative Commons Attribution NonCommercial License",),
     "Unlicense": ("Unlicense",),
 }
+#: Names that follow "License:" or stand before "licensed".
+SHORT_NAMES = {
+    "MIT": ("MIT",),
+    "Apache": ("Apache",),
+    "GPL": ("GPL", "GPLv2", "GPLv3"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3"),
+    "AGPL": ("AGPL", "AGPLv3"),
+    "BSD": ("BSD",),
+    "MPL": ("MPL",),
+    "EPL": ("EPL",),
+    "ISC": ("ISC",),
+    "CC0": ("CC0",),
+    "Unlicense": ("Unlicense",),
+}
 for _family, _names in NAMES.items():
     NOTICES[_family] += tuple(f"{verb} under the {name}" for name in _names for verb in ("Licensed", "Released", "Distributed"))
+for _family, _names in SHORT_NAMES.items():
+    NOTICES[_family] += tuple(notice for name in _names for notice in (f"License {name}", f"{name} licensed"))
 FAMILIES = [*NOTICES, "none"]
 
 #: Letters and digits are kept, any other ASCII character parts words.
@@ -183,7 +199,8 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    notices: list[tuple[int, np.ndarray]]
+    #: The family of each notice, the length of its shingles, and these.
+    notices: list[tuple[int, int, np.ndarray]]
 
     def known(self, found: Features) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (paragraph, place in the vocabulary) of the words and pairs that are in it."""
@@ -207,11 +224,13 @@ class LicenceModel:
         chances = _softmax(self.logits(found) / self.temperature)
         best = chances.argmax(axis=1)
         likely = np.flatnonzero((best < len(FAMILIES) - 1) & (chances.max(axis=1) >= LEAST_PROBABILITY))
-        grams, paragraph = found.grams[3]
         results = []
         for k in likely.tolist():
-            own = grams[np.searchsorted(paragraph, k) : np.searchsorted(paragraph, k, "right")]
-            similar = max(np.isin(notice, own).mean() for family, notice in self.notices if family == best[k])
+            own = {
+                n: grams[np.searchsorted(paragraph, k) : np.searchsorted(paragraph, k, "right")]
+                for n, (grams, paragraph) in found.grams.items()
+            }
+            similar = max(np.isin(notice, own[n]).mean() for family, n, notice in self.notices if family == best[k])
             if similar >= LEAST_SIMILARITY:
                 results.append((k, FAMILIES[best[k]], float(chances[k, best[k]]), float(similar)))
         return results
@@ -222,20 +241,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _notice_shingles() -> list[tuple[int, np.ndarray]]:
-    return [
-        (k, np.unique(_of_lines([notice]).grams[3][0])) for k, family in enumerate(NOTICES) for notice in NOTICES[family]
-    ]
+def _notice_shingles() -> list[tuple[int, int, np.ndarray]]:
+    found = [(k, _of_lines([notice]).grams) for k, family in enumerate(NOTICES) for notice in NOTICES[family]]
+    sizes = [3 if len(grams[3][0]) else 2 for _, grams in found]
+    return [(k, n, np.unique(grams[n][0])) for (k, grams), n in zip(found, sizes)]
 
 
 def train(paragraphs: list[str], seed: int = 5) -> LicenceModel:
     """Train on variations of the notices, against ``paragraphs`` of ordinary text."""
     draw = random.Random(seed)
     notices = _notice_shingles()
-    every = np.unique(np.concatenate([n for _, n in notices]))
     found = _of_lines(paragraphs)
     # Paragraphs of the collection that hold part of a notice teach nothing.
-    tainted = set(found.grams[3][1][np.isin(found.grams[3][0], every)].tolist())
+    tainted: set[int] = set()
+    for n in (2, 3):
+        every = np.concatenate([shingles for _, size, shingles in notices if size == n])
+        tainted.update(found.grams[n][1][np.isin(found.grams[n][0], every)].tolist())
     plain = [p for k, p in enumerate(paragraphs) if k not in tainted]
     filler = [w for p in plain[:200] for w in p.split()[:20]] or ["text"]
     lines, labels = list(plain), [len(FAMILIES) - 1] * len(plain)
