@@ -6,6 +6,10 @@ longer gives the shorter.  So every text is indexed by what is left of it
 without each of its characters, and texts meet by that.  No text is compared
 with all others, and whatever meets is a pair, but for chance matches of
 hashes, which are sorted out at the end.
+
+The index has a row for each character of each text.  Spark takes it to be as
+small as the texts and would send it whole to every executor, through the
+driver's memory, so both joins are told to sort and merge instead.
 """
 
 from __future__ import annotations
@@ -31,11 +35,11 @@ def keyword_typos(keywords: DataFrame) -> DataFrame:
         .select("text", "place", F.length("rest").alias("size"), F.xxhash64("rest").alias("rest_hash"))
     )
     other = without.select(F.col("text").alias("other"), "place", "size", "rest_hash")
-    replaced = without.join(other, ["rest_hash", "size", "place"]).where("text < other").select("text", "other", "place")
+    replaced = without.join(other.hint("merge"), ["rest_hash", "size", "place"]).where("text < other").select("text", "other", "place")
     rest = F.concat(F.substr("text", F.lit(1), F.col("place") - 1), F.substr("text", F.col("place") + 1))
     other_rest = F.concat(F.substr("other", F.lit(1), F.col("place") - 1), F.substr("other", F.col("place") + 1))
     replaced = replaced.where(rest == other_rest).select("text", "other")
     whole = texts.select(F.col("text").alias("other"), F.length("text").alias("size"), F.xxhash64("text").alias("rest_hash"))
-    left_out = without.join(whole, ["rest_hash", "size"]).where(rest == F.col("other")).select("text", "other").distinct()
+    left_out = without.join(whole.hint("merge"), ["rest_hash", "size"]).where(rest == F.col("other")).select("text", "other").distinct()
     pairs = replaced.unionByName(left_out)
     return pairs.select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))

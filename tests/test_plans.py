@@ -6,7 +6,8 @@ import inspect
 
 import pytest
 
-from bidwright.operators import daily
+from bidwright import schemas
+from bidwright.operators import daily, typos
 from bidwright.plans import jobs
 from bidwright.sources.tables import read_table
 
@@ -31,3 +32,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(report_date), GreaterThanOrEqual(report_date" in plan
     scan = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "campaign" not in scan and "keyword" not in scan
+
+
+def test_typo_index_is_not_sent_through_the_driver(spark, scratch):
+    keywords = spark.createDataFrame([("c", "g", "cheap doro", 1, "Exact", 5, 1.0, 1.0)], schemas.KW_ATTRIBUTES)
+    keywords.write.parquet(f"{scratch}/keywords")
+    plan = typos.keyword_typos(spark.read.parquet(f"{scratch}/keywords"))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
