@@ -12,7 +12,16 @@ from bidwright import schemas
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    return spark.read.schema(schemas.ALL_TABLES[name]).parquet(path)
+    return joined_by_sorting(spark.read.schema(schemas.ALL_TABLES[name]).parquet(path))
+
+
+def joined_by_sorting(df: DataFrame) -> DataFrame:
+    """``df``, whose first join sorts and merges, also after filters and aggregations.
+
+    Spark broadcasts a side whose files are small, but rows take about 20 times
+    the room of their compressed files, and all of it passes through the driver.
+    """
+    return df.hint("merge")
 
 
 @dataclass(frozen=True)

@@ -39,3 +39,12 @@ def test_typo_index_is_not_sent_through_the_driver(spark, scratch):
     keywords.write.parquet(f"{scratch}/keywords")
     plan = typos.keyword_typos(spark.read.parquet(f"{scratch}/keywords"))._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_input_tables_are_not_sent_through_the_driver(spark, data_dir):
+    keywords, performance = (read_table(spark, f"{data_dir}/sf0.001", n) for n in ("kw_attributes", "kw_performance"))
+    assert "Broadcast" not in _plan(keywords.join(performance.groupBy("kw_id").count(), "kw_id"))
