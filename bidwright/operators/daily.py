@@ -24,32 +24,47 @@ REST = [c for c in schemas.KW_DAILY_REPORT.fieldNames() if c not in KEY + ORDER]
 COLUMNS = schemas.KW_DAILY_REPORT.fieldNames()
 
 
-def version_struct(order: list[str] = ORDER) -> Column:
-    """The struct whose maximum is a fact's current version."""
-    return F.struct(*order, *REST)
+def version_columns(columns: list[str] = COLUMNS) -> list[str]:
+    """What to compare to find a fact's current version, as far as ``columns`` depend on it."""
+    return ORDER + REST[: max((REST.index(c) + 1 for c in columns if c in REST), default=0)]
 
 
-def current_versions(report: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (kw_id, report_date, device): its current version, all columns.
+def current_versions(report: DataFrame, extra_keys: tuple[str, ...] = (), columns: list[str] = COLUMNS) -> DataFrame:
+    """One row per (kw_id, report_date, device): its current version.
 
-    ``extra_keys`` splits the pick further, for example by arrival batch.
+    ``extra_keys`` splits the pick further, for example by arrival batch.  A
+    caller that needs few ``columns`` names them: the others are not shuffled then.
     """
-    keys = [*extra_keys, *KEY]
-    latest = report.groupBy(*keys).agg(F.max(version_struct()).alias("v"))
-    return latest.select(*extra_keys, *[F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS])
+    keys, version = [*extra_keys, *KEY], version_columns(columns)
+    latest = report.groupBy(*keys).agg(F.max(F.struct(*version)).alias("v"))
+    picked = [F.col(c) if c in KEY else F.col(f"v.{c}").alias(c) for c in COLUMNS if c in KEY + version]
+    return latest.select(*extra_keys, *picked)
+
+
+def by_fact(report: DataFrame) -> DataFrame:
+    """``report`` with all rows of a fact in one task, for picks that follow.
+
+    Versions are compared by sorting.  Without this, every task would first
+    sort the whole piece of the table that it reads, which takes several
+    gigabytes of its memory and leaves nearly all rows, as few are restated.
+    """
+    return report.repartition(*KEY)
 
 
 def ad_group_changes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     """What each batch of ``arrivals`` adds to the sums of an ad group, and takes from them.
 
     ``known`` holds the current versions before the batches, one row a fact;
-    ``arrivals`` one row a fact and ``batch``, which names sort in the order of
-    their application.  When a batch replaces a fact's version, the old numbers
+    ``arrivals`` has the rows of each ``batch``, which names sort in the order of
+    their application.  When a row replaces a fact's version, the old numbers
     leave their ad group and the new ones enter theirs, maybe another one.
+    Versions that a batch replaces itself cancel out.
     """
-    rows = known.select(F.lit("").alias("batch"), *COLUMNS).unionByName(arrivals.select("batch", *COLUMNS))
+    version = version_columns(["ad_group"])
+    columns = [*KEY, *version]
+    rows = known.select(F.lit("").alias("batch"), *columns).unionByName(arrivals.select("batch", *columns))
     history = Window.partitionBy(*KEY).orderBy("batch")
-    now = F.max(version_struct()).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    now = F.max(F.struct(*version)).over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     versions = rows.select("batch", *KEY, now.alias("now"))
     changed = versions.withColumn("old", F.lag("now").over(history)).where(
         (F.col("batch") != "") & ~F.col("now").eqNullSafe(F.col("old"))
@@ -69,7 +84,7 @@ def ad_group_changes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def device_bid_adjustments(report: DataFrame) -> DataFrame:
     """Per campaign and device, by which share its conversion rate is above or below the campaign's."""
-    sums = current_versions(report).groupBy("campaign", "device").agg(
+    sums = current_versions(by_fact(report), columns=["campaign"]).groupBy("campaign", "device").agg(
         F.sum("clicks").cast("long").alias("clicks"), F.sum("conversions").cast("long").alias("conversions")
     )
     # A campaign has few devices, so the window holds a handful of rows.
@@ -136,12 +151,12 @@ def conversion_lag_report(report: DataFrame) -> DataFrame:
     its rows differ, so one aggregation per fact answers all three, and no
     text is carried through the shuffle.
     """
-    whole = F.xxhash64(*COLUMNS)
-    per_fact = report.groupBy(*KEY).agg(
+    hashed = by_fact(report.select(*KEY, *ORDER, F.xxhash64(*COLUMNS).alias("whole")))
+    per_fact = hashed.groupBy(*KEY).agg(
         F.min(F.struct("loaded_at", "conversions")).alias("first"),
         F.max(F.struct(*ORDER)).alias("final"),
-        F.min(whole).alias("lo"),
-        F.max(whole).alias("hi"),
+        F.min("whole").alias("lo"),
+        F.max("whole").alias("hi"),
     )
     return per_fact.groupBy("report_date").agg(
         F.sum("first.conversions").alias("first_conversions"),
@@ -174,7 +189,7 @@ def market_weekly_cvr(report: DataFrame) -> DataFrame:
     Each fact counts once, at its current version, whenever it arrived; the
     market is parsed from the reported ad group and may be null.
     """
-    current = current_versions(report)
+    current = current_versions(by_fact(report), columns=["ad_group"])
     sums = current.groupBy(
         market_of("ad_group").alias("market"),
         F.date_trunc("week", F.col("report_date")).cast("date").alias("week_start"),

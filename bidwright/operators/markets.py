@@ -114,7 +114,8 @@ def cvr_breaks(report: DataFrame) -> DataFrame:
     Facts are summed per market and day by Spark; a task then holds one row for
     each day of a market.
     """
-    days = daily.current_versions(report).groupBy(market_of().alias("market"), "report_date").agg(
+    current = daily.current_versions(daily.by_fact(report), columns=["ad_group"])
+    days = current.groupBy(market_of().alias("market"), "report_date").agg(
         F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.coalesce(F.sum("conversions"), F.lit(0)).alias("conversions")
     )
     schema = "market string, first_date date, last_date date, clicks long, conversions long"

@@ -48,3 +48,10 @@ def _plan(df) -> str:
 def test_input_tables_are_not_sent_through_the_driver(spark, data_dir):
     keywords, performance = (read_table(spark, f"{data_dir}/sf0.001", n) for n in ("kw_attributes", "kw_performance"))
     assert "Broadcast" not in _plan(keywords.join(performance.groupBy("kw_id").count(), "kw_id"))
+
+
+@pytest.mark.parametrize("name", ["conversion_lag_report", "device_bid_adjustments", "cvr_breaks", "market_cvr_trend"])
+def test_versions_are_not_sorted_before_the_shuffle(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "SortAggregate" in plan
+    assert "SortAggregate" not in plan[plan.rindex("Exchange"):]
