@@ -24,6 +24,8 @@ from bidwright.operators.daily import COLUMNS, current_versions
 from bidwright.sources import publish
 
 BASE = "base"
+#: Report rows take about half the room that they take with Spark's default.
+COMPRESSION = "zstd"
 
 
 def arrival_day():
@@ -68,12 +70,12 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*paths)
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
+def read_merged(spark: SparkSession, table: str, columns: list[str] = COLUMNS) -> DataFrame:
     """The keyed report table: one row per (kw_id, report_date, device), current version."""
     dates, batches, _ = _live(spark, table)
     rows = _read(spark, [*dates.values(), *batches])
     # A base alone has one row per key already.
-    return (current_versions(rows) if batches else rows).select(*COLUMNS)
+    return (current_versions(rows, columns=columns) if batches else rows).select(*columns)
 
 
 def batches_after(spark: SparkSession, table: str, marker: str) -> dict[str, str]:
@@ -90,13 +92,17 @@ def read_dates(spark: SparkSession, table: str, dates: list[dt.date], upto: str)
 
 
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:
-    """Upsert one batch of arrivals; returns False when a batch of that name was applied before."""
+    """Upsert one batch of arrivals; returns False when a batch of that name was applied before.
+
+    The rows are written as they come: readers and ``compact`` pick the current
+    version over all batches anyway, so a pick here would only shuffle them once more.
+    """
     if any(_label(name) == batch_id for name in publish.commit_names(spark, table)):
         return False
     attempt = publish.new_version(table, f"batch-{batch_id}")
     counted = Observation()
     rows = arrivals.select(*COLUMNS).observe(counted, F.count(F.lit(1)).alias("rows"))
-    current_versions(rows).write.parquet(attempt)
+    rows.write.option("compression", COMPRESSION).parquet(attempt)
     name = _next_name(publish.commit_names(spark, table), batch_id)
     publish.commit(spark, table, name, {"path": attempt, "rows": counted.get["rows"]})
     return True
@@ -126,7 +132,8 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
     pending_rows = staged.where(F.col("arrival_day").isin(pending)).repartitionByRange("arrival_day", "kw_id")
     (
         current_versions(pending_rows, extra_keys=("arrival_day",))
-        .write.partitionBy("arrival_day")
+        .write.option("compression", COMPRESSION)
+        .partitionBy("arrival_day")
         .parquet(attempt)
     )
     names = publish.commit_names(spark, table)
@@ -158,7 +165,8 @@ def compact(spark: SparkSession, table: str) -> None:
     (
         current_versions(rows.repartitionByRange("report_date", "kw_id"))
         .withColumn("base_date", F.col("report_date").cast("string"))
-        .write.partitionBy("base_date")
+        .write.option("compression", COMPRESSION)
+        .partitionBy("base_date")
         .parquet(base)
     )
     now = dates | {day: f"{base}/base_date={day}" for day in touched}

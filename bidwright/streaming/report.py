@@ -78,7 +78,7 @@ def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
         if name in publish.commit_names(session, table):
             return
         version = publish.new_version(table, "rows")
-        batch.write.parquet(version)
+        batch.write.option("compression", merge.COMPRESSION).parquet(version)
         for row in session.read.parquet(version).select(FILE).distinct().collect():
             check_landing_file(session, unquote(row[FILE]))  # Spark gives an encoded path
         publish.commit(session, table, name, {"path": version})
@@ -117,9 +117,9 @@ def start_current_versions(spark: SparkSession, source: str, table: str, checkpo
     return _start(read_landing(spark, source, max_files_per_trigger), checkpoint, available_now, upsert)
 
 
-def current_on_time(spark: SparkSession, table: str) -> DataFrame:
+def current_on_time(spark: SparkSession, table: str, columns: list[str] = merge.COLUMNS) -> DataFrame:
     """The current on-time version of every fact seen so far."""
-    return merge.read_merged(spark, table)
+    return merge.read_merged(spark, table, columns)
 
 
 def keyword_totals(current: DataFrame) -> DataFrame:

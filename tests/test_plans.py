@@ -8,7 +8,7 @@ import pytest
 
 from bidwright import schemas
 from bidwright.operators import daily, typos
-from bidwright.plans import jobs
+from bidwright.plans import jobs, merge
 from bidwright.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -55,3 +55,10 @@ def test_versions_are_not_sorted_before_the_shuffle(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "SortAggregate" in plan
     assert "SortAggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_merged_report_reads_only_the_columns_asked_for(spark, data_dir, scratch):
+    report = read_table(spark, f"{data_dir}/sf0.001", "kw_daily_report")
+    merge.apply_batch(spark, scratch, "one", report)
+    plan = _plan(merge.read_merged(spark, scratch, ["kw_id", "clicks"]))
+    assert "ad_group" not in plan and "clicks" in plan
