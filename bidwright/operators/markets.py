@@ -126,11 +126,11 @@ def cvr_breaks(report: DataFrame) -> DataFrame:
 def unadvertised_stock(keywords: DataFrame, inventory_current: DataFrame) -> DataFrame:
     """Per market, the vehicles in stock that none of its ad groups names, whatever the letter case."""
     groups = dimensions.ad_group_dimensions(keywords)
-    markets = groups.where("market is not null").select("market").distinct()
+    markets = groups.agg(F.collect_set("market")).scalar()  # a handful of codes; nulls are left out
     advertised = groups.select("market", F.lower("make").alias("make_key"), F.lower("model").alias("model_key"), "year")
     stock = rollups.current_inventory(inventory_current).where("cur > 0")
     # Every market is set against the whole stock: the result itself has nearly all of these pairs.
-    every = stock.join(markets)
+    every = stock.withColumn("markets", markets).select("*", F.explode("markets").alias("market")).drop("markets")
     return every.join(advertised, ["market", "make_key", "model_key", "year"], "left_anti").select(
         "market", "make_key", "model_key", "year", "cur"
     )
