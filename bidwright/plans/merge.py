@@ -1,8 +1,8 @@
 """Upserting daily report arrivals into a table keyed by (kw_id, report_date, device).
 
 The table is a base plus a log of applied batches.  A batch is one UTC day of
-arrivals; applying it writes the batch's own current versions once and
-publishes a commit marker.  Markers are numbered in the order of commits, so a
+arrivals; applying it writes its rows once, as they come, and publishes a commit
+marker.  Days that are merged together share a folder.  Markers are numbered in the order of commits, so a
 batch for an earlier day, or a day that gained rows after it was applied, is
 simply the next one.  Reading the table takes, for every key, the current
 version over the base and the batches after it: the pick is a maximum, so
@@ -15,6 +15,8 @@ each report date, and only dates that the batches touch are written anew.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ def applied_rows(spark: SparkSession, table: str) -> dict[str, int]:
     return rows
 
 
-def _live(spark: SparkSession, table: str, upto: str | None = None) -> tuple[dict[str, str], list[str], str]:
-    """Folders of the base by report date, those of the batches after it, and the last marker.
+def _live(spark: SparkSession, table: str, upto: str | None = None) -> tuple[dict[str, str], list[dict], str]:
+    """Folders of the base by report date, the payloads of the batches after it, and the last marker.
 
     With ``upto``, as they were when that marker was the last one.
     """
@@ -61,7 +63,7 @@ def _live(spark: SparkSession, table: str, upto: str | None = None) -> tuple[dic
     bases = [n for n in names if _label(n) == BASE]
     base = publish.read_commit(spark, table, bases[-1]) if bases else {"dates": {}, "last": ""}
     batches = [n for n in names if _label(n) != BASE and n > base["last"]]
-    return base["dates"], [publish.read_commit(spark, table, n)["path"] for n in batches], (names or [""])[-1]
+    return base["dates"], [publish.read_commit(spark, table, n) for n in batches], (names or [""])[-1]
 
 
 def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -70,25 +72,52 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*paths)
 
 
+def _read_all(spark: SparkSession, folders: Iterable[str], batches: list[dict]) -> DataFrame:
+    """The rows of some folders of the base and of some batches."""
+    days: dict[str, list[dt.date]] = {}
+    for batch in batches:
+        if "day" in batch:
+            days.setdefault(batch["path"], []).append(dt.date.fromisoformat(batch["day"]))
+    whole = [*folders, *(batch["path"] for batch in batches if "day" not in batch)]
+    # Only days with a marker count: a merge may have stopped before it published the others.
+    parts = [_read(spark, [path]).where(arrival_day().isin(published)) for path, published in days.items()]
+    return reduce(DataFrame.unionByName, parts if parts and not whole else [_read(spark, whole), *parts])
+
+
 def read_merged(spark: SparkSession, table: str, columns: list[str] = COLUMNS) -> DataFrame:
     """The keyed report table: one row per (kw_id, report_date, device), current version."""
     dates, batches, _ = _live(spark, table)
-    rows = _read(spark, [*dates.values(), *batches])
+    rows = _read_all(spark, dates.values(), batches)
     # A base alone has one row per key already.
     return (current_versions(rows, columns=columns) if batches else rows).select(*columns)
 
 
-def batches_after(spark: SparkSession, table: str, marker: str) -> dict[str, str]:
-    """Names and folders of the batches applied after a marker, in order."""
+def batches_after(spark: SparkSession, table: str, marker: str) -> dict[str, dict]:
+    """Names and payloads of the batches applied after a marker, in order."""
     names = [n for n in publish.commit_names(spark, table) if n > marker and _label(n) != BASE]
-    return {n: publish.read_commit(spark, table, n)["path"] for n in names}
+    return {n: publish.read_commit(spark, table, n) for n in names}
+
+
+def read_batches(spark: SparkSession, batches: dict[str, dict]) -> DataFrame:
+    """The rows of some batches with the name of their ``batch``."""
+    days: dict[str, list[tuple[dt.date, str]]] = {}
+    parts = []
+    for name, batch in batches.items():
+        if "day" in batch:
+            days.setdefault(batch["path"], []).append((dt.date.fromisoformat(batch["day"]), name))
+        else:
+            parts.append(_read(spark, [batch["path"]]).withColumn("batch", F.lit(name)))
+    for path, named in days.items():
+        names = F.broadcast(spark.createDataFrame(named, "arrival_day date, batch string"))
+        parts.append(_read(spark, [path]).withColumn("arrival_day", arrival_day()).join(names, "arrival_day").drop("arrival_day"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_dates(spark: SparkSession, table: str, dates: list[dt.date], upto: str) -> DataFrame:
     """The current versions of some report dates as they were after the batch ``upto`` (none if it is empty)."""
     base, batches, _ = _live(spark, table, upto)
     old = [base[d.isoformat()] for d in dates if d.isoformat() in base]
-    return current_versions(_read(spark, [*old, *batches]).where(F.col("report_date").isin(dates)))
+    return current_versions(_read_all(spark, old, batches).where(F.col("report_date").isin(dates)))
 
 
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:
@@ -114,33 +143,23 @@ def merge_daily_arrivals(spark: SparkSession, report: DataFrame, table: str, com
     ``report`` is the whole arrival log so far.  A delivery that holds only
     part of a day's arrivals goes through ``apply_batch`` under a name of its own.
 
-    The pending days are written by one job, partitioned by arrival day, and
-    then committed one marker per day, so calling this again after a stop
-    resumes after the last applied batch.  Returns the number of batches
-    applied.
+    The pending days are written by one job, as they come, and then committed
+    one marker per day, so calling this again after a stop resumes after the
+    last applied batch.  Returns the number of batches applied.
     """
     done = applied_rows(spark, table)
-    staged = report.select(*COLUMNS, arrival_day().alias("arrival_day"))
-    sizes = {r["arrival_day"]: r["count"] for r in staged.groupBy("arrival_day").count().collect()}
+    sizes = {r["day"]: r["count"] for r in report.groupBy(arrival_day().alias("day")).count().collect()}
     pending = sorted(day for day, rows in sizes.items() if done.get(day.isoformat(), -1) < rows)
     if not pending:
         return 0
     attempt = publish.new_version(table, "arrivals")
-    # Range partitioning on (arrival day, kw_id) gives each task a contiguous
-    # run of days, so a day is written as few files, a large day is split
-    # across tasks, and the version pick below needs no second shuffle.
-    pending_rows = staged.where(F.col("arrival_day").isin(pending)).repartitionByRange("arrival_day", "kw_id")
-    (
-        current_versions(pending_rows, extra_keys=("arrival_day",))
-        .write.option("compression", COMPRESSION)
-        .partitionBy("arrival_day")
-        .parquet(attempt)
-    )
+    rows = report.select(*COLUMNS).where(arrival_day().isin(pending))
+    rows.write.option("compression", COMPRESSION).parquet(attempt)
     names = publish.commit_names(spark, table)
     for day in pending:
         name = _next_name(names, day.isoformat())
         names = [name]
-        payload = {"path": f"{attempt}/arrival_day={day.isoformat()}", "rows": sizes[day]}
+        payload = {"path": attempt, "day": day.isoformat(), "rows": sizes[day]}
         publish.commit(spark, table, name, payload)
     if compact_after:
         compact(spark, table)
@@ -154,7 +173,7 @@ def compact(spark: SparkSession, table: str) -> None:
         raise FileNotFoundError(f"nothing to compact under {table}")
     if not batches:
         return
-    arrivals = _read(spark, batches)
+    arrivals = _read_all(spark, [], batches)
     touched = [r["report_date"].isoformat() for r in arrivals.select("report_date").distinct().collect()]
     old = [dates[day] for day in touched if day in dates]
     rows = arrivals.unionByName(_read(spark, old)) if old else arrivals

@@ -14,12 +14,9 @@ partway has no marker and is done again; one without new batches does nothing.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidwright import schemas
 from bidwright.functions.columns import ad_group_fields, cvr
 from bidwright.operators.daily import ad_group_changes
 from bidwright.plans import merge
@@ -41,17 +38,6 @@ CHANGES = (
 )
 
 
-def _arrivals(spark: SparkSession, batches: dict[str, str]) -> DataFrame:
-    """The rows of some batches with the name of their batch."""
-    rows = spark.read.schema(schemas.KW_DAILY_REPORT).parquet(*batches.values())
-    if len(batches) == 1:
-        return rows.withColumn("batch", F.lit(next(iter(batches))))
-    # The last two folders of a path are its own; Spark gives them as in a URL.
-    own = [(quote("/".join(path.split("/")[-2:]), safe="/=:,;$&+@!'()*~"), name) for name, path in batches.items()]
-    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)/[^/]+$", 1)
-    return rows.select("*", folder.alias("folder")).join(spark.createDataFrame(own, "folder string, batch string"), "folder")
-
-
 def _write_levels(changes: DataFrame, version: str) -> None:
     """Sum the changes of ad groups up to every level, and write one table for each."""
     fields = ("market", "make", "model", "year")
@@ -76,7 +62,7 @@ def refresh_rollups(spark: SparkSession, report_table: str, target: str) -> int:
     batches = merge.batches_after(spark, report_table, done["upto"])
     if not batches:
         return 0
-    arrivals = _arrivals(spark, batches)
+    arrivals = merge.read_batches(spark, batches)
     dates = [r.report_date for r in arrivals.select("report_date").distinct().collect()]
     known = merge.read_dates(spark, report_table, dates, done["upto"])
     version = publish.new_version(target, "changes")

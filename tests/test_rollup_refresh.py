@@ -76,3 +76,15 @@ def test_any_history_gives_the_rollups_of_a_rebuild(spark, scratch, monkeypatch,
         clicks, conversions = expected.get((r.ad_group,), (0, 0))
         expected[(r.ad_group,)] = (clicks + r.clicks, conversions + r.conversions)
     assert read(spark, target) == expected
+
+
+def test_batches_are_named_without_a_shuffle_or_a_look_at_file_names(spark, scratch):
+    table = f"{scratch}/report"
+    deliver(spark, table, "one", [row(1, 1, 2, 1)])
+    report = spark.createDataFrame([row(2, 1, 3, 1), row(3, 1, 4, 1)], schemas.KW_DAILY_REPORT)
+    merge.merge_daily_arrivals(spark, report, table, compact_after=False)
+    arrivals = merge.read_batches(spark, merge.batches_after(spark, table, ""))
+    plan = arrivals._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "file_path" not in plan
+    named = {r.kw_id: r.batch.split("-", 1)[1] for r in arrivals.collect()}
+    assert named == {1: "one", 2: "2026-08-03", 3: "2026-08-04"}
