@@ -152,6 +152,27 @@ def test_merge_resumes_after_the_last_batch(spark, scratch):
     assert [r["conversions"] for r in merge.read_merged(spark, table).collect()] == [3]
 
 
+def test_days_are_stored_without_a_shuffle_and_count_once_published(spark, scratch, monkeypatch):
+    """A merge stops after it has published the first of three days; the rows of the others lie beside it."""
+    day = dt.date(2026, 8, 1)
+    rows = [(day, n, None, "g", "k", "Exact", "mobile", 1, 1, 1.0, n, _at(n + 1, 2)) for n in (3, 1, 2)]
+    report, table, publish_one = _report_rows(spark, rows).coalesce(1), f"{scratch}/merged", merge.publish.commit
+
+    def stop_after_one(*args):
+        publish_one(*args)
+        raise InterruptedError
+
+    monkeypatch.setattr(merge.publish, "commit", stop_after_one)
+    with pytest.raises(InterruptedError):
+        merge.merge_daily_arrivals(spark, report, table)
+    monkeypatch.setattr(merge.publish, "commit", publish_one)
+    (first,) = merge.batches_after(spark, table, "").values()
+    assert [r["kw_id"] for r in spark.read.parquet(first["path"]).collect()] == [3, 1, 2]  # as they came
+    assert [r["kw_id"] for r in merge.read_merged(spark, table).collect()] == [1]
+    assert merge.merge_daily_arrivals(spark, report, table) == 2
+    assert sorted(r["kw_id"] for r in merge.read_merged(spark, table).collect()) == [1, 2, 3]
+
+
 def test_pricing_from_a_load_matches_pricing_from_tables(spark, scratch):
     inputs = example_inputs(spark)
     target = f"{scratch}/loaded"
