@@ -113,11 +113,11 @@ def read_batches(spark: SparkSession, batches: dict[str, dict]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_dates(spark: SparkSession, table: str, dates: list[dt.date], upto: str) -> DataFrame:
+def read_dates(spark: SparkSession, table: str, dates: list[dt.date], upto: str, columns: list[str] = COLUMNS) -> DataFrame:
     """The current versions of some report dates as they were after the batch ``upto`` (none if it is empty)."""
     base, batches, _ = _live(spark, table, upto)
     old = [base[d.isoformat()] for d in dates if d.isoformat() in base]
-    return current_versions(_read_all(spark, old, batches).where(F.col("report_date").isin(dates)))
+    return current_versions(_read_all(spark, old, batches).where(F.col("report_date").isin(dates)), columns=columns)
 
 
 def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFrame) -> bool:

@@ -64,7 +64,7 @@ def refresh_rollups(spark: SparkSession, report_table: str, target: str) -> int:
         return 0
     arrivals = merge.read_batches(spark, batches)
     dates = [r.report_date for r in arrivals.select("report_date").distinct().collect()]
-    known = merge.read_dates(spark, report_table, dates, done["upto"])
+    known = merge.read_dates(spark, report_table, dates, done["upto"], ["ad_group"])
     version = publish.new_version(target, "changes")
     _write_levels(ad_group_changes(known, arrivals), version)
     parts = [*done["parts"], version] if publish.exists(spark, _level_table(version, "ad_group")) else done["parts"]

@@ -62,3 +62,6 @@ def test_merged_report_reads_only_the_columns_asked_for(spark, data_dir, scratch
     merge.apply_batch(spark, scratch, "one", report)
     plan = _plan(merge.read_merged(spark, scratch, ["kw_id", "clicks"]))
     assert "ad_group" not in plan and "clicks" in plan
+    dates = [r.report_date for r in report.select("report_date").distinct().collect()]
+    plan = _plan(merge.read_dates(spark, scratch, dates, "9", ["ad_group"]))
+    assert "ad_group" in plan and "match_type" not in plan
