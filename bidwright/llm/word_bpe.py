@@ -13,7 +13,8 @@ The merges are compiled in two steps.
 Encoding takes one transition for each symbol and reads the path back from the
 last state; it never tries twice.  States and transitions are added to the
 table when a word first reaches them, as most of the possible ones never
-occur.  Decoding emits the labels of the tokens.
+occur.  They are dropped at the end of a task, since an idle Python worker would
+keep hundreds of megabytes from the jobs after it.  Decoding emits the labels of the tokens.
 
 The vocabulary comes from a tokenizer file of this kind: canonical
 composition, white space dropped, lower case, words split by a pattern and
@@ -24,6 +25,7 @@ result; repeated rows are encoded each.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Callable, Iterator
@@ -40,7 +42,7 @@ from bidwright.llm.chunks import gather, slices, space_chunks
 from bidwright.llm.storage import read_documents, text_or_empty
 
 TOKENIZER = "word_bpe_49k.json"
-#: Entries of the tables that a worker keeps between batches.
+#: Entries of the tables that a task keeps between batches.
 KEPT_WORDS = 200_000
 KEPT_PAIRS = 500_000
 KEPT_STATES = 200_000
@@ -143,6 +145,12 @@ class MergeAutomaton:
             known = self.states[key] = State(self._step, key, last, size)
         return known
 
+    def forget(self) -> None:
+        """Drop all states, transitions and pairs worked out so far."""
+        self.pairs.clear()
+        self.states.clear()
+        self.start.clear()
+
     def encode(self, word: str) -> list[int]:
         """The tokens of ``word``, given in byte symbols."""
         state, passed = self.start, []
@@ -211,6 +219,13 @@ class WordEncoder:
                 ids += self.encode_word(word.encode().decode("latin-1").translate(self.symbols))
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of all that was learned from texts."""
+        self.known.clear()
+        self.automaton.forget()
+        gc.collect()  # states refer to one another
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: list[int]) -> str:
         return " ".join(self.labels[i] for i in ids)
 
@@ -237,21 +252,24 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
-        for batch in slices(batches, "text"):
-            chunks = space_chunks(batch.column("text"))
-            distinct = [encoder.encode(chunk) for chunk in chunks.distinct.to_pylist()]
-            ids, starts = _runs(distinct, pa.int32())
-            values = gather(chunks.codes, ids, starts)
-            ends = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes])])[chunks.rows]
-            labels = [encoder.decode(run) for run in distinct]
-            codes = chunks.codes[np.diff(starts)[chunks.codes] > 0] if len(chunks.codes) else chunks.codes
-            full = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes] > 0)])[chunks.rows]
-            decoded = [
-                " ".join([labels[c] for c in codes[a:b].tolist()]) for a, b in zip(full[:-1].tolist(), full[1:].tolist())
-            ]
-            columns = [batch.column(n) for n in names]
-            columns += [pa.ListArray.from_arrays(ends.astype(np.int32), values), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "ids", "decoded"])
+        try:
+            for batch in slices(batches, "text"):
+                chunks = space_chunks(batch.column("text"))
+                distinct = [encoder.encode(chunk) for chunk in chunks.distinct.to_pylist()]
+                ids, starts = _runs(distinct, pa.int32())
+                values = gather(chunks.codes, ids, starts)
+                ends = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes])])[chunks.rows]
+                labels = [encoder.decode(run) for run in distinct]
+                codes = chunks.codes[np.diff(starts)[chunks.codes] > 0] if len(chunks.codes) else chunks.codes
+                full = np.concatenate([[0], np.cumsum(np.diff(starts)[chunks.codes] > 0)])[chunks.rows]
+                decoded = [
+                    " ".join([labels[c] for c in codes[a:b].tolist()]) for a, b in zip(full[:-1].tolist(), full[1:].tolist())
+                ]
+                columns = [batch.column(n) for n in names]
+                columns += [pa.ListArray.from_arrays(ends.astype(np.int32), values), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*names, "ids", "decoded"])
+        finally:
+            encoder.forget()
 
     encoded = plain.mapInArrow(encode, ", ".join([*kinds, "ids array<int>", "decoded string"]))
     return encoded.toDF(*others, "ids", "decoded")
