@@ -51,6 +51,23 @@ def by_fact(report: DataFrame) -> DataFrame:
     return report.repartition(*KEY)
 
 
+def by_keyword(report: DataFrame) -> DataFrame:
+    """``report`` with all rows of a keyword id in one task, and that task's key ``id``.
+
+    The texts of an id hardly change from day to day, but take more than half of a
+    row's room in a shuffle.  So rows travel with a hash of their texts, and the
+    texts once for each id.  A pick with ``id`` among its keys needs no further shuffle.
+    """
+    # A hash passes over nulls, so it must be told where they are.
+    mark = F.xxhash64(*REST, *[F.isnull(c) for c in REST])
+    known = F.coalesce("kw_id", F.lit(0)).alias("id")  # a join would lose rows without an id
+    texts = report.select(known, mark.alias("mark"), F.struct(*REST).alias("texts")).distinct()
+    by_id = texts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("mark", "texts"))).alias("texts"))
+    rows = report.select(known, *KEY, *ORDER, mark.alias("mark")).repartition("id")
+    whole = rows.join(by_id.hint("shuffle_hash"), "id").withColumn("texts", F.col("texts")[F.col("mark")])
+    return whole.select("id", *[F.col(f"texts.{c}").alias(c) if c in REST else F.col(c) for c in COLUMNS])
+
+
 def ad_group_changes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     """What each batch of ``arrivals`` adds to the sums of an ad group, and takes from them.
 

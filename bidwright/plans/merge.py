@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
-from bidwright.operators.daily import COLUMNS, current_versions
+from bidwright.operators.daily import COLUMNS, by_keyword, current_versions
 from bidwright.sources import publish
 
 BASE = "base"
@@ -171,19 +171,15 @@ def compact(spark: SparkSession, table: str) -> None:
     dates, batches, last = _live(spark, table)
     if not last:
         raise FileNotFoundError(f"nothing to compact under {table}")
-    if not batches:
-        return
     arrivals = _read_all(spark, [], batches)
     touched = [r["report_date"].isoformat() for r in arrivals.select("report_date").distinct().collect()]
     old = [dates[day] for day in touched if day in dates]
     rows = arrivals.unionByName(_read(spark, old)) if old else arrivals
     base = publish.new_version(table, BASE)
-    # Ranges of (report date, kw_id) hold about as many rows each, so a large
-    # date is spread over several tasks and small ones share a task.  A fact is
-    # never cut, and the version pick needs no shuffle of its own.
     (
-        current_versions(rows.repartitionByRange("report_date", "kw_id"))
-        .withColumn("base_date", F.col("report_date").cast("string"))
+        current_versions(by_keyword(rows), ("id",))
+        .select(*COLUMNS, F.col("report_date").cast("string").alias("base_date"))
+        .sortWithinPartitions("base_date", "ad_group", "keyword")  # like texts together take less room
         .write.option("compression", COMPRESSION)
         .partitionBy("base_date")
         .parquet(base)

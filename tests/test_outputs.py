@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidwright import schemas
 from bidwright.functions.columns import plain_decimal
-from bidwright.operators import coded
+from bidwright.operators import coded, daily
 from bidwright.plans import load, merge, pricing, upload
 from bidwright.sources import publish
 from bidwright.sources.csv import read_input_csv
@@ -142,6 +142,21 @@ def test_merge_reads_rows_that_come_late_for_a_day_or_for_an_earlier_one(spark,
     assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table) == 0
 
 
+def test_texts_travel_once_for_each_keyword_id(spark, capsys):
+    day = dt.date(2026, 8, 1)
+    rows = [(day + dt.timedelta(n % 50), kw, "c", text, None, "Exact", "mobile", 1, 1, 1.0, 0, _at(2, 1))
+            for n in range(100) for kw, text in [(1, "g"), (1, None), (None, "g"), (0, "h")]]
+    report = _report_rows(spark, rows)
+    together = daily.by_keyword(report)
+    assert sorted(map(str, together.drop("id").collect())) == sorted(map(str, report.collect()))
+    daily.current_versions(together, ("id",)).explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    (sent,) = [part for part in shuffles if "REPARTITION_BY_COL" in part]
+    assert "conversions" in sent and "ad_group" not in sent and "texts" not in sent
+    # The others bring the texts; the pick of versions has none of its own.
+    assert len(shuffles) == 3 and not any("report_date" in part for part in shuffles if part != sent)
+
+
 def test_merge_resumes_after_the_last_batch(spark, scratch):
     day = dt.date(2026, 8, 1)
     rows = [(day, 1, None, "g", "k", "Exact", "mobile", 1, 1, 1.0, n, _at(d, 2)) for d, n in [(2, 0), (3, 1), (4, 3)]]
