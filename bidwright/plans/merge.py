@@ -9,7 +9,9 @@ version over the base and the batches after it: the pick is a maximum, so
 applying rows twice changes nothing.
 
 ``compact`` folds the batches into the base.  The base holds one folder for
-each report date, and only dates that the batches touch are written anew.
+each report date, and only dates that the batches touch are written anew.  A
+batch with exactly the rows of one that the base has taken in already is passed
+over, so delivering it again costs no more than storing it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import datetime as dt
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bidwright import schemas
@@ -45,6 +47,14 @@ def _label(name: str) -> str:
     return name.split("-", 1)[1]
 
 
+def _content() -> Column:
+    """What tells the rows of a batch from those of any other, in whatever order they come."""
+    # A hash passes over nulls, so it must be told where they are.
+    whole = [*COLUMNS, *[F.isnull(c) for c in COLUMNS]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *whole).cast("decimal(20,0)")) for seed in (1, 2)]
+    return F.concat_ws(" ", F.count(F.lit(1)), *sums)
+
+
 def applied_rows(spark: SparkSession, table: str) -> dict[str, int]:
     """The applied batches, with the number of arrivals that each had when it was last applied."""
     rows: dict[str, int] = {}
@@ -130,10 +140,10 @@ def apply_batch(spark: SparkSession, table: str, batch_id: str, arrivals: DataFr
         return False
     attempt = publish.new_version(table, f"batch-{batch_id}")
     counted = Observation()
-    rows = arrivals.select(*COLUMNS).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows = arrivals.select(*COLUMNS).observe(counted, F.count(F.lit(1)).alias("rows"), _content().alias("content"))
     rows.write.option("compression", COMPRESSION).parquet(attempt)
     name = _next_name(publish.commit_names(spark, table), batch_id)
-    publish.commit(spark, table, name, {"path": attempt, "rows": counted.get["rows"]})
+    publish.commit(spark, table, name, {"path": attempt, **counted.get})
     return True
 
 
@@ -171,6 +181,15 @@ def compact(spark: SparkSession, table: str) -> None:
     dates, batches, last = _live(spark, table)
     if not last:
         raise FileNotFoundError(f"nothing to compact under {table}")
+    if not batches:
+        return
+    # The pick is a maximum, so rows that the base has taken in once change nothing.
+    applied = [payload for name, payload in publish.commits(spark, table) if _label(name) != BASE]
+    folded = {payload.get("content") for payload in applied[: -len(batches)]} - {None}
+    batches = [batch for batch in batches if batch.get("content") not in folded]
+    if not batches:
+        publish.commit(spark, table, _next_name([last], BASE), {"dates": dates, "last": last})
+        return
     arrivals = _read_all(spark, [], batches)
     touched = [r["report_date"].isoformat() for r in arrivals.select("report_date").distinct().collect()]
     old = [dates[day] for day in touched if day in dates]

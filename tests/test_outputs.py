@@ -142,6 +142,23 @@ def test_merge_reads_rows_that_come_late_for_a_day_or_for_an_earlier_one(spark,
     assert merge.merge_daily_arrivals(spark, _report_rows(spark, rows), table) == 0
 
 
+def test_a_batch_delivered_again_rewrites_nothing(spark, scratch):
+    day = dt.date(2026, 8, 1)
+    rows = [(day, n, None, "g", None, "Exact", "mobile", 1, 1, 1.0, n, _at(2, n)) for n in range(1, 5)]
+    for name, some in [("one", rows[:3]), ("two", rows[2:]), ("again", rows[2::-1])]:
+        merge.apply_batch(spark, scratch, name, _report_rows(spark, some))
+        before = merge._live(spark, scratch)[0]
+        merge.compact(spark, scratch)
+        dates, batches, _ = merge._live(spark, scratch)
+        assert not batches and (dates == before) == (name == "again")
+    # The same values in other columns are other rows.
+    moved = [(day, 1, "g", None, None, "Exact", "mobile", 1, 1, 1.0, 1, _at(2, 1)), *rows[1:3]]
+    merge.apply_batch(spark, scratch, "moved", _report_rows(spark, moved))
+    merge.compact(spark, scratch)
+    merged = {r.kw_id: (r.campaign, r.ad_group) for r in merge.read_merged(spark, scratch).collect()}
+    assert merged == {1: ("g", None), 2: (None, "g"), 3: (None, "g"), 4: (None, "g")}
+
+
 def test_texts_travel_once_for_each_keyword_id(spark, capsys):
     day = dt.date(2026, 8, 1)
     rows = [(day + dt.timedelta(n % 50), kw, "c", text, None, "Exact", "mobile", 1, 1, 1.0, 0, _at(2, 1))
