@@ -121,9 +121,10 @@ JOINED_PARTS = 5000
 class ChunkEncoder:
     """A tokenizer that encodes the distinct parts of plain chunks many at a time.
 
-    They are joined by spaces with a digit between them.  Neither occurs in a
-    part (its own space is a symbol by then), so the digit's id shows where a
-    part ends.  Any other chunk goes through the whole tokenizer.
+    They are joined by spaces, which do not occur in a part (its own space is a
+    symbol by then).  As each token stands for a known number of bytes, the bytes
+    of the parts show where the ids of each end.  Any other chunk goes through the
+    whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -133,9 +134,12 @@ class ChunkEncoder:
         self.whole.no_padding()
         self.parts = Tokenizer(self.whole.model)
         self.parts.pre_tokenizer = CharDelimiterSplit(" ")
+        self.parts.model._resize_cache(0)  # parts are distinct already, so looking them up only costs time
         symbols = byte_symbols() | {ord("\t"): " "}
         self.symbols = np.array([ord(symbols[b]) for b in range(256)], "<u4")
-        self.mark = self.whole.token_to_id("0")
+        vocabulary = self.whole.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def _encode_plain(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and how many each has."""
@@ -143,14 +147,13 @@ class ChunkEncoder:
         coded = parts.flatten().dictionary_encode()
         codes, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
         groups = np.append(np.arange(0, len(distinct), JOINED_PARTS), len(distinct)).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(groups, distinct), "\t0\t").to_pylist()
-        bodies = [np.frombuffer((text + "\t0").encode(), np.uint8) for text in joined]
+        joined = pc.binary_join(pa.ListArray.from_arrays(groups, distinct), "\t").to_pylist()
+        bodies = [np.frombuffer(text.encode(), np.uint8) for text in joined]
         texts = [self.symbols[body].tobytes().decode("utf-32-le") for body in bodies]
         ids = _joined_ids(self.parts.encode_batch_fast(texts, add_special_tokens=False))
-        marks = ids == self.mark
-        sizes = np.diff(np.flatnonzero(marks), prepend=-1) - 1
-        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        return gather(codes, ids[~marks], starts), sizes[codes].reshape(-1, 3).sum(axis=1)
+        part_ends = np.cumsum(pc.binary_length(distinct).to_numpy(), dtype=np.int64)
+        starts = np.append(0, np.searchsorted(np.cumsum(self.n_bytes[ids]), part_ends, "right"))
+        return gather(codes, ids, starts), np.diff(starts)[codes].reshape(-1, 3).sum(axis=1)
 
     def encode(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, one after another, and where those of each chunk start (and the last end)."""
