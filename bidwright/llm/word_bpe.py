@@ -124,7 +124,7 @@ class MergeAutomaton:
 
     def _step(self, state: State, symbol: str) -> State:
         """The state that ``symbol`` leads to."""
-        begun, last, size = [], -1, 0
+        begun, last, whole = [], -1, ""
         for beginning, before in state.begun:
             longer = beginning + symbol
             token = self.beginnings.get(longer)
@@ -132,7 +132,7 @@ class MergeAutomaton:
                 continue
             begun.append((longer, before))
             if last < 0 <= token and (before < 0 or self.follows(before, token)):
-                last, size = token, len(longer.removesuffix(self.end))
+                last, whole = token, longer
         if last < 0:
             raise ValueError("the vocabulary lacks a symbol of the word")
         # What ends a word leads nowhere.
@@ -142,7 +142,7 @@ class MergeAutomaton:
             if len(self.states) >= KEPT_STATES:
                 self.states.clear()
                 self.start.clear()
-            known = self.states[key] = State(self._step, key, last, size)
+            known = self.states[key] = State(self._step, key, last, len(whole.removesuffix(self.end)))
         return known
 
     def forget(self) -> None:
@@ -216,7 +216,9 @@ class WordEncoder:
             else:
                 found = [word for word, _ in self.split.pre_tokenize_str(self.normal.normalize_str(part))]
             for word in found:
-                ids += self.encode_word(word.encode().decode("latin-1").translate(self.symbols))
+                if not (word.isascii() and word.isprintable()):  # those stand for themselves
+                    word = word.encode().decode("latin-1").translate(self.symbols)
+                ids += self.encode_word(word)
         return ids
 
     def forget(self) -> None:
@@ -227,7 +229,7 @@ class WordEncoder:
         pa.default_memory_pool().release_unused()
 
     def decode(self, ids: list[int]) -> str:
-        return " ".join(self.labels[i] for i in ids)
+        return " ".join(map(self.labels.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
